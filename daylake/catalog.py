@@ -49,6 +49,16 @@ def sync_partitions(spark: SparkSession, name: str) -> bool:
     return True
 
 
+def _ddl(schema: T.StructType, partitions: tuple[str, ...]) -> str:
+    data = [f for f in schema.fields if f.name not in partitions]
+    parts = [schema[c] for c in partitions]
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+
+
+def _sql_literal(value: str) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_path(
     spark: SparkSession,
     name: str,
@@ -56,11 +66,13 @@ def register_path(
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     options: dict | None = None,
+    partitions: tuple[str, ...] = (),
 ) -> str:
     """Register files at `path` as an external table `name` and load its partitions.
 
-    Without a schema, the schema and the partition columns are inferred from the files
-    (a `yyyy-MM-dd` partition value comes back as a date). An existing registration at
+    With a schema, the table gets exactly those columns and the given partition columns.
+    Without one, the schema and the partition columns are inferred from the files (a
+    `yyyy-MM-dd` partition value comes back as a date). An existing registration at
     another location is replaced; the data is never touched.
     """
     plain = name.replace("`", "")
@@ -74,16 +86,24 @@ def register_path(
     if current is None:
         opts = read_options(fmt, options)
         if schema is not None:
-            spark.catalog.createTable(plain, path=path, source=fmt, schema=schema, **opts)
+            opt_sql = ", ".join(f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in opts.items())
+            spark.sql(
+                f"CREATE TABLE {_quote(plain)} ({_ddl(schema, partitions)}) USING {fmt}"
+                + (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else "")
+                + (f" OPTIONS ({opt_sql})" if opt_sql else "")
+                + f" LOCATION {_sql_literal(qualified)}"
+            )
         else:
             spark.catalog.createTable(plain, path=path, source=fmt, **opts)
     sync_partitions(spark, name)
+    spark.catalog.refreshTable(plain)
     return plain
 
 
 def register_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None) -> str:
     """Register a lake table under `<schema>.<layer>_<table>` and sync its partitions."""
-    return register_path(spark, table.catalog_name, table.path, table.format, schema, dict(table.options))
+    return register_path(spark, table.catalog_name, table.path, table.format, schema, dict(table.options),
+                         table.partitions)
 
 
 def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:

@@ -99,7 +99,7 @@ def publish(
     try:
         removed = write_table(spark, df, table, mode, options)
         if register:
-            register_table(spark, table, schema)
+            register_table(spark, table, schema or df.schema)
     except BaseException:
         ledger.record(spark, job, 0, clock)
         raise

@@ -22,6 +22,10 @@ class LakeFS:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_file(self, path: str) -> bool:
+        p = self._p(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isFile())
+
     def qualify(self, path: str) -> str:
         return str(self._fs.makeQualified(self._p(path)).toString())
 
