@@ -188,7 +188,7 @@ def publish_member_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame
                             window: DayWindow, clock: dt.datetime | None = None) -> LakeTable:
     last = window.end - dt.timedelta(days=1)
     require_loaded_through(spark, raw_logs, "dt_utc", last)
-    require_loaded_through(spark, members, "bdate", last)
+    lake.ledger.require_loaded_through(spark, "shop", "members_d", last)
     table = lake.table("crm", "mart", "member_activity_d")
     publish(spark, member_activity_rows(raw_logs, members, window), table, window, lake.ledger,
             clock=clock, schema=MEMBER_ACTIVITY)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,7 @@ MEMBERS_D = T.StructType(list(MEMBERS.fields) + [
     T.StructField("timezone_type", T.StringType()),
 ])
 QUARANTINE = T.StructType(list(APP_LOGS.fields) + [T.StructField("reason", T.StringType())])
+QUARANTINE_TABLE = T.StructType(list(QUARANTINE.fields) + [T.StructField("dt_arrival", T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -203,13 +204,14 @@ def null_time_rows(app_logs: DataFrame, window: DayWindow) -> DataFrame:
 def quarantine_null_times(spark: SparkSession, app_logs: DataFrame, lake: Lake,
                           window: DayWindow) -> tuple[LakeTable, int]:
     """Write the window's NULL-time rows beside the raw table (by UTC arrival day) and
-    return them with their count, measured in the same pass as the write."""
+    return the table with their count, read back from the days written."""
     table = lake.table("shop", "dl", "app_logs_quarantine", partition_by=("dt_arrival",))
     rows = null_time_rows(app_logs, window).withColumn(
         "dt_arrival", epoch_seconds_to_utc(F.col("inserted_at")).cast(T.DateType()))
-    counter = Observation("quarantined")
-    replace_days(spark, rows.observe(counter, F.count(F.lit(1)).alias("rows")), table)
-    return table, int(counter.get.get("rows", 0) or 0)
+    replace_days(spark, rows, table)
+    written = read_table(spark, table, QUARANTINE_TABLE).where(
+        (F.col("dt_arrival") >= F.lit(window.start)) & (F.col("dt_arrival") < F.lit(window.end)))
+    return table, written.count()
 
 
 # -- jobs over a folder of source tables ----------------------------------------------
@@ -283,4 +285,4 @@ def dl_app_logs_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def null_time_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, _ = quarantine_null_times(spark, read_source(spark, sf_dir, "app_logs"),
                                      _lake(spark, "null_time_quarantine"), DAILY_WINDOW)
-    return read_table(spark, table).select(*QUARANTINE.fieldNames())
+    return read_table(spark, table, QUARANTINE_TABLE).select(*QUARANTINE.fieldNames())

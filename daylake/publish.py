@@ -55,6 +55,21 @@ class Ledger:
         outcomes.select(*LEDGER.fieldNames()).write.mode("append").partitionBy("batch_bdate") \
             .parquet(self.path)
 
+    def loaded_through(self, spark: SparkSession, schema_name: str, table_name: str):
+        """Last day covered by a successful load of the table (its latest successful end - 1).
+
+        This is how far a snapshot table is loaded, whatever days its rows fall on.
+        """
+        ok = self.read(spark).where(
+            (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name) & (F.col("status") == 1))
+        end = ok.agg(F.max("end_date").alias("e")).first()["e"]
+        return None if end is None else end - dt.timedelta(days=1)
+
+    def require_loaded_through(self, spark: SparkSession, schema_name: str, table_name: str, day) -> None:
+        last = self.loaded_through(spark, schema_name, table_name)
+        if last is None or last < as_date(day):
+            raise RuntimeError(f"{schema_name}.{table_name} is loaded through {last}, not through {as_date(day)}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(LEDGER).option("basePath", self.path).parquet(self.path) \
             .select(*LEDGER.fieldNames())

@@ -210,12 +210,15 @@ def write_table(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str
 
 def read_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None,
                options: dict | None = None) -> DataFrame:
-    """Read a lake table from storage; with a schema, columns come back in its order and types."""
+    """Read a lake table from storage; with a schema, columns come back in its order and types
+    (and a table never written reads as empty)."""
     reader = spark.read.format(table.format).options(**read_options(table.format, dict(table.options)))
     reader = reader.options(**(options or {}))
     if table.partitions:
         reader = reader.option("basePath", table.path)
     if schema is not None:
+        if not LakeFS(spark, table.path).exists(table.path):
+            return spark.createDataFrame([], schema)
         return reader.schema(schema).load(table.path).select(*schema.fieldNames())
     return reader.load(table.path)
 
