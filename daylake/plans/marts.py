@@ -22,7 +22,6 @@ from daylake.plans.raw import (
     SNAPSHOT_END,
     Lake,
     load_app_logs,
-    load_members_d,
     load_members_full,
     load_payments,
 )
@@ -188,7 +187,7 @@ def publish_member_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame
                             window: DayWindow, clock: dt.datetime | None = None) -> LakeTable:
     last = window.end - dt.timedelta(days=1)
     require_loaded_through(spark, raw_logs, "dt_utc", last)
-    lake.ledger.require_loaded_through(spark, "shop", "members_d", last)
+    lake.ledger.require_loaded_through(spark, "shop", "members", last)
     table = lake.table("crm", "mart", "member_activity_d")
     publish(spark, member_activity_rows(raw_logs, members, window), table, window, lake.ledger,
             clock=clock, schema=MEMBER_ACTIVITY)
@@ -254,12 +253,15 @@ def mart_payments_by_zone_d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mart_member_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Grades come from the member snapshot as of the run day (members signed up before today)."""
+    """Grades come from the member copy as of the run day (members signed up before today).
+
+    The unpartitioned copy is the natural lookup side: one scan keyed by member_id, where
+    the day-partitioned snapshot would open one folder per signup day.
+    """
     lake = Lake(run_root(spark, "mart_member_activity_d"))
     raw = _raw_logs(spark, sf_dir, lake, DAILY_WINDOW)
-    snapshot_end = DayWindow.yesterday().end
-    members = read_table(spark, load_members_d(spark, read_source(spark, sf_dir, "members"), lake,
-                                               snapshot_end))
+    members = read_table(spark, load_members_full(spark, read_source(spark, sf_dir, "members"), lake,
+                                                  DayWindow.yesterday().end))
     return read_table(spark, publish_member_activity(spark, lake, raw, members, DAILY_WINDOW),
                       MEMBER_ACTIVITY)
 
