@@ -59,6 +59,35 @@ def _sql_literal(value: str) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_spec(partitions: tuple[str, ...], values: tuple) -> str:
+    return "PARTITION (" + ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(partitions, values)) + ")"
+
+
+def _ensure_table(spark: SparkSession, name: str, path: str, fmt: str, schema: T.StructType | None,
+                  options: dict | None, partitions: tuple[str, ...]) -> tuple[str, bool]:
+    plain = name.replace("`", "")
+    if "." in plain:
+        ensure_database(spark, plain.split(".")[0])
+    qualified = LakeFS(spark, path).qualify(path).rstrip("/")
+    current = table_location(spark, name)
+    if current is not None and current.rstrip("/") == qualified:
+        return plain, False
+    if current is not None:
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    opts = read_options(fmt, options)
+    if schema is not None:
+        opt_sql = ", ".join(f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in opts.items())
+        spark.sql(
+            f"CREATE TABLE {_quote(plain)} ({_ddl(schema, partitions)}) USING {fmt}"
+            + (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else "")
+            + (f" OPTIONS ({opt_sql})" if opt_sql else "")
+            + f" LOCATION {_sql_literal(qualified)}"
+        )
+    else:
+        spark.catalog.createTable(plain, path=path, source=fmt, **opts)
+    return plain, True
+
+
 def register_path(
     spark: SparkSession,
     name: str,
@@ -67,43 +96,44 @@ def register_path(
     schema: T.StructType | None = None,
     options: dict | None = None,
     partitions: tuple[str, ...] = (),
+    written=None,
 ) -> str:
-    """Register files at `path` as an external table `name` and load its partitions.
+    """Register files at `path` as an external table `name` and bring its partitions up to date.
 
     With a schema, the table gets exactly those columns and the given partition columns.
     Without one, the schema and the partition columns are inferred from the files (a
     `yyyy-MM-dd` partition value comes back as a date). An existing registration at
     another location is replaced; the data is never touched.
+
+    `written` (a `WriteResult`) says which partitions a write produced and removed: those
+    are added and dropped by name, so a daily load costs the catalog O(days written), not
+    a listing of the table's whole history. A new registration, a whole-table rewrite or
+    a NULL partition value falls back to a full sync.
     """
-    plain = name.replace("`", "")
-    if "." in plain:
-        ensure_database(spark, plain.split(".")[0])
-    qualified = LakeFS(spark, path).qualify(path).rstrip("/")
-    current = table_location(spark, name)
-    if current is not None and current.rstrip("/") != qualified:
-        spark.sql(f"DROP TABLE {_quote(name)}")
-        current = None
-    if current is None:
-        opts = read_options(fmt, options)
-        if schema is not None:
-            opt_sql = ", ".join(f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in opts.items())
-            spark.sql(
-                f"CREATE TABLE {_quote(plain)} ({_ddl(schema, partitions)}) USING {fmt}"
-                + (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else "")
-                + (f" OPTIONS ({opt_sql})" if opt_sql else "")
-                + f" LOCATION {_sql_literal(qualified)}"
-            )
+    plain, created = _ensure_table(spark, name, path, fmt, schema, options, partitions)
+    cols = partition_columns(spark, plain)
+    if cols:
+        known = written is not None and not written.whole_table and tuple(cols) == tuple(partitions)
+        values = set(written.written) | set(written.removed) if known else set()
+        if created or not known or any(v is None for key in values for v in key):
+            sync_partitions(spark, plain)
         else:
-            spark.catalog.createTable(plain, path=path, source=fmt, **opts)
-    sync_partitions(spark, name)
+            add = sorted(written.written)
+            for i in range(0, len(add), 500):
+                specs = " ".join(_partition_spec(partitions, v) for v in add[i:i + 500])
+                spark.sql(f"ALTER TABLE {_quote(plain)} ADD IF NOT EXISTS {specs}")
+            if written.removed:
+                specs = ", ".join(_partition_spec(partitions, v) for v in sorted(written.removed))
+                spark.sql(f"ALTER TABLE {_quote(plain)} DROP IF EXISTS {specs}")
     spark.catalog.refreshTable(plain)
     return plain
 
 
-def register_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None) -> str:
-    """Register a lake table under `<schema>.<layer>_<table>` and sync its partitions."""
+def register_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None,
+                   written=None) -> str:
+    """Register a lake table under `<schema>.<layer>_<table>` and bring its partitions up to date."""
     return register_path(spark, table.catalog_name, table.path, table.format, schema, dict(table.options),
-                         table.partitions)
+                         table.partitions, written)
 
 
 def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from daylake.catalog import register_table
 from daylake.model import DayWindow, JobInfo, LakeTable, as_date, split_table_name
-from daylake.sinks.writers import write_table
+from daylake.sinks.writers import WriteResult, write_table
 from daylake.sources.schemas import LEDGER
 
 
@@ -104,22 +104,22 @@ def publish(
     register: bool = True,
     schema: T.StructType | None = None,
     options: dict | None = None,
-) -> list[str]:
+) -> WriteResult:
     """Write, register, then record one ledger row; on failure record a failure and re-raise.
 
     The table's old data is kept on failure because every write mode stages its output
-    and commits only on success. Returns the stale leaves removed by a whole-day replace.
+    and commits only on success. Returns what the write changed (`WriteResult`).
     """
     job = JobInfo(table.schema, table.layer, table.name, window)
     try:
-        removed = write_table(spark, df, table, mode, options)
+        result = write_table(spark, df, table, mode, options)
         if register:
-            register_table(spark, table, schema or df.schema)
+            register_table(spark, table, schema or df.schema, result)
     except BaseException:
         ledger.record(spark, job, 0, clock)
         raise
     ledger.record(spark, job, 1, clock)
-    return removed
+    return result
 
 
 def snapshot_window(end) -> DayWindow:

@@ -23,6 +23,7 @@ well-sized files per day and splits a hot day across tasks.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +89,41 @@ def _leaf_key(values) -> tuple:
     return tuple(None if v is None or v == "" else v for v in values)
 
 
-def _stale_leaves(fs: LakeFS, root: str, parts: tuple[str, ...], written: set[tuple]) -> list[str]:
-    """Leaf directories under each touched first-level partition that the write did not produce."""
+@dataclass(frozen=True)
+class WriteResult:
+    """What a write changed, for keeping the catalog in step without relisting the table.
+
+    `written` holds the partition values (as text, NULL as None) the write produced, or is
+    None when the whole table was replaced; `removed` holds leaves a whole-day replace
+    deleted because the write did not produce them.
+    """
+
+    written: frozenset | None = None
+    removed: tuple = ()
+
+    @property
+    def whole_table(self) -> bool:
+        return self.written is None
+
+
+def _observed(df: DataFrame, parts: tuple[str, ...]):
+    """The frame with its partition tuples gathered during the write itself.
+
+    Their number is the number of partitions written, which the write commit tracks anyway.
+    The observation sits above the rebalance so it is kept even when the frame is empty.
+    """
+    observation = Observation(f"partitions_{uuid.uuid4().hex}")
+    leaf = F.struct(*[F.col(c).cast(T.StringType()).alias(c) for c in parts])
+    return df.observe(observation, F.collect_set(leaf).alias("leaves")), observation
+
+
+def _written(observation) -> frozenset:
+    return frozenset(_leaf_key(tuple(r)) for r in (observation.get.get("leaves") or []))
+
+
+def _stale_leaves(fs: LakeFS, root: str, parts: tuple[str, ...], written: frozenset) -> list[tuple[str, tuple]]:
+    """Leaf directories (path, values) under each touched first-level partition that the
+    write did not produce."""
     touched = {w[0] for w in written}
     stale = []
 
@@ -102,7 +136,7 @@ def _stale_leaves(fs: LakeFS, root: str, parts: tuple[str, ...], written: set[tu
             child = f"{path.rstrip('/')}/{name}"
             if depth + 1 == len(parts):
                 if _leaf_key(key) not in written:
-                    stale.append(child)
+                    stale.append((child, _leaf_key(key)))
             else:
                 walk(child, depth + 1, key)
 
@@ -114,41 +148,30 @@ def _stale_leaves(fs: LakeFS, root: str, parts: tuple[str, ...], written: set[tu
 
 
 def replace_days(spark: SparkSession, df: DataFrame, table: LakeTable,
-                 options: dict | None = None, rebalance: bool = True) -> list[str]:
-    """Replace the days present in `df`; returns the stale leaves removed (multi-level only)."""
+                 options: dict | None = None, rebalance: bool = True) -> WriteResult:
+    """Replace the days present in `df`; with two or more levels, whole days are replaced."""
     parts = table.partitions
     if not parts:
-        replace_table(spark, df, table, options)
-        return []
-    prepared = _prepared(df, parts, rebalance)
-    observation = None
-    if len(parts) > 1:
-        # The leaves this write produces, gathered in the same pass as the write. Their
-        # number is the number of partitions written, which Spark's commit already tracks.
-        observation = Observation(f"leaves_{uuid.uuid4().hex}")
-        leaf = F.struct(*[F.col(c).cast(T.StringType()).alias(c) for c in parts])
-        prepared = prepared.observe(observation, F.collect_set(leaf).alias("leaves"))
+        return replace_table(spark, df, table, options)
+    prepared, observation = _observed(_prepared(df, parts, rebalance), parts)
     (
         _writer(prepared, table, parts, options)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .save(table.path)
     )
-    if observation is None:
-        return []
-    leaves = observation.get.get("leaves") or []
-    written = {_leaf_key(tuple(r)) for r in leaves}
-    if not written:
-        return []
+    written = _written(observation)
+    if len(parts) == 1 or not written:
+        return WriteResult(written)
     fs = LakeFS(spark, table.path)
     stale = _stale_leaves(fs, table.path, parts, written)
-    for path in stale:
+    for path, _ in stale:
         fs.delete(path)
-    return stale
+    return WriteResult(written, tuple(key for _, key in stale))
 
 
 def _swap_in(spark: SparkSession, df: DataFrame, table: LakeTable, parts: tuple[str, ...],
-             options: dict | None, rebalance: bool) -> None:
+             options: dict | None, rebalance: bool) -> WriteResult:
     """Write a hidden sibling of the table, then move it into place."""
     target = table.path.rstrip("/")
     parent, _, name = target.rpartition("/")
@@ -168,44 +191,47 @@ def _swap_in(spark: SparkSession, df: DataFrame, table: LakeTable, parts: tuple[
         raise
     if had_old:
         fs.delete(replaced)
+    return WriteResult(None)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: LakeTable,
-                  options: dict | None = None) -> None:
+                  options: dict | None = None) -> WriteResult:
     """Replace an unpartitioned table whole (the frame is written first, then swapped in)."""
-    _swap_in(spark, df, table, (), options, rebalance=False)
+    return _swap_in(spark, df, table, (), options, rebalance=False)
 
 
 def rebuild_table(spark: SparkSession, df: DataFrame, table: LakeTable,
-                  options: dict | None = None, rebalance: bool = True) -> None:
+                  options: dict | None = None, rebalance: bool = True) -> WriteResult:
     """Replace a partitioned table whole; days absent from the frame disappear."""
-    _swap_in(spark, df, table, table.partitions, options, rebalance)
+    return _swap_in(spark, df, table, table.partitions, options, rebalance)
 
 
 def append(spark: SparkSession, df: DataFrame, table: LakeTable,
-           options: dict | None = None, rebalance: bool = True) -> None:
+           options: dict | None = None, rebalance: bool = True) -> WriteResult:
     """Add rows; nothing is deleted. An explicit partition list is used as given."""
     parts = table.partitions
-    _writer(_prepared(df, parts, rebalance), table, parts, options).mode("append").save(table.path)
+    if not parts:
+        _writer(df, table, parts, options).mode("append").save(table.path)
+        return WriteResult(None)
+    prepared, observation = _observed(_prepared(df, parts, rebalance), parts)
+    _writer(prepared, table, parts, options).mode("append").save(table.path)
+    return WriteResult(_written(observation))
 
 
 def write_table(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str = "replace_days",
-                options: dict | None = None) -> list[str]:
+                options: dict | None = None) -> WriteResult:
     """Dispatch on the write mode; `replace_days` on an unpartitioned table replaces it whole."""
     if mode == "replace_days":
         return replace_days(spark, df, table, options)
     if mode == "replace_table":
-        replace_table(spark, df, table, options)
-    elif mode == "rebuild_table":
+        return replace_table(spark, df, table, options)
+    if mode == "rebuild_table":
         if table.partitions:
-            rebuild_table(spark, df, table, options)
-        else:
-            replace_table(spark, df, table, options)
-    elif mode == "append":
-        append(spark, df, table, options)
-    else:
-        raise ValueError(f"unknown write mode {mode!r}; use one of {MODES}")
-    return []
+            return rebuild_table(spark, df, table, options)
+        return replace_table(spark, df, table, options)
+    if mode == "append":
+        return append(spark, df, table, options)
+    raise ValueError(f"unknown write mode {mode!r}; use one of {MODES}")
 
 
 def read_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None,
@@ -235,6 +261,6 @@ def partition_dirs_written(spark: SparkSession, table: LakeTable) -> list[tuple]
 
 
 __all__ = [
-    "DEFAULT_PARTITION_NAME", "MODES", "append", "partition_dirs_written", "read_options",
+    "DEFAULT_PARTITION_NAME", "MODES", "WriteResult", "append", "partition_dirs_written", "read_options",
     "read_table", "rebuild_table", "replace_days", "replace_table", "write_options", "write_table",
 ]

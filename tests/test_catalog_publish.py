@@ -91,3 +91,19 @@ def test_job_info_from_file_name():
     assert (info.data_layer, info.table_name) == ("mart", "activity_d")
     with pytest.raises(ValueError):
         JobInfo.from_file("nolayer.py", "shop", DayWindow.of("2024-03-01", "2024-03-02"))
+
+
+def test_publish_keeps_catalog_partitions_in_step_with_storage(spark, lake_root):
+    ledger = Ledger.under(lake_root)
+    t = LakeTable(lake_root, "shopcat", "mart", "by_zone_d", partition_by=("dt_utc", "zone"))
+
+    def frame(pairs):
+        return spark.createDataFrame([(i, None, dt.datetime(2024, 3, 1), d, z) for i, (d, z) in enumerate(pairs)],
+                                     SCHEMA + ", zone string")
+
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    publish(spark, frame([(d1, "utc"), (d1, "kst"), (d2, "utc")]), t, DayWindow.of(d1, d2), ledger)
+    publish(spark, frame([(d1, "utc"), (d2, "kst")]), t, DayWindow.of(d1, d2), ledger)
+    parts = sorted(r[0] for r in spark.sql("SHOW PARTITIONS shopcat.mart_by_zone_d").collect())
+    assert parts == ["dt_utc=2024-03-01/zone=utc", "dt_utc=2024-03-02/zone=kst"]
+    assert spark.table("shopcat.mart_by_zone_d").count() == 2

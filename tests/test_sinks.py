@@ -52,9 +52,10 @@ def test_replace_days_keeps_other_days_and_replaces_null_day(spark, tables, runs
 def test_replace_whole_days_with_two_levels(spark, tables):
     t = tables(partition_by=("bdate", "timezone_type"))
     replace_days(spark, spark.createDataFrame(EXISTING, SCHEMA), t)
-    removed = replace_days(spark, spark.createDataFrame(INCOMING, SCHEMA), t)
+    result = replace_days(spark, spark.createDataFrame(INCOMING, SCHEMA), t)
     assert ids(spark, t) == [1, 5, 6, 7]
-    assert any("timezone_type=kst" in p for p in removed)
+    assert result.removed == (("2024-01-11", "kst"),)
+    assert result.written == {("2024-01-11", "utc"), ("2024-01-12", "utc"), (None, "utc")}
 
 
 def test_empty_frame_changes_nothing(spark, tables):
