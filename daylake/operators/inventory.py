@@ -69,14 +69,27 @@ def partition_inventory(objects: DataFrame) -> DataFrame:
     )
 
 
+def small_file_partitions(objects: DataFrame, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Partitions that compaction to files of `target_file_bytes` would shrink, with the
+    number of files they would keep."""
+    inv = partition_inventory(objects)
+    keep = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("long")
+    return inv.select(
+        "schema_name", "data_layer", "table_name", "partition_path", "files", "bytes",
+        (F.col("bytes") / F.col("files")).cast("long").alias("mean_file_bytes"),
+        keep.alias("compacted_files"),
+    ).where(F.col("files") > F.col("compacted_files"))
+
+
 def stale_sub_partitions(objects: DataFrame) -> DataFrame:
     """Leaves under a first-level partition that its latest write did not produce.
 
     For tables with two or more partition levels, the latest write of a first-level
     partition (a day) is the write id of its most recently modified file; a leaf that
     holds no file of that write was left behind by an earlier load and would survive a
-    leaf-only replace. Everything is an aggregate per (day) and per (leaf); nothing is
-    paired up.
+    leaf-only replace. Files are first folded to one row per (leaf, write), so the join
+    with the per-day latest write carries leaves x writes rows, not files, however many
+    files one day holds.
     """
     files = data_files(objects).where(F.size("segments") >= 2).select(
         "schema_name", "data_layer", "table_name",
@@ -85,16 +98,21 @@ def stale_sub_partitions(objects: DataFrame) -> DataFrame:
         F.regexp_extract("file_name", _WRITE_ID, 1).alias("write_id"),
     )
     day_key = ["schema_name", "data_layer", "table_name", "day_path"]
-    latest = files.groupBy(*day_key).agg(
+    per_write = files.groupBy(*day_key, "partition_path", "write_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size_bytes").alias("bytes"),
+        F.max("last_modified").alias("last_modified"),
+    )
+    latest = per_write.groupBy(*day_key).agg(
         F.max_by("write_id", "last_modified").alias("latest_write"),
         F.max("last_modified").alias("day_last_modified"),
     )
-    leaves = files.join(latest, day_key).groupBy(*day_key, "partition_path").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("size_bytes").alias("bytes"),
+    leaves = per_write.join(latest, day_key).groupBy(*day_key, "partition_path").agg(
+        F.sum("files").alias("files"),
+        F.sum("bytes").alias("bytes"),
         F.max("last_modified").alias("last_modified"),
         F.max(F.col("write_id") == F.col("latest_write")).alias("in_latest"),
-        F.first("day_last_modified").alias("day_last_modified"),
+        F.max("day_last_modified").alias("day_last_modified"),
     )
     return leaves.where(~F.col("in_latest")).select(
         *day_key, "partition_path", "files", "bytes", "last_modified", "day_last_modified",

@@ -65,3 +65,27 @@ def resume_points(step_logs: DataFrame, job_specs: DataFrame) -> DataFrame:
         F.col("d.status").alias("last_status"),
         F.when(fresh, first_step).otherwise(F.col("d.step")).alias("resume_step"),
     )
+
+
+_OUTCOME = r" - (Starting|Completed|Failed) ([^:]+?)(:.*)?$"
+
+
+def step_outcome_counts(step_logs: DataFrame) -> DataFrame:
+    """Per job and step: how often it started, completed and failed across all run logs.
+
+    Each prefixed line names its step after the verb; continuation and blank lines carry
+    no verb and are skipped. A plain aggregation per (job, step), so no log is gathered
+    in one task.
+    """
+    verb = F.regexp_extract("line", _OUTCOME, 1)
+    lines = step_logs.select(
+        F.split("log_key", "/").getItem(1).alias("schema_name"),
+        F.split("log_key", "/").getItem(2).alias("job"),
+        verb.alias("verb"),
+        F.regexp_extract("line", _OUTCOME, 2).alias("step"),
+    ).where(F.col("verb") != "")
+    return lines.groupBy("schema_name", "job", "step").agg(
+        F.count(F.when(F.col("verb") == "Starting", 1)).alias("starts"),
+        F.count(F.when(F.col("verb") == "Completed", 1)).alias("completions"),
+        F.count(F.when(F.col("verb") == "Failed", 1)).alias("failures"),
+    )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
-from daylake.plans import cuts, flagship, lakeops, marts, raw, streams
+from daylake.plans import cuts, flagship, lakeops, marts, quality, raw, streams
 from daylake.plans.reference_sql import load_sql
 
 CASES = {
@@ -52,6 +52,10 @@ CASES = {
     "late_rows_by_day": lakeops.late_arrival_rerun_days,
     "landed_rows_by_day": lakeops.extract_reconcile_counts,
     "lake_partitions": lakeops.lake_partition_inventory,
+    "action_variants": quality.action_variants,
+    "invalid_payloads": quality.invalid_payload_rows,
+    "compaction_candidates": quality.compaction_candidates,
+    "step_outcomes": quality.step_outcomes,
 }
 # Other jobs that share a reference result with one above.
 SAME_AS = {
