@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daylake.functions.paths import DEFAULT_PARTITION_NAME
+from daylake.model import as_date
+
 
 def _frame(spark: SparkSession, table) -> DataFrame:
     if isinstance(table, DataFrame):
@@ -24,9 +27,41 @@ def _comparable(left_type: T.DataType, right_type: T.DataType):
     return None
 
 
+def _partition_maximum(spark: SparkSession, name: str, col: str) -> DataFrame | None:
+    """`max(col)` from the catalog's partition list when `col` is a partition column of the
+    registered table `name`: metadata only, no file is opened."""
+    plain = name.replace("`", "")
+    try:
+        columns = spark.catalog.listColumns(plain)
+    except Exception:
+        return None
+    parts = [c for c in columns if c.isPartition]
+    if col not in [c.name for c in parts]:
+        return None
+    dtype = next(c.dataType for c in columns if c.name == col)
+    quoted = ".".join(f"`{p}`" for p in plain.split("."))
+    listing = spark.sql(f"SHOW PARTITIONS {quoted}")
+    raw = F.regexp_extract("partition", rf"(?:^|/){col}=([^/]*)", 1)
+    value = F.when(raw == F.lit(DEFAULT_PARTITION_NAME), F.lit(None)).otherwise(
+        F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw))
+    return listing.select(value.cast(dtype).alias(col))
+
+
+def _column_source(spark: SparkSession, table, col: str) -> DataFrame:
+    if isinstance(table, str):
+        listed = _partition_maximum(spark, table, col)
+        if listed is not None:
+            return listed
+    return _frame(spark, table)
+
+
 def maxima(spark: SparkSession, left, right, left_col: str, right_col: str) -> tuple[Column, Column]:
-    """Scalar subqueries for `max(left_col)` and `max(right_col)`, cast to a common type."""
-    lf, rf = _frame(spark, left), _frame(spark, right)
+    """Scalar subqueries for `max(left_col)` and `max(right_col)`, cast to a common type.
+
+    For a registered table whose column is a partition column, the maximum comes from the
+    catalog's partition list; otherwise it is a partial aggregate over the table.
+    """
+    lf, rf = _column_source(spark, left, left_col), _column_source(spark, right, right_col)
     lt, rt = lf.schema[left_col].dataType, rf.schema[right_col].dataType
     common = _comparable(lt, rt)
     lmax = lf.agg(F.max(left_col).alias("m")).scalar()
@@ -39,8 +74,8 @@ def maxima(spark: SparkSession, left, right, left_col: str, right_col: str) -> t
 def freshness_frame(spark: SparkSession, left, right, left_col: str, right_col: str) -> DataFrame:
     """One row `(left_max, right_max, fresh)`; `fresh` is null-safe equality of the maxima.
 
-    Both maxima are scalar subqueries of one query, so a check is a single Spark action
-    with a partial aggregate per side. Timestamps are not truncated.
+    Both maxima are scalar subqueries of one query, so a check is a single Spark action.
+    Timestamps are not truncated.
     """
     lmax, rmax = maxima(spark, left, right, left_col, right_col)
     return spark.range(1).select(
@@ -54,10 +89,12 @@ def compare_maxima(spark: SparkSession, left, right, left_col: str, right_col: s
 
 
 def require_loaded_through(spark: SparkSession, table, day_col: str, day) -> None:
-    """Raise unless `max(day_col)` of the table is at least `day` (one Spark action)."""
-    from daylake.model import as_date
+    """Raise unless the table has rows on or after `day` in `day_col` (one Spark action).
 
+    Asking whether any row is at least `day`, rather than computing the maximum, lets a
+    partitioned table be pruned to its newest days and stops at the first row found.
+    """
     frame = _frame(spark, table)
-    latest = frame.agg(F.max(F.col(day_col).cast(T.DateType())).alias("m")).first()["m"]
-    if latest is None or latest < as_date(day):
-        raise RuntimeError(f"upstream is loaded through {latest}, not through {as_date(day)}")
+    bound = F.lit(as_date(day))
+    if frame.where(F.col(day_col).cast(T.DateType()) >= bound).limit(1).count() == 0:
+        raise RuntimeError(f"upstream {day_col} is not loaded through {as_date(day)}")

@@ -59,3 +59,19 @@ def test_require_loaded_through(spark):
         require_loaded_through(spark, df, "dt_utc", "2024-03-04")
     with pytest.raises(RuntimeError):
         require_loaded_through(spark, df.where("false"), "dt_utc", "2024-03-01")
+
+
+def test_partition_maxima_come_from_the_catalog(spark, lake_root):
+    from daylake.catalog import register_table
+    from daylake.model import LakeTable
+    from daylake.sinks.writers import replace_days
+
+    t = LakeTable(lake_root, "freshcat", "dl", "days")
+    df = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 3))], "id int, dt_utc date")
+    replace_days(spark, df, t)
+    name = register_table(spark, t, df.schema)
+    other = spark.createDataFrame([(dt.date(2024, 3, 3),)], "bdate date")
+    row = freshness_frame(spark, name, other, "dt_utc", "bdate").first()
+    assert row["left_max"] == dt.date(2024, 3, 3) and row["fresh"] is True
+    plan = freshness_frame(spark, name, other, "dt_utc", "bdate")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
