@@ -27,7 +27,7 @@ from daylake.plans.raw import (
     load_payments,
 )
 from daylake.publish import Ledger, typed_outcomes
-from daylake.sinks.writers import append, read_table, rebuild_table, replace_days
+from daylake.sinks.writers import append, read_table, rebuild_table, replace_days, replace_table
 from daylake.sources.files import extract_window, read_source
 from daylake.workspace import run_root
 
@@ -188,6 +188,21 @@ def sink_rebuild_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, table, PAYMENTS_STAMPED)
 
 
+REPLACING_SEGMENT = "BUILDING"
+
+
+def sink_replace_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An unpartitioned table written whole, then replaced by one market segment.
+
+    Only the segment's rows remain; rows with no segment go with the first load.
+    """
+    customer = read_source(spark, sf_dir, "customer")
+    table = LakeTable(run_root(spark, "sink_replace_table"), "shop", "dl", "customer", partition_by=())
+    replace_table(spark, customer, table)
+    replace_table(spark, customer.where(F.col("c_mktsegment") == REPLACING_SEGMENT), table)
+    return read_table(spark, table, customer.schema)
+
+
 BACKFILL = DayWindow.of("2024-02-20", "2024-03-06")
 RERUN = DayWindow.of("2024-02-25", "2024-02-28")
 

@@ -16,6 +16,7 @@ CASES = {
     "ledger_latest_attempts": streams.stream_ledger_latest,
     "stamped_logs_window": lakeops.catalog_table_scan,
     "stamped_payments_rebuilt": lakeops.sink_rebuild_table,
+    "customer_segment_replaced": lakeops.sink_replace_table,
     "stamped_payments_appended": lakeops.sink_append,
     "stamped_payments_formats": lakeops.sink_formats,
     "typed_ledger": lakeops.status_ledger_append,
