@@ -38,39 +38,47 @@ ZONES_WITH_PST = {"utc": dt.timedelta(0), "kst": dt.timedelta(hours=9), "pst": d
 
 
 def stamp_from_timestamp_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every payment stamped from its UTC `created_at` timestamp with UTC and KST times and days."""
     return stamp_from_timestamp(read_source(spark, sf_dir, "payments"), "created_at")
 
 
 def stamp_from_epoch_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every log row stamped from its `created_at` epoch seconds with UTC and KST times and days."""
     return stamp_from_epoch(read_source(spark, sf_dir, "app_logs"), "created_at")
 
 
 def date_window_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stamped logs whose UTC time falls in the window, with `ts_utc` cut to its day."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
     return filter_by_time(stamped, WINDOW.start, WINDOW.end, "ts_utc")
 
 
 def date_cutoff_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stamped logs before the cutoff's UTC day, with no lower bound."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
     return filter_by_time_end(stamped, CUTOFF, "dt_utc")
 
 
 def text_day_window_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ledger rows whose text run day is in the window (compared as text), turned into a date."""
     return filter_by_time(read_source(spark, sf_dir, "load_ledger"), "2024-03-01", "2024-03-04",
                           "batch_bdate")
 
 
 def business_day_window_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stamped logs of the window's KST business days, tagged with `bdate` and zone."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
     return filter_by_timezone(stamped, "kst", WINDOW.start, WINDOW.end)
 
 
 def business_day_cutoff_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stamped logs of every UTC business day before the cutoff, each tagged with its own day."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
     return filter_by_timezone_end(stamped, "utc", CUTOFF)
 
 
 def business_day_any_offset_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments of the window's business days in a zone west of UTC, named in a caller's offset map."""
     payments = read_source(spark, sf_dir, "payments")
     with_clock = payments.withColumn("ts_utc", F.col("created_at"))
     return local_business_days(with_clock, "pst", WINDOW, ZONES_WITH_PST)
@@ -85,6 +93,7 @@ def union_by_name_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def partition_values_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct (UTC day, action) partitions a write of the window's logs would touch."""
     rows = extract_window(read_source(spark, sf_dir, "app_logs"), "created_at", WINDOW)
     return distinct_partitions(rows, ["dt_utc", "action"])
 
@@ -137,6 +146,7 @@ def approx_active_members(app_logs: DataFrame, window: DayWindow, rsd: float = 0
 
 
 def approx_daily_active_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate distinct active members per UTC and KST business day over a month of logs."""
     return approx_active_members(read_source(spark, sf_dir, "app_logs"), ACTIVITY_RANGE)
 
 
@@ -159,5 +169,6 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame, window: DayWi
 
 
 def orders_customer_joined(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One month of orders joined to their customer, stamped in UTC and KST."""
     return orders_with_customers(read_source(spark, sf_dir, "orders"),
                                  read_source(spark, sf_dir, "customer"), ORDERS_WINDOW)

@@ -50,6 +50,7 @@ def summarize_business_days(stamped: DataFrame, window: DayWindow) -> DataFrame:
 
 
 def flagship_business_day_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events, distinct users and value per UTC and KST business day over three days of events."""
     events = read_source(spark, sf_dir, "events")
     table = land_events(spark, events, run_root(spark, "flagship"), WINDOW)
     return summarize_business_days(read_table(spark, table), WINDOW)

@@ -39,18 +39,22 @@ def _ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_latest_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest recorded outcome of every load window in the status ledger."""
     return latest_status(_ledger(spark, sf_dir))
 
 
 def ledger_open_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load windows whose latest attempt failed, with their number of failed attempts."""
     return open_failures(_ledger(spark, sf_dir))
 
 
 def ledger_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days of the coverage range that no successful windowed load of a table covers."""
     return coverage_gaps(_ledger(spark, sf_dir), COVERAGE_RANGE)
 
 
 def ledger_conflicting_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs (schema, table, run time) recorded both as succeeded and as failed."""
     return conflicting_outcomes(_ledger(spark, sf_dir))
 
 
@@ -62,18 +66,22 @@ def status_ledger_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per uploaded run log: its deciding line, that step's status and the step to resume from."""
     return resume_points(read_source(spark, sf_dir, "step_logs"), read_source(spark, sf_dir, "job_specs"))
 
 
 def job_info_from_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Layer, table, alias, lake path and effective partition columns of each job file."""
     return job_info(read_source(spark, sf_dir, "job_specs"))
 
 
 def lake_partition_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Files, bytes and last write per table partition, from the lake's object listing."""
     return partition_inventory(read_source(spark, sf_dir, "lake_objects"))
 
 
 def stale_leaf_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Second-level partitions that their day's latest write did not produce, left by an earlier load."""
     return stale_sub_partitions(read_source(spark, sf_dir, "lake_objects"))
 
 
@@ -81,6 +89,7 @@ LATE_INTERVAL = (dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 6))
 
 
 def late_arrival_rerun_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """UTC event days that got rows arriving in a later interval, with their counts; they need a reload."""
     return late_arrival_days(read_source(spark, sf_dir, "app_logs"), *LATE_INTERVAL)
 
 
@@ -127,6 +136,7 @@ def checked_reconcile(spark: SparkSession, source: DataFrame, time_field: str, l
 
 
 def extract_reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Source rows against landed rows per UTC day of a three-day log load."""
     source = read_source(spark, sf_dir, "app_logs")
     lake = Lake(run_root(spark, "extract_reconcile"))
     table = load_app_logs(spark, source, lake, DAILY_WINDOW)
@@ -217,6 +227,7 @@ def backfill(spark: SparkSession, payments: DataFrame, lake: Lake, days: list[dt
 
 
 def backfill_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The payment load run one UTC day at a time with some days rerun, read back as one table."""
     payments = read_source(spark, sf_dir, "payments")
     lake = Lake(run_root(spark, "backfill_days"))
     table = backfill(spark, payments, lake, BACKFILL.days() + RERUN.days())

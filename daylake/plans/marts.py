@@ -155,15 +155,18 @@ def action_total_rows(app_logs: DataFrame) -> DataFrame:
 
 
 def activity_table(lake: Lake) -> LakeTable:
+    """The daily activity mart `shop.mart.activity_d`, partitioned by `bdate`."""
     return lake.table("shop", "mart", "activity_d")
 
 
 def payments_mart_table(lake: Lake) -> LakeTable:
+    """The daily payment mart `pay.mart.payments_d`, partitioned by `bdate`."""
     return lake.table("pay", "mart", "payments_d")
 
 
 def publish_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame, window: DayWindow,
                      clock: dt.datetime | None = None, check: bool = True) -> LakeTable:
+    """Publish the activity mart for a window, after checking the raw logs reach its last day."""
     if check:
         require_loaded_through(spark, raw_logs, "dt_utc", window.end - dt.timedelta(days=1))
     table = activity_table(lake)
@@ -174,6 +177,7 @@ def publish_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame, windo
 
 def publish_payments_mart(spark: SparkSession, lake: Lake, raw_payments: DataFrame, window: DayWindow,
                           clock: dt.datetime | None = None, by_zone: bool = False) -> LakeTable:
+    """Publish the payment mart for a window; `by_zone` partitions it by day and zone as well."""
     if by_zone:
         table = lake.table("pay", "mart", "payments_by_zone_d", partition_by=("bdate", "timezone_type"))
     else:
@@ -185,6 +189,7 @@ def publish_payments_mart(spark: SparkSession, lake: Lake, raw_payments: DataFra
 
 def publish_member_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame, members: DataFrame,
                             window: DayWindow, clock: dt.datetime | None = None) -> LakeTable:
+    """Publish active members per KST day and grade, once the logs and the member copy are loaded."""
     last = window.end - dt.timedelta(days=1)
     require_loaded_through(spark, raw_logs, "dt_utc", last)
     lake.ledger.require_loaded_through(spark, "shop", "members", last)
@@ -196,6 +201,7 @@ def publish_member_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame
 
 def publish_signups(spark: SparkSession, lake: Lake, members: DataFrame, end,
                     clock: dt.datetime | None = None) -> LakeTable:
+    """Publish signups and withdrawals per KST month and country as CSV, partitioned by month."""
     table = lake.table("growth", "mart", "signups", partition_by=("signup_month",), format="csv")
     publish(spark, signup_rows(members, end), table, DayWindow.cutoff(end), lake.ledger, clock=clock,
             schema=SIGNUPS)
@@ -204,6 +210,7 @@ def publish_signups(spark: SparkSession, lake: Lake, members: DataFrame, end,
 
 def publish_action_totals(spark: SparkSession, lake: Lake, app_logs: DataFrame, end,
                           clock: dt.datetime | None = None) -> LakeTable:
+    """Publish all-time totals per action as one unpartitioned ORC table, replaced whole."""
     table = lake.table("shop", "dw", "action_totals", partition_by=(), format="orc")
     publish(spark, action_total_rows(app_logs), table, DayWindow.cutoff(end), lake.ledger,
             mode="replace_table", clock=clock, schema=ACTION_TOTALS)
@@ -234,18 +241,21 @@ def _raw_payments(spark: SparkSession, sf_dir: str, lake: Lake, window: DayWindo
 
 
 def mart_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land three days of raw logs, then publish and read back the daily activity mart."""
     lake = Lake(run_root(spark, "mart_activity_d"))
     raw = _raw_logs(spark, sf_dir, lake, DAILY_WINDOW)
     return read_table(spark, publish_activity(spark, lake, raw, DAILY_WINDOW), ACTIVITY)
 
 
 def mart_payments_d(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the raw payments for three business days, then publish and read back the payment mart."""
     lake = Lake(run_root(spark, "mart_payments_d"))
     raw = _raw_payments(spark, sf_dir, lake, DAILY_WINDOW)
     return read_table(spark, publish_payments_mart(spark, lake, raw, DAILY_WINDOW), PAYMENTS_MART)
 
 
 def mart_payments_by_zone_d(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The payment mart written partitioned by business day and zone, read back."""
     lake = Lake(run_root(spark, "mart_payments_by_zone_d"))
     raw = _raw_payments(spark, sf_dir, lake, DAILY_WINDOW)
     table = publish_payments_mart(spark, lake, raw, DAILY_WINDOW, by_zone=True)
@@ -267,6 +277,7 @@ def mart_member_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mart_signups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly signup counts by country from the member copy, published as CSV and read back."""
     lake = Lake(run_root(spark, "mart_signups"))
     members = read_table(spark, load_members_full(spark, read_source(spark, sf_dir, "members"), lake,
                                                   SNAPSHOT_END))
@@ -274,12 +285,14 @@ def mart_signups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dw_action_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All-time event, member and first/last-day totals per action over the whole log table."""
     lake = Lake(run_root(spark, "dw_action_totals"))
     table = publish_action_totals(spark, lake, read_source(spark, sf_dir, "app_logs"), SNAPSHOT_END)
     return read_table(spark, table, ACTION_TOTALS)
 
 
 def payment_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three days of the payment mart exported as one JSON table and read back."""
     lake = Lake(run_root(spark, "payment_report_export"))
     raw = _raw_payments(spark, sf_dir, lake, DAILY_WINDOW)
     mart = read_table(spark, publish_payments_mart(spark, lake, raw, DAILY_WINDOW))

@@ -12,16 +12,20 @@ from daylake.sources.files import read_source
 
 
 def action_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored action spellings that only normalise to a known action, with their row counts."""
     return action_spelling_variants(read_source(spark, sf_dir, "app_logs"))
 
 
 def invalid_payload_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log rows of the three-day window whose payload is present but not valid JSON."""
     return invalid_payloads(read_source(spark, sf_dir, "app_logs"), DAILY_WINDOW)
 
 
 def compaction_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lake partitions from the object listing that compaction to 128 MiB files would shrink."""
     return small_file_partitions(read_source(spark, sf_dir, "lake_objects"))
 
 
 def step_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Starts, completions and failures per job and step across all uploaded run logs."""
     return step_outcome_counts(read_source(spark, sf_dir, "step_logs"))

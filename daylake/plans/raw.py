@@ -56,18 +56,22 @@ class Lake:
 
 
 def app_logs_table(lake: Lake) -> LakeTable:
+    """The raw log table `shop.dl.app_logs`, partitioned by `dt_utc`."""
     return lake.table("shop", "dl", "app_logs")
 
 
 def payments_table(lake: Lake) -> LakeTable:
+    """The raw payment table `pay.dl.payments`, partitioned by `dt_utc`."""
     return lake.table("pay", "dl", "payments")
 
 
 def members_d_table(lake: Lake) -> LakeTable:
+    """The member table by KST signup day, `shop.dl.members_d`, partitioned by `bdate`."""
     return lake.table("shop", "dl", "members_d")
 
 
 def members_table(lake: Lake) -> LakeTable:
+    """The unpartitioned member copy `shop.dl.members`."""
     return lake.table("shop", "dl", "members", partition_by=())
 
 
@@ -143,6 +147,7 @@ def payments_with_members(payments: DataFrame, members: DataFrame, window: DayWi
 
 def load_payment_members(spark: SparkSession, payments: DataFrame, members: DataFrame, lake: Lake,
                          window: DayWindow, clock: dt.datetime | None = None) -> LakeTable:
+    """Window of payments with their member's country and grade -> `pay.dl.payment_members`."""
     table = lake.table("pay", "dl", "payment_members")
     publish(spark, payments_with_members(payments, members, window), table, window, lake.ledger,
             clock=clock)
@@ -222,30 +227,35 @@ def _lake(spark: SparkSession, name: str) -> Lake:
 
 
 def dl_app_logs_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load three UTC days of the log source into the raw lake table and read it back."""
     table = load_app_logs(spark, read_source(spark, sf_dir, "app_logs"), _lake(spark, "dl_app_logs"),
                           DAILY_WINDOW)
     return read_table(spark, table, APP_LOGS_STAMPED)
 
 
 def dl_payments_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load three UTC days of the payment source into the raw lake table and read it back."""
     table = load_payments(spark, read_source(spark, sf_dir, "payments"), _lake(spark, "dl_payments"),
                           DAILY_WINDOW)
     return read_table(spark, table, PAYMENTS_STAMPED)
 
 
 def dl_members_full(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copy the whole member table into the lake, replaced whole, and read it back."""
     table = load_members_full(spark, read_source(spark, sf_dir, "members"), _lake(spark, "dl_members"),
                               SNAPSHOT_END)
     return read_table(spark, table, MEMBERS)
 
 
 def dl_members_d(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Members signed up before the snapshot end, by KST signup day, read back."""
     table = load_members_d(spark, read_source(spark, sf_dir, "members"), _lake(spark, "dl_members_d"),
                            SNAPSHOT_END)
     return read_table(spark, table, MEMBERS_D)
 
 
 def dl_paid_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Paid or refunded payments of three UTC days, four chosen columns with their stamps."""
     table = load_paid_payments(spark, read_source(spark, sf_dir, "payments"),
                                _lake(spark, "dl_paid_payments"), DAILY_WINDOW)
     return read_table(spark, table).select("payment_id", "member_id", "amount", "currency",
@@ -253,6 +263,7 @@ def dl_paid_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dl_payment_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three UTC days of payments joined to their member, landed and read back."""
     table = load_payment_members(spark, read_source(spark, sf_dir, "payments"),
                                  read_source(spark, sf_dir, "members"),
                                  _lake(spark, "dl_payment_members"), DAILY_WINDOW)
@@ -262,12 +273,14 @@ def dl_payment_members(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dl_app_logs_by_action(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three UTC days of logs in a table partitioned by day and action, read back."""
     table = load_app_logs_by_action(spark, read_source(spark, sf_dir, "app_logs"),
                                     _lake(spark, "dl_app_logs_by_action"), DAILY_WINDOW)
     return read_table(spark, table, APP_LOGS_STAMPED)
 
 
 def dl_vip_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The VIP members' id, nickname and grade exported as CSV and read back."""
     table = load_vip_members(spark, read_source(spark, sf_dir, "members"),
                              _lake(spark, "dl_vip_members"), SNAPSHOT_END)
     return read_table(spark, table, VIP_MEMBERS)
@@ -277,12 +290,14 @@ DEDUP_COLUMNS = list(APP_LOGS_STAMPED.fieldNames()) + ["copies"]
 
 
 def dl_app_logs_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three UTC days of logs with repeated deliveries collapsed into one row and a copy count."""
     table = load_app_logs_dedup(spark, read_source(spark, sf_dir, "app_logs"),
                                 _lake(spark, "dl_app_logs_dedup"), DAILY_WINDOW)
     return read_table(spark, table).select(*DEDUP_COLUMNS)
 
 
 def null_time_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log rows that arrived in the window without an event time, set aside by arrival day."""
     table, _ = quarantine_null_times(spark, read_source(spark, sf_dir, "app_logs"),
                                      _lake(spark, "null_time_quarantine"), DAILY_WINDOW)
     return read_table(spark, table, QUARANTINE_TABLE).select(*QUARANTINE.fieldNames())

@@ -20,6 +20,7 @@ from daylake.workspace import run_root
 
 
 def stream_land_app_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the log source as a stream into the raw table by UTC day, exactly once, and read it by name."""
     root = run_root(spark, "stream_land_app_logs")
     table = LakeTable(root, "shop", "dl", "app_logs")
     rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS)
@@ -28,6 +29,7 @@ def stream_land_app_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_business_day_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running events and purchases per UTC and KST business day over the log stream, read back."""
     root = run_root(spark, "stream_business_day_counts")
     rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS)
     path = root + "results/shop/mart/mart_activity_stream_d/"
@@ -36,6 +38,7 @@ def stream_business_day_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_ledger_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest outcome and attempt count of every load window as ledger records stream in."""
     root = run_root(spark, "stream_ledger_latest")
     ledger = typed_outcomes(source_stream(spark, table_path(sf_dir, "load_ledger"), LEDGER_TEXT))
     path = root + "ledger_latest/"
