@@ -23,10 +23,12 @@ def _quote(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create the catalog database if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of a catalog table, or None when there is no such table."""
     if not spark.catalog.tableExists(name.replace("`", "")):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
@@ -34,6 +36,7 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The partition columns of a catalog table, in order."""
     return [c.name for c in spark.catalog.listColumns(name.replace("`", "")) if c.isPartition]
 
 

@@ -49,6 +49,7 @@ def stamp(df: DataFrame, time_field: str, zones: dict[str, dt.timedelta] | None
 
 
 def stamp_from_timestamp(df: DataFrame, time_field: str) -> DataFrame:
+    """`stamp` for a timestamp or date column; any other type is refused."""
     dtype = column_type(df, time_field)
     if not isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
         raise TypeError(f"{time_field} is {dtype.simpleString()}, not a timestamp")
@@ -56,6 +57,7 @@ def stamp_from_timestamp(df: DataFrame, time_field: str) -> DataFrame:
 
 
 def stamp_from_epoch(df: DataFrame, time_field: str) -> DataFrame:
+    """`stamp` for a column of Unix seconds (integer or decimal); any other type is refused."""
     dtype = column_type(df, time_field)
     if not isinstance(dtype, (T.IntegralType, T.DecimalType)):
         raise TypeError(f"{time_field} is {dtype.simpleString()}, not epoch seconds")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 
 class LakeFS:
+    """Metadata operations on the Hadoop file system that holds a path."""
+
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark._jvm
         self._jvm = jvm

@@ -111,6 +111,7 @@ def running_business_day_totals(rows: DataFrame, time_field: str, path: str, che
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Read the business-day totals table that `running_business_day_totals` keeps."""
     return spark.read.schema(TOTALS).option("basePath", path).parquet(path).select(*TOTALS.fieldNames())
 
 
