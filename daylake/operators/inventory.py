@@ -85,9 +85,9 @@ def stale_sub_partitions(objects: DataFrame) -> DataFrame:
     """Leaves under a first-level partition that its latest write did not produce.
 
     For tables with two or more partition levels, the latest write of a first-level
-    partition (a day) is the write id of its most recently modified file; a leaf that
-    holds no file of that write was left behind by an earlier load and would survive a
-    leaf-only replace. Files are first folded to one row per (leaf, write), so the join
+    partition (a day) is the write id of its most recently modified file (the larger id on
+    a tie); a leaf that holds no file of that write was left behind by an earlier load
+    and would survive a leaf-only replace. Files are first folded to one row per (leaf, write), so the join
     with the per-day latest write carries leaves x writes rows, not files, however many
     files one day holds.
     """
@@ -104,7 +104,8 @@ def stale_sub_partitions(objects: DataFrame) -> DataFrame:
         F.max("last_modified").alias("last_modified"),
     )
     latest = per_write.groupBy(*day_key).agg(
-        F.max_by("write_id", "last_modified").alias("latest_write"),
+        F.max_by("write_id", F.when(F.col("last_modified").isNotNull(),
+                                    F.struct("last_modified", "write_id"))).alias("latest_write"),
         F.max("last_modified").alias("day_last_modified"),
     )
     leaves = per_write.join(latest, day_key).groupBy(*day_key, "partition_path").agg(

@@ -98,3 +98,39 @@ def test_stale_leaves_report_on_the_listing(spark, sf001):
     out = lakeops.stale_leaf_partitions(spark, sf001)
     assert out.where(F.size(F.split("partition_path", "/")) < 2).count() == 0
     assert out.where(~F.col("partition_path").startswith(F.col("day_path"))).count() == 0
+
+
+def _stale_leaves_by_hand(listing_path: str) -> set:
+    """Stale leaves worked out file by file in plain Python, for comparison."""
+    import re
+
+    import pyarrow.parquet as pq
+
+    write_id = re.compile(r"^part-\d+-([0-9A-Za-z-]+?)(?:[.-]c\d{3,})?(?:\..*)?$")
+    files = []
+    for row in pq.read_table(listing_path, columns=["object_key", "last_modified"]).to_pylist():
+        parts = row["object_key"].split("/")
+        if (len(parts) < 7 or parts[0] != "results" or any(p.startswith("_") for p in parts)
+                or row["object_key"].endswith("_$folder$") or not parts[3].startswith(parts[2] + "_")):
+            continue
+        match = write_id.match(parts[-1])
+        table = (parts[1], parts[2], parts[3][len(parts[2]) + 1:])
+        files.append((table, parts[4], "/".join(parts[4:-1]), match.group(1) if match else "",
+                      row["last_modified"]))
+    latest = {}
+    for table, day, _, wid, modified in files:
+        key = (table, day)
+        if modified is not None and (key not in latest or (modified, wid) > latest[key]):
+            latest[key] = (modified, wid)
+    produced = {(table, leaf) for table, day, leaf, wid, _ in files
+                if (table, day) in latest and wid == latest[(table, day)][1]}
+    return {(*table, day, leaf) for table, day, leaf, _, _ in files
+            if (table, day) in latest and (table, leaf) not in produced}
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd_dir"])
+def test_stale_leaves_match_a_file_by_file_count(spark, request, data):
+    source = request.getfixturevalue(data)
+    got = {(r["schema_name"], r["data_layer"], r["table_name"], r["day_path"], r["partition_path"])
+           for r in lakeops.stale_leaf_partitions(spark, source).collect()}
+    assert got == _stale_leaves_by_hand(f"{source}/lake_objects.parquet")
