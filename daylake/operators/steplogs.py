@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def job_key(job_file):
@@ -89,3 +90,66 @@ def step_outcome_counts(step_logs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("verb") == "Completed", 1)).alias("completions"),
         F.count(F.when(F.col("verb") == "Failed", 1)).alias("failures"),
     )
+
+
+_TIMED = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),(\d{3}) - (Starting|Completed|Failed) ([^:]+?)(:.*)?$"
+
+
+def step_events(step_logs: DataFrame) -> DataFrame:
+    """The timed `Starting`, `Completed` and `Failed` lines of the run logs, parsed.
+
+    The time is the line's UTC wall clock with milliseconds; lines without the prefix
+    (error continuations, blanks) are dropped.
+    """
+    clock = F.concat(F.regexp_extract("line", _TIMED, 1), F.lit("."), F.regexp_extract("line", _TIMED, 2))
+    return step_logs.select(
+        "log_key", "line_no",
+        F.regexp_extract("line", _TIMED, 3).alias("verb"),
+        F.regexp_extract("line", _TIMED, 4).alias("step"),
+        clock.try_cast("timestamp_ntz").alias("at"),
+    ).where((F.col("verb") != "") & F.col("line_no").isNotNull())
+
+
+def step_durations(step_logs: DataFrame, block_lines: int = 10_000) -> DataFrame:
+    """Per `Starting` line of every run log: its outcome line, when each was written, seconds taken.
+
+    A start is closed by the first later `Completed` or `Failed` line of the same step in
+    the same log, unless another start of that step comes first (a second attempt); a
+    start with no such line stays open (NULL outcome). The pairing is an as-of match of
+    each outcome with the latest earlier start of its step, done without gathering a log
+    in one task: lines are cut into blocks of `block_lines`. The latest start before a
+    block is a running maximum over per-block maxima (one row per block), and the latest
+    start inside a block comes from a window over that block's lines alone.
+    """
+    events = step_events(step_logs).withColumn(
+        "block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long"))
+    start = F.when(F.col("verb") == "Starting", F.struct("line_no", "at"))
+    group = ["log_key", "step"]
+    blocks = events.groupBy(*group, "block").agg(F.max(start).alias("block_start"))
+    before_block = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(*group, "block", F.max("block_start").over(before_block).alias("carried"))
+    before_line = Window.partitionBy(*group, "block").orderBy("line_no") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    outcomes = (
+        events.select("*", F.max(start).over(before_line).alias("in_block"))
+        .where(F.col("verb") != "Starting")
+        .join(carried, [*group, "block"])
+        .select(*group, F.coalesce("in_block", "carried").alias("opened"), "line_no", "verb", "at")
+        .where(F.col("opened").isNotNull())
+        .groupBy(*group, F.col("opened.line_no").alias("start_line_no"))
+        .agg(F.min(F.struct("line_no", "verb", "at")).alias("closed"))
+    )
+    starts = events.where(F.col("verb") == "Starting").select(
+        *group, F.col("line_no").alias("start_line_no"), F.col("at").alias("started_at"))
+    parts = F.split("log_key", "/")
+    paired = starts.join(outcomes, [*group, "start_line_no"], "left")
+    return paired.select(
+        parts.getItem(1).alias("schema_name"),
+        parts.getItem(2).alias("job"),
+        parts.getItem(3).try_cast("date").alias("run_day"),
+        "log_key", "step", "start_line_no", "started_at",
+        F.col("closed.verb").alias("outcome"),
+        F.col("closed.line_no").alias("outcome_line_no"),
+        F.col("closed.at").alias("ended_at"),
+        (F.expr("timestampdiff(MICROSECOND, started_at, closed.at)") / F.lit(1_000_000)).alias("seconds"),
+    )

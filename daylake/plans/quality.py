@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daylake.operators.inventory import small_file_partitions
 from daylake.operators.quality import action_spelling_variants, invalid_payloads
-from daylake.operators.steplogs import step_outcome_counts
+from daylake.operators.steplogs import step_durations, step_outcome_counts
 from daylake.plans.raw import DAILY_WINDOW
 from daylake.sources.files import read_source
 
@@ -29,3 +29,8 @@ def compaction_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def step_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Starts, completions and failures per job and step across all uploaded run logs."""
     return step_outcome_counts(read_source(spark, sf_dir, "step_logs"))
+
+
+def step_run_durations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Seconds each started step of every uploaded run log took, with its outcome (NULL if none)."""
+    return step_durations(read_source(spark, sf_dir, "step_logs"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
 from daylake.plans import cuts, flagship, lakeops, marts, quality, raw, streams
+from daylake.operators.steplogs import step_durations
 from daylake.plans.reference_sql import load_sql
 
 CASES = {
@@ -57,6 +58,7 @@ CASES = {
     "invalid_payloads": quality.invalid_payload_rows,
     "compaction_candidates": quality.compaction_candidates,
     "step_outcomes": quality.step_outcomes,
+    "step_run_durations": quality.step_run_durations,
 }
 # Other jobs that share a reference result with one above.
 SAME_AS = {
@@ -134,3 +136,70 @@ def test_stale_leaves_match_a_file_by_file_count(spark, request, data):
     got = {(r["schema_name"], r["data_layer"], r["table_name"], r["day_path"], r["partition_path"])
            for r in lakeops.stale_leaf_partitions(spark, source).collect()}
     assert got == _stale_leaves_by_hand(f"{source}/lake_objects.parquet")
+
+
+def _durations_by_hand(rows) -> set:
+    """Start/outcome pairs worked out log by log in plain Python, for comparison."""
+    import re
+
+    timed = re.compile(r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),(\d{3}) - (Starting|Completed|Failed) ([^:]+?)(:.*)?$")
+    logs = {}
+    for log_key, line_no, line in rows:
+        match = timed.match(line or "")
+        if match and line_no is not None:
+            logs.setdefault(log_key, []).append((line_no, match.group(3), match.group(4)))
+    pairs = set()
+    for log_key, events in logs.items():
+        open_start = {}
+        for line_no, verb, step in sorted(events):
+            if verb == "Starting":
+                if step in open_start:
+                    pairs.add((log_key, step, open_start[step], None, None))
+                open_start[step] = line_no
+            elif step in open_start:
+                pairs.add((log_key, step, open_start.pop(step), verb, line_no))
+        pairs.update((log_key, step, start, None, None) for step, start in open_start.items())
+    return pairs
+
+
+def _pairs(df) -> set:
+    return {(r["log_key"], r["step"], r["start_line_no"], r["outcome"], r["outcome_line_no"])
+            for r in df.collect()}
+
+
+def test_step_durations_match_a_log_by_log_walk(spark):
+    # Made-up run logs: a retried step, a start left open, an outcome with no start,
+    # an error with a continuation line, and a log that ends after a start.
+    lines = [
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 1, "2024-03-06 16:51:11,827 - Starting cut_days"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 2, "2024-03-06 16:52:01,277 - Failed cut_days: boom"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 3, "Traceback: boom"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 4, ""),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 5, "2024-03-06 17:00:00,000 - Starting cut_days"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 6, "2024-03-06 17:00:30,500 - Starting publish"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 7, "2024-03-06 17:01:00,000 - Starting cut_days"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 8, "2024-03-06 17:02:00,250 - Completed cut_days"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 9, "2024-03-06 17:03:00,000 - Completed publish"),
+        ("logs/shop/mart_a/2024-03-07/run-1.log", 10, "2024-03-06 17:04:00,000 - Completed publish"),
+        ("logs/shop/mart_b/2024-03-08/run-2.log", 1, "2024-03-07 01:00:00,000 - Completed load"),
+        ("logs/shop/mart_b/2024-03-08/run-2.log", 2, "2024-03-07 01:00:01,000 - Starting load"),
+    ]
+    df = spark.createDataFrame(lines, "log_key string, line_no int, line string")
+    expected = _durations_by_hand(lines)
+    for block in (1, 2, 3, 10_000):
+        assert _pairs(step_durations(df, block_lines=block)) == expected, block
+    seconds = {(r["start_line_no"], r["step"]): r["seconds"] for r in step_durations(df, 2).collect()}
+    assert seconds[(7, "cut_days")] == 60.25
+    assert seconds[(6, "publish")] == 149.5
+    assert seconds[(1, "cut_days")] == pytest.approx(49.45)
+    assert seconds[(5, "cut_days")] is None
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd_dir"])
+def test_step_durations_on_the_uploaded_logs(spark, request, data):
+    source = request.getfixturevalue(data)
+    logs = spark.read.parquet(f"{source}/step_logs.parquet")
+    expected = _durations_by_hand([tuple(r) for r in logs.select("log_key", "line_no", "line").collect()])
+    assert expected
+    for block in (2, 10_000):
+        assert _pairs(step_durations(logs, block_lines=block)) == expected, block
