@@ -1,8 +1,8 @@
 """Relational sources over JDBC: connector profiles, scans and parallel windowed extracts.
 
 Every read goes through the `dbtable` option (never `query`), so any read can be split
-across tasks. A windowed extract is split into one task per UTC day with per-day
-predicates on the raw time column; a whole-table scan can be split by a numeric key
+across tasks. A windowed extract is split into one task per UTC day (or per equal slice of
+a day, for days too large for one task) with predicates on the raw time column; a whole-table scan can be split by a numeric key
 through the standard `partitionColumn`/`lowerBound`/`upperBound`/`numPartitions` options.
 The stamps are computed in Spark after the rows arrive, with the same expressions as
 for files, so they do not depend on the database's or the JVM's time zone.
@@ -132,25 +132,40 @@ class JdbcSource:
         where = f" WHERE ({predicate})" if predicate else ""
         return f"(SELECT {select} FROM {table}{where}) q"
 
-    def _time_literal(self, day: dt.date, encoding: str) -> str:
+    def _time_literal(self, day: dt.date, encoding: str, second: int = 0) -> str:
+        """The instant `second` seconds after midnight UTC of `day`, in the column's encoding."""
         if encoding == "epoch":
-            return str(epoch_seconds_of(day))
+            return str(epoch_seconds_of(day) + second)
         if encoding == "timestamp":
-            return f"TIMESTAMP '{day.isoformat()} 00:00:00'"
+            clock = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=second)
+            return f"TIMESTAMP '{clock.isoformat(sep=' ')}'"
         raise ValueError(f"unknown time encoding {encoding!r}")
 
-    def window_predicates(self, window: DayWindow, encoding: str, split_days: bool = True) -> list[str]:
-        """One predicate per UTC day of the window on the raw time column (or one for all)."""
+    def window_predicates(self, window: DayWindow, encoding: str, split_days: bool = True,
+                          slices_per_day: int = 1) -> list[str]:
+        """One predicate per UTC day of the window on the raw time column (or one for all).
+
+        `slices_per_day` cuts each day into that many equal, contiguous time ranges, so a day
+        holding a large share of the rows is read by several tasks.
+        """
         col = EVENT_TIME
         if window.start is None:
             return [f"{col} < {self._time_literal(window.end, encoding)}"]
         if window.is_empty:
             return ["1 = 0"]
-        bounds = window.days() + [window.end] if split_days else [window.start, window.end]
-        return [
-            f"{col} >= {self._time_literal(lo, encoding)} AND {col} < {self._time_literal(hi, encoding)}"
-            for lo, hi in zip(bounds[:-1], bounds[1:])
-        ]
+        if not split_days:
+            return [f"{col} >= {self._time_literal(window.start, encoding)} "
+                    f"AND {col} < {self._time_literal(window.end, encoding)}"]
+        if slices_per_day < 1:
+            raise ValueError("slices_per_day must be at least 1")
+        day_seconds = 86_400
+        cuts = [day_seconds * k // slices_per_day for k in range(slices_per_day)]
+        predicates = []
+        for day in window.days():
+            for lo, hi in zip(cuts, cuts[1:] + [day_seconds]):
+                predicates.append(f"{col} >= {self._time_literal(day, encoding, lo)} "
+                                  f"AND {col} < {self._time_literal(day, encoding, hi)}")
+        return predicates
 
     # -- planning -----------------------------------------------------------------
 
@@ -170,23 +185,29 @@ class JdbcSource:
         encoding: str | None = None,
         split_days: bool = True,
         options: dict | None = None,
+        slices_per_day: int = 1,
     ) -> JdbcRead:
         encoding = encoding or self.profile.time_encoding
         opts = dict(self.options)
         opts.update(options or {})
-        preds = self.window_predicates(window, encoding, split_days)
+        preds = self.window_predicates(window, encoding, split_days, slices_per_day)
         rel = self.relation(table, columns, predicate, time_field=time_field)
         return JdbcRead(self.url, rel, tuple(preds), tuple(sorted(opts.items())))
 
     # -- reading ------------------------------------------------------------------
 
     def load(self, read: JdbcRead) -> DataFrame:
+        """Run a planned read: one task per predicate, or key-range tasks from the options.
+
+        A single predicate (a snapshot, or an unsplit window) with `partitionColumn` options
+        is folded into the relation, so the key range splits it instead of one task.
+        """
         props = dict(read.options)
-        if read.predicates:
-            return self.spark.read.jdbc(read.url, read.dbtable, predicates=list(read.predicates),
-                                        properties=props)
+        dbtable, predicates = read_arguments(read)
+        if predicates:
+            return self.spark.read.jdbc(read.url, dbtable, predicates=list(predicates), properties=props)
         return self.spark.read.format("jdbc").options(**props).option("url", read.url) \
-            .option("dbtable", read.dbtable).load()
+            .option("dbtable", dbtable).load()
 
     def scan(self, table: str, columns=None, predicate: str | None = None,
              options: dict | None = None) -> DataFrame:
@@ -203,21 +224,35 @@ class JdbcSource:
         encoding: str | None = None,
         split_days: bool = True,
         options: dict | None = None,
+        slices_per_day: int = 1,
     ) -> DataFrame:
         """Window (or snapshot, when the window has no start) extract, stamped in UTC and KST.
 
-        Each UTC day of the window is read by its own task. The encoding defaults to the
+        Each UTC day of the window is read by its own task (or `slices_per_day` tasks). A
+        snapshot is one range, split by key when `partitionColumn` options are given. The
+        encoding defaults to the
         vendor's (epoch seconds for MySQL, timestamps for PostgreSQL) and can be given
         independently of the vendor.
         """
         read = self.plan_extract(table, time_field, window, columns, predicate, encoding,
-                                 split_days, options)
+                                 split_days, options, slices_per_day)
         df = self.load(read)
         stamped = stamp(df, EVENT_TIME)
         payload = [c for c in df.columns if c != EVENT_TIME]
         return stamped.select(*payload, "ts_utc", "dt_utc", "ts_kst", "dt_kst")
 
 
+def read_arguments(read: JdbcRead) -> tuple[str, tuple[str, ...]]:
+    """The relation and per-task predicates Spark is given for a planned read.
+
+    A lone predicate meets key-range options by moving into the relation, since Spark
+    ignores `partitionColumn` when predicates are given.
+    """
+    if len(read.predicates) == 1 and "partitionColumn" in dict(read.options):
+        return f"(SELECT * FROM {read.dbtable} WHERE {read.predicates[0]}) s", ()
+    return read.dbtable, read.predicates
+
+
 def jdbc_dataframe_options(read: JdbcRead) -> dict:
     """The options as Spark receives them, for logging or plan checks (password masked)."""
     opts = dict(read.options)

@@ -3,7 +3,7 @@
 import pytest
 
 from daylake.model import DayWindow
-from daylake.sources.jdbc import MYSQL, POSTGRESQL, DBConfig, JdbcSource, jdbc_dataframe_options
+from daylake.sources.jdbc import MYSQL, POSTGRESQL, DBConfig, JdbcSource, jdbc_dataframe_options, read_arguments
 
 # Made-up connection details for the test.
 CONFIG = DBConfig("db.internal", 5432, "shop", "reader", "not-a-real-password")
@@ -57,3 +57,34 @@ def test_identifiers_are_checked(spark):
     with pytest.raises(ValueError):
         my.plan_extract("app_logs", "created_at; DROP TABLE x", DayWindow.of("2024-03-01", "2024-03-02"))
     assert my.plan_extract("t", "c", DayWindow.of("2024-03-02", "2024-03-01")).predicates == ("1 = 0",)
+
+
+def test_days_cut_into_equal_slices(spark):
+    my = JdbcSource(spark, MYSQL, CONFIG)
+    read = my.plan_extract("app_logs", "created_at", DayWindow.of("2024-03-01", "2024-03-03"), slices_per_day=4)
+    assert read.tasks == 8
+    bounds = [tuple(int(x.split()[-1]) for x in p.split(" AND ")) for p in read.predicates]
+    assert bounds[0] == (1709251200, 1709251200 + 21600)
+    assert all(hi == next_lo for (_, hi), (next_lo, _) in zip(bounds, bounds[1:]))
+    assert bounds[-1][1] == 1709251200 + 2 * 86400
+    pg = JdbcSource(spark, POSTGRESQL, CONFIG)
+    odd = pg.plan_extract("payments", "created_at", DayWindow.of("2024-03-01", "2024-03-02"), slices_per_day=7)
+    assert len(odd.predicates) == 7
+    assert odd.predicates[1] == ("__event_time >= TIMESTAMP '2024-03-01 03:25:42' AND "
+                                 "__event_time < TIMESTAMP '2024-03-01 06:51:25'")
+    assert odd.predicates[-1].endswith("TIMESTAMP '2024-03-02 00:00:00'")
+    with pytest.raises(ValueError):
+        pg.plan_extract("payments", "created_at", DayWindow.of("2024-03-01", "2024-03-02"), slices_per_day=0)
+
+
+def test_snapshot_is_split_by_key_when_asked(spark):
+    my = JdbcSource(spark, MYSQL, CONFIG)
+    keyed = {"partitionColumn": "member_id", "lowerBound": "1", "upperBound": "100000", "numPartitions": "8"}
+    snap = my.plan_extract("members", "signup_at", DayWindow.cutoff("2024-03-16"), options=keyed)
+    assert snap.tasks == 8
+    dbtable, predicates = read_arguments(snap)
+    assert predicates == ()
+    assert dbtable == ("(SELECT * FROM (SELECT *, `signup_at` AS __event_time FROM members) q "
+                       "WHERE __event_time < 1710547200) s")
+    daily = my.plan_extract("app_logs", "created_at", DayWindow.of("2024-03-01", "2024-03-03"))
+    assert read_arguments(daily) == (daily.dbtable, daily.predicates)
