@@ -2,8 +2,9 @@
 
 Every read goes through the `dbtable` option (never `query`), so any read can be split
 across tasks. A windowed extract is split into one task per UTC day (or per equal slice of
-a day, for days too large for one task) with predicates on the raw time column; a whole-table scan can be split by a numeric key
-through the standard `partitionColumn`/`lowerBound`/`upperBound`/`numPartitions` options.
+a day, for days too large for one task) with predicates on the raw time column; a snapshot
+or a whole-table scan can be split by a numeric key through the standard
+`partitionColumn`/`lowerBound`/`upperBound`/`numPartitions` options.
 The stamps are computed in Spark after the rows arrive, with the same expressions as
 for files, so they do not depend on the database's or the JVM's time zone.
 """
