@@ -121,6 +121,8 @@ def step_durations(step_logs: DataFrame, block_lines: int = 10_000) -> DataFrame
     block is a running maximum over per-block maxima (one row per block), and the latest
     start inside a block comes from a window over that block's lines alone.
     """
+    if block_lines < 1:
+        raise ValueError("block_lines must be at least 1")
     events = step_events(step_logs).withColumn(
         "block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long"))
     start = F.when(F.col("verb") == "Starting", F.struct("line_no", "at"))

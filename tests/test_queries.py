@@ -193,6 +193,8 @@ def test_step_durations_match_a_log_by_log_walk(spark):
     assert seconds[(6, "publish")] == 149.5
     assert seconds[(1, "cut_days")] == pytest.approx(49.45)
     assert seconds[(5, "cut_days")] is None
+    with pytest.raises(ValueError):
+        step_durations(df, block_lines=0)
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd_dir"])
