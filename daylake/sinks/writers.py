@@ -249,7 +249,7 @@ def read_table(spark: SparkSession, table: LakeTable, schema: T.StructType | Non
     return reader.load(table.path)
 
 
-def partition_dirs_written(spark: SparkSession, table: LakeTable) -> list[tuple]:
+def partition_dirs_written(spark: SparkSession, table: LakeTable) -> list[str | None]:
     """First-level partition values present on storage (decoded), for reports and checks."""
     fs = LakeFS(spark, table.path)
     out = []
