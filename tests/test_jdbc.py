@@ -1,6 +1,10 @@
 """JDBC read planning: URLs, quoting, per-day predicates and encodings (no database needed)."""
 
+import datetime as dt
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from daylake.model import DayWindow
 from daylake.sources.jdbc import MYSQL, POSTGRESQL, DBConfig, JdbcSource, jdbc_dataframe_options, read_arguments
@@ -88,3 +92,18 @@ def test_snapshot_is_split_by_key_when_asked(spark):
                        "WHERE __event_time < 1710547200) s")
     daily = my.plan_extract("app_logs", "created_at", DayWindow.of("2024-03-01", "2024-03-03"))
     assert read_arguments(daily) == (daily.dbtable, daily.predicates)
+
+
+@settings(max_examples=60, deadline=None)
+@given(slices=st.integers(1, 1000), days=st.integers(1, 5), first=st.dates(dt.date(1990, 1, 1), dt.date(2040, 1, 1)))
+def test_slices_cover_the_window_once(spark, slices, days, first):
+    my = JdbcSource(spark, MYSQL, CONFIG)
+    window = DayWindow(first, first + dt.timedelta(days=days))
+    read = my.plan_extract("app_logs", "created_at", window, slices_per_day=slices)
+    bounds = [tuple(int(x.split()[-1]) for x in p.split(" AND ")) for p in read.predicates]
+    assert len(bounds) == slices * days
+    assert all(lo < hi for lo, hi in bounds)
+    assert all(hi == next_lo for (_, hi), (next_lo, _) in zip(bounds, bounds[1:]))
+    midnight = dt.datetime.combine(first, dt.time(), dt.timezone.utc)
+    assert bounds[0][0] == int(midnight.timestamp())
+    assert bounds[-1][1] == int(midnight.timestamp()) + 86_400 * days
