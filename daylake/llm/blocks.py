@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from daylake.workspace import run_root
 
-#: Bytes of text handled at once.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text, and documents, handled at once.
+BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 20, 4096
 #: Blank characters that part words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
@@ -58,7 +58,7 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(flat):
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+        to = max(at + 1, min(at + BLOCK_DOCUMENTS, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1))
         yield Block(at, data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
         at = to
 
