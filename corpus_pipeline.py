@@ -30,8 +30,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that occur more than once; characters cut in part go whole."""
-    kept = remove_repeats(docs).select("doc_id", F.expr("replace(decode(kept, 'UTF-8'), '\\ufffd', '')").alias("text"))
+    """All documents, without the passages that occur more than once; characters cut in part go whole, as do
+    replacement characters (U+FFFD)."""
+    kept = remove_repeats(docs).select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("text"))
     columns = [F.col("kept.text") if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns]
     return _measured(docs.alias("docs").join(kept.alias("kept"), F.col("docs.doc_id") == F.col("kept.doc_id")).select(columns))
 

@@ -46,6 +46,9 @@ LABELLED = [(url, 1) for url in """
     m.athens.test/  www.trenton.test/  blog.edition.test/  threshold.test/  tradition.test/en/  www.anthem.test/fr/
 """.split()]
 
+#: An address is blocked when it is at least this likely to be unwanted.
+BLOCK_FROM = 0.6
+
 _SIZE = 1 << 14
 _DIGITS = re.compile("[0-9]+")
 
@@ -132,7 +135,7 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, model: Addr
                        F.regexp_extract(url, parts, 2).alias("path"))
     ruled = cut.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map()
-    free = F.when((F.col("host") != "") & (unwanted("host", "path") >= 0.5), "block").otherwise("allow")
+    free = F.when((F.col("host") != "") & (unwanted("host", "path") >= BLOCK_FROM), "block").otherwise("allow")
     return ruled.withColumn("verdict", F.coalesce(F.element_at(verdicts, F.col("rule")), free))
 
 
