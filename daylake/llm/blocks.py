@@ -63,9 +63,9 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         at = to
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word (a run without blanks, inside one document) begins and ends."""
-    solid = ~BLANK[block.data]
+def word_spans(block: Block, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word (a run without blanks, inside one document) begins and ends; `blank` marks bytes."""
+    solid = ~blank[block.data]
     cut = np.zeros(len(solid) + 1, bool)
     cut[block.bounds] = True
     before, after = np.ones(len(solid), bool), np.ones(len(solid), bool)

@@ -113,7 +113,7 @@ def pack(examples: Iterator[tuple[object, int, int]], limits: Limits) -> Iterato
         yield pool.fill(bounds, cut=False)
 
 
-def _sequences(documents: Iterator[tuple[int, bytes]], limits: Limits) -> Iterator[list[tuple]]:
+def _sequences(documents: Iterator[tuple[int, np.ndarray]], limits: Limits) -> Iterator[list[tuple]]:
     """Sequences of pieces (document, start, ids) of texts that may be cut anywhere."""
     pool, bounds, placed = Pool(), limits.vector(), {}
     room = min(limits.tokens, limits.loss_tokens)
@@ -122,12 +122,12 @@ def _sequences(documents: Iterator[tuple[int, bytes]], limits: Limits) -> Iterat
         for key, tokens in chosen:
             doc, ids, start = placed[key]
             placed[key] = doc, ids, start + tokens
-            if 4 * (start + tokens) == len(ids):
+            if start + tokens == len(ids):
                 del placed[key]
             yield doc, start, tokens, ids
 
     for key, (doc, ids) in enumerate(documents):
-        total = len(ids) // 4
+        total = len(ids)
         start = total // room * room  # whole sequences of a long text stand alone
         for at in range(0, start, room):
             yield [(doc, at, room, ids)]
@@ -151,24 +151,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits
     ids lie in the document and in its sequence, their checksum, and the ids themselves as
     little-endian unsigned 32-bit integers.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = SubwordEncoder.of(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 32
 
         def documents():
             for batch in batches:
-                texts = (text.as_py() for text in batch.column(1))
-                for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
-                    yield doc, ids + end
+                for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                    yield doc, np.append(ids, np.uint32(end_id))
 
         rows = []
         for pieces in _sequences(documents(), limits):
             offset = 0
             for doc, start, length, ids in pieces:
-                own = ids[4 * start : 4 * (start + length)]
-                rows.append((doc, start, length, zlib.crc32(own), len(ids) // 4, sequence, offset, own))
+                own = ids[start : start + length].tobytes()
+                rows.append((doc, start, length, zlib.crc32(own), len(ids), sequence, offset, own))
                 offset += length
             sequence += 1
             if len(rows) >= 2000:

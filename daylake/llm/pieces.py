@@ -12,26 +12,27 @@ round; otherwise only the leftmost does. Both give exactly what merging one pair
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from daylake.llm.blocks import read_table
+from daylake.llm.parts import PartTable, blank_led_parts
 
 BLANK = "▁"
-#: Words whose ids a worker remembers; the table starts anew when it is full.
-REMEMBERED = 500_000
-#: Characters of text whose words are looked up together, and words merged together.
-GROUP_CHARS, GROUP_WORDS = 2_000_000, 100_000
+#: Words merged together.
+GROUP_WORDS = 50_000
 
 _NONE = np.int64(1 << 62)
-_WORDS = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
+# Words part at spaces and line feeds; pieces may hold other blanks.
+_BREAKS = np.isin(np.arange(256), [0x20, 0x0A])
 _loaded: dict[str, PieceModel] = {}
 
 
@@ -42,11 +43,11 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         count = model.get_piece_size()
         names = [model.id_to_piece(i) for i in range(count)]
-        if any(BLANK in name.lstrip(BLANK) or "\n" in name for name in names):
+        if any(BLANK in name.lstrip(BLANK) or len(name) > 1 and set(name) & set(" \n") for name in names):
             raise ValueError("pieces that span words aren't supported")
         if model.encode("  ﬁ ", out_type=str)[0][0] != BLANK or model.decode(model.encode(" ﬁ ")) != " ﬁ ":
             raise ValueError("models that normalise text aren't supported")
-        self.begin, self.end = model.bos_id(), model.eos_id()
+        self._begin, self._end = np.array([model.bos_id()], np.uint32), np.array([model.eos_id()], np.uint32)
         self._bytes = np.zeros(256, np.int64)
         text: list[bytes] = []
         normal: dict[str, int] = {}
@@ -64,7 +65,7 @@ class PieceModel:
         self._places = np.cumsum(self._sizes) - self._sizes
         self._count = count
         self._learn(normal, np.array([model.get_score(i) for i in range(count)]))
-        self._known: dict[str, bytes] = {"": b""}
+        self._table = PartTable(self._merge_all, partial(blank_led_parts, blank=_BREAKS))
 
     @classmethod
     def of(cls, path: str) -> PieceModel:
@@ -101,9 +102,12 @@ class PieceModel:
         known = (self._pairs[at] == wanted) & (left >= 0) & (right >= 0)
         return np.where(known, self._ranks[at], _NONE), self._merged[at]
 
+    def _merge_all(self, words: list[str]) -> list[bytes]:
+        return [ids for at in range(0, len(words), GROUP_WORDS) for ids in self.merge(words[at : at + GROUP_WORDS])]
+
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each (non-empty) word as little-endian unsigned 32-bit integers."""
-        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        letters = np.frombuffer("".join(words).replace(" ", BLANK).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         symbol, word, letter = self._symbol[letters], np.repeat(np.arange(len(words)), sizes), letters
         last = np.zeros(len(symbol), bool)
@@ -157,36 +161,12 @@ class PieceModel:
         data = ids.astype("<u4").tobytes()
         return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """A text's words, each with its leading blanks; line feeds stand alone."""
-        if not text:
-            return []
-        if "  " in text or BLANK in text or "\0" in text or text[0] == " ":
-            return _WORDS.findall(BLANK + text.replace(" ", BLANK))
-        return (BLANK + text.replace("\n", "\0\n\0").replace(" ", "\0" + BLANK)).split("\0")
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids with begin and end, as little-endian unsigned 32-bit integers; null is the empty text."""
-        group, size = [], 0
-        for text in texts:
-            group.append(self._words(text or ""))
-            size += len(text or "")
-            if size >= GROUP_CHARS:
-                yield from self._encode_words(group)
-                group, size = [], 0
-        yield from self._encode_words(group)
-
-    def _encode_words(self, group: list[list[str]]) -> Iterator[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known = {"": b""}
-        known = self._known
-        new = list(set(chain.from_iterable(group)).difference(known))
-        for at in range(0, len(new), GROUP_WORDS):
-            known.update(zip(new[at : at + GROUP_WORDS], self.merge(new[at : at + GROUP_WORDS])))
-        begin, end = (np.array([i], "<u4").tobytes() for i in (self.begin, self.end))
-        for words in group:
-            yield begin + b"".join(map(known.__getitem__, words)) + end
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text with begin and end, as little-endian unsigned 32-bit integers; null is the empty text."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        led = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
+        for ids in self._table.encode(pc.if_else(pc.equal(texts, ""), texts, led)):
+            yield np.concatenate([self._begin, ids, self._end]).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text of ids given as little-endian unsigned 32-bit integers."""
@@ -211,7 +191,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                ids = list(model.encode(text.as_py() for text in some.column(1)))
+                ids = list(model.encode(some.column(1)))
                 yield pa.record_batch({"doc_id": some.column(0), "ids": pa.array(ids, pa.binary()),
                                        "decoded": pa.array([model.decode(x) for x in ids], pa.string())})
 

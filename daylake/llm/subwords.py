@@ -1,29 +1,23 @@
-"""Whole texts to token ids with a `tokenizers` file, encoding each distinct word once.
-
-Pre-tokenisation never joins text across a blank, so a text's ids are those of its parts put
-together. Parts repeat far more often than texts do; each worker keeps the ids of the parts it
-has met, in a table of bounded size.
-"""
+"""Whole texts to token ids with a file of the `tokenizers` library."""
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: Parts whose ids a worker remembers; the table starts anew when it is full.
-REMEMBERED = 500_000
-#: Characters of text whose parts are looked up together.
-GROUP_CHARS = 2_000_000
+from daylake.llm.blocks import word_spans
+from daylake.llm.parts import PartTable, blank_led_parts
 
-# White space as the tokenizers know it: Python's, without the four separator controls.
-_SPACE, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_ADJACENT = re.compile(_SPACE * 2)
-_PARTS = re.compile(f"{_SPACE}+{_SOLID}+|{_SOLID}+|{_SPACE}+")
+# A plain word, and one with marks after it; an apostrophe can belong to what follows.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_MARKED = re.compile(rf"( ?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]+)")
 
 _loaded: dict[str, SubwordEncoder] = {}
 
@@ -35,9 +29,16 @@ class SubwordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker a core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.keeps_blanks = bool(self.tokenizer.encode("a b", add_special_tokens=False).ids
-                                 != self.tokenizer.encode("a\nb", add_special_tokens=False).ids)
-        self._known: dict[str, bytes] = {}
+        folds_case = self._ids("A") == self._ids("a")
+        drops_blanks = self._ids("a b") == self._ids("a\nb")
+        self._table = PartTable(self._encode_parts, word_spans if drops_blanks else blank_led_parts, folds_case)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(c) for c in range(256) if _WORD.fullmatch(f"{chr(c)}a")]
+        self._spelling = {ord(c): spell.pre_tokenize_str(c)[0][0] for c in letters}
+        # For plain words the model alone is faster than the whole tokenizer, which only spells them out.
+        self._plain = re.compile(" ?[a-zß-öø-ÿ]+") if folds_case else _WORD
+        probe = ["thing", "été", "größer", "über"]
+        self._by_model = all(self._model_ids(p) == array("I", self._ids(p)).tobytes() for p in probe)
 
     @classmethod
     def of(cls, path: str) -> SubwordEncoder:
@@ -50,32 +51,24 @@ class SubwordEncoder:
     def vocabulary(self) -> int:
         return self.tokenizer.get_vocab_size()
 
-    def _parts(self, text: str) -> list[str]:
-        if not self.keeps_blanks:
-            return text.replace("\n", " ").split(" ")
-        if "\0" in text or _ADJACENT.search(text):
-            return _PARTS.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null is the empty text."""
-        group, size = [], 0
-        for text in texts:
-            group.append(self._parts(text or ""))
-            size += len(text or "")
-            if size >= GROUP_CHARS:
-                yield from self._encode_parts(group)
-                group, size = [], 0
-        yield from self._encode_parts(group)
-
-    def _encode_parts(self, group: list[list[str]]) -> Iterator[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known = self._known
-        new = list(set(chain.from_iterable(group)).difference(known))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for part, done in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[part] = np.array(done.ids, "<u4").tobytes()
-        for parts in group:
-            yield b"".join(map(known.__getitem__, parts))
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column; null is the empty text."""
+        return self._table.encode(texts)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word.translate(self._spelling))]).tobytes()
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Encode new parts; words that differ in the marks after them are encoded once."""
+        known: dict[str, bytes] = {}
+
+        def ids(part: str) -> bytes:
+            if part not in known:
+                plain = self._by_model and self._plain.fullmatch(part)
+                known[part] = self._model_ids(part) if plain else array("I", self._ids(part)).tobytes()
+            return known[part]
+
+        return [ids(m[1]) + ids(m[2]) if (m := _MARKED.fullmatch(part)) else ids(part) for part in parts]

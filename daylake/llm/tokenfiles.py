@@ -111,15 +111,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         name = f"tokens-{TaskContext.get().partitionId():06d}.arrow"
         own = f"{path}/.{name}.{uuid.uuid4().hex}"
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(t.as_py() for t in batch.column(1))):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 if writer is None:
                     store.create_dir(path, recursive=True)
                     sink = store.open_output_stream(own)
                     writer = TokenWriter(sink, length, kind)
-                ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
-                writer.append(ids)
+                writer.append(np.append(ids, np.uint32(end_id)))
                 docs.append(doc)
-                sizes.append(len(ids))
+                sizes.append(len(ids) + 1)
         if writer is None:
             return
         writer.close()
