@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daylake.llm.blocks import Block, SpanHash, read_table, stored, text_blocks
@@ -149,16 +149,18 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # The range is sorted by the bytes from the anchor on, so only its first and last gram can go on next door.
     leads = [bytes(pool[b + a : b + a + GRAM]) for b, a in zip(bounds[:-1], anchor)]
     edge = np.flatnonzero(np.isin(gram, [gram[leads.index(min(leads))], gram[leads.index(max(leads))]])[owner])
-    for who, frm, to, one, two in (
-        (*_runs(found, owner, offset), None, None),
-        (owner[edge], offset[edge], offset[edge] + 1, *_string_hashes(pool, starts[edge])),
+    one, two = _string_hashes(pool, starts[edge])
+    # One of each kind is enough to look for next door, and only those without an equal here need the answer.
+    _, kinds = np.unique(one ^ (two << 1), return_index=True)
+    one, two, edge = one[kinds], two[kinds], edge[kinds]
+    for who, frm, to, *more in (
+        (*_runs(found, owner, offset), None, None, None),
+        (owner[edge], offset[edge], offset[edge] + 1, one, two, ~found[edge]),
     ):
         if len(who):
-            yield pa.record_batch(
-                [gram[who], cell[who], frm.astype(np.int32), to.astype(np.int32),
-                 pa.nulls(len(who), pa.int64()) if one is None else pa.array(one),
-                 pa.nulls(len(who), pa.int64()) if two is None else pa.array(two)],
-                names=["gram", "cell", "frm", "to", "one", "two"])
+            hashes = [pa.nulls(len(who), kind) if x is None else pa.array(x) for x, kind in zip(more, (pa.int64(), pa.int64(), pa.bool_()))]
+            yield pa.record_batch([gram[who], cell[who], frm.astype(np.int32), to.astype(np.int32), *hashes],
+                                  names=["gram", "cell", "frm", "to", "one", "two", "alone"])
 
 
 def _string_hashes(pool: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +177,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     cells = stored(docs.mapInArrow(_cells, _CELLS), "cells")
-    seen = (cells.groupBy("gram").agg(F.count("*").alias("n"), F.min("cell").alias("a"), F.max("cell").alias("b"))
-            .where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("mixed")))
+    seen = stored(cells.groupBy("gram").agg(F.count("*").alias("n"), F.min("cell").alias("a"), F.max("cell").alias("b"))
+                  .where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("mixed")), "repeated-grams")
     shared = stored(cells.join(seen, "gram"), "shared-cells")
     whole = shared.where("not mixed").select("doc_id", "first", F.lit(0).alias("frm"), F.col("strings").alias("to"))
 
@@ -190,10 +192,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     tasks = max(1, -(-cut.count() // CELLS_PER_TASK))
     suffix = F.expr("substring(bytes, anchor + 1)")
     compared = stored(cut.repartitionByRange(tasks, suffix).mapInArrow(
-        _compare, "gram long, cell long, frm int, to int, one long, two long"), "compared")
+        _compare, "gram long, cell long, frm int, to int, one long, two long, alone boolean"), "compared")
     edges = compared.where("one is not null")
-    across = (edges.groupBy("gram", "one", "two").agg(F.count("*").alias("n")).where("n > 1")
-              .join(edges, ["gram", "one", "two"]).select("gram", "cell", "frm", "to"))
+    tasks_with = F.count("*").over(Window.partitionBy("gram", "one", "two"))  # a row for each task at most
+    across = edges.withColumn("tasks", tasks_with).where("tasks > 1 and alone").select("gram", "cell", "frm", "to")
     partly = compared.where("one is null").select("gram", "cell", "frm", "to").unionByName(across)
     equal = kinds.where("copies > 1").select("gram", "cell", F.lit(0).alias("frm"), F.col("at.strings").alias("to"))
     by_string = (mixed.join(partly.unionByName(equal), ["gram", "cell"]).select("doc_id", "first", "frm", "to"))
