@@ -20,10 +20,11 @@ cells are counted map-side, and joins on a hot gram are split by adaptive execut
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.blocks import Block, SpanHash, read_table, stored, text_blocks
@@ -131,8 +132,11 @@ def _runs(marks: np.ndarray, owner: np.ndarray, offset: np.ndarray) -> tuple[np.
     return owner[at[begins]], offset[at[begins]], offset[at[ends]] + 1
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort and compare the strings of one range of suffixes; hand on what lies next to its boundaries."""
+def _compare(batches: Iterator[pa.RecordBatch], packets: int) -> Iterator[pa.RecordBatch]:
+    """Sort and compare the strings of one range of suffixes; hand on what lies next to its boundaries.
+
+    What is handed on goes in packets by hash, so equal strings of all tasks meet in one packet.
+    """
     table = pa.Table.from_batches(list(batches)).combine_chunks() if (batches := [b for b in batches if b.num_rows]) else None
     if table is None:
         return
@@ -149,18 +153,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # The range is sorted by the bytes from the anchor on, so only its first and last gram can go on next door.
     leads = [bytes(pool[b + a : b + a + GRAM]) for b, a in zip(bounds[:-1], anchor)]
     edge = np.flatnonzero(np.isin(gram, [gram[leads.index(min(leads))], gram[leads.index(max(leads))]])[owner])
-    one, two = _string_hashes(pool, starts[edge])
+    who, frm, to = _runs(found, owner, offset)
+    yield pa.record_batch([gram[who], cell[who], pa.array(frm, pa.int32()), pa.array(to, pa.int32()),
+                           pa.nulls(len(who), pa.int64()), pa.nulls(len(who), pa.binary())], names=_COMPARED_NAMES)
     # One of each kind is enough to look for next door, and only those without an equal here need the answer.
-    _, kinds = np.unique(one ^ (two << 1), return_index=True)
-    one, two, edge = one[kinds], two[kinds], edge[kinds]
-    for who, frm, to, *more in (
-        (*_runs(found, owner, offset), None, None, None),
-        (owner[edge], offset[edge], offset[edge] + 1, one, two, ~found[edge]),
-    ):
-        if len(who):
-            hashes = [pa.nulls(len(who), kind) if x is None else pa.array(x) for x, kind in zip(more, (pa.int64(), pa.int64(), pa.bool_()))]
-            yield pa.record_batch([gram[who], cell[who], frm.astype(np.int32), to.astype(np.int32), *hashes],
-                                  names=["gram", "cell", "frm", "to", "one", "two", "alone"])
+    strings = np.zeros(len(edge), _STRING)
+    strings["one"], strings["two"] = _string_hashes(pool, starts[edge])
+    strings["gram"], strings["cell"], strings["frm"], strings["alone"] = gram[owner[edge]], cell[owner[edge]], offset[edge], ~found[edge]
+    strings = strings[np.unique(strings[["one", "two"]], return_index=True)[1]]
+    packet = strings["one"] % packets
+    strings, packet = strings[np.argsort(packet, kind="stable")], np.sort(packet)
+    cuts = np.append(np.flatnonzero(np.diff(packet, prepend=-1)), len(packet))
+    packed = [strings[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+    none = pa.nulls(len(packed), pa.int64())
+    yield pa.record_batch([none, none, none.cast(pa.int32()), none.cast(pa.int32()), pa.array(packet[cuts[:-1]]),
+                           pa.array(packed, pa.binary())], names=_COMPARED_NAMES)
+
+
+_STRING = np.dtype([("one", "<i8"), ("two", "<i8"), ("gram", "<i8"), ("cell", "<i8"), ("frm", "<i4"), ("alone", "?")])
+_COMPARED = "gram long, cell long, frm int, to int, packet long, strings binary"
+_COMPARED_NAMES = [field.split()[0] for field in _COMPARED.split(", ")]
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings that no other of their own task equals, but one of another task. Packets arrive in order."""
+    held, packet = [], None
+
+    def out():
+        strings = np.frombuffer(b"".join(held), _STRING)
+        _, kind, count = np.unique(strings[["one", "two"]], return_inverse=True, return_counts=True)
+        hit = strings[(count[kind] > 1) & strings["alone"]]
+        return pa.record_batch({"gram": hit["gram"].copy(), "cell": hit["cell"].copy(), "frm": hit["frm"].copy(), "to": hit["frm"] + 1})
+
+    for batch in batches:
+        for number, strings in zip(*(c.to_pylist() for c in batch.columns)):
+            if number != packet and held:
+                yield out()
+                held = []
+            held.append(strings)
+            packet = number
+    if held:
+        yield out()
 
 
 def _string_hashes(pool: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,12 +224,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _cut_cells, "gram long, cell long, copies long, anchor int, strings int, bytes binary"), "cell-bytes")
     tasks = max(1, -(-cut.count() // CELLS_PER_TASK))
     suffix = F.expr("substring(bytes, anchor + 1)")
-    compared = stored(cut.repartitionByRange(tasks, suffix).mapInArrow(
-        _compare, "gram long, cell long, frm int, to int, one long, two long, alone boolean"), "compared")
-    edges = compared.where("one is not null")
-    tasks_with = F.count("*").over(Window.partitionBy("gram", "one", "two"))  # a row for each task at most
-    across = edges.withColumn("tasks", tasks_with).where("tasks > 1 and alone").select("gram", "cell", "frm", "to")
-    partly = compared.where("one is null").select("gram", "cell", "frm", "to").unionByName(across)
+    compared = stored(cut.repartitionByRange(tasks, suffix).mapInArrow(partial(_compare, packets=tasks), _COMPARED), "compared")
+    across = (compared.where("packet is not null").select("packet", "strings").repartition("packet").sortWithinPartitions("packet")
+              .mapInArrow(_across, "gram long, cell long, frm int, to int"))
+    partly = compared.where("packet is null").select("gram", "cell", "frm", "to").unionByName(across)
     equal = kinds.where("copies > 1").select("gram", "cell", F.lit(0).alias("frm"), F.col("at.strings").alias("to"))
     by_string = (mixed.join(partly.unionByName(equal), ["gram", "cell"]).select("doc_id", "first", "frm", "to"))
     return whole.unionByName(by_string).select(
