@@ -13,8 +13,8 @@ anchor form a *cell* (about 70 strings), described by two hashes.
    strings locally by multikey quicksort (eight bytes a key), and strings next to a partition
    boundary are compared across it.
 
-The hot cases (a passage in a third of all documents) shrink before they are shuffled: equal
-cells are counted map-side, and joins on a hot gram are split by adaptive execution.
+Passages in very many documents shrink before they are shuffled: a task settles equal cells among
+its own documents and sends one of them. Joins on a hot gram can be split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ GRAM = 64
 CELLS_PER_TASK = 20_000
 
 _POSITION_BITS = np.uint64(28)
-_CELLS = "doc_id long, first long, strings int, anchor int, gram long, cell long"
+_CELLS = "doc_id long, first long, strings int, anchor int, gram long, cell long, copies int"
+#: Cells that a task compares among themselves before any are shuffled.
+_TOGETHER = 1 << 20
 
 
 def _least_of_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,28 +75,42 @@ def block_cells(block: Block) -> tuple[np.ndarray, ...]:
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of all documents. Of equal cells in one task, the first counts them all and the others count 0."""
+    held, size = [], 0
+
+    def out():
+        doc, first, strings, anchor, gram, cell = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((cell, gram))
+        new = np.ones(len(order), bool)
+        new[1:] = (gram[order[1:]] != gram[order[:-1]]) | (cell[order[1:]] != cell[order[:-1]])
+        at, copies = np.flatnonzero(new), np.zeros(len(order), np.int32)
+        copies[order[at]] = np.diff(np.append(at, len(order)))
+        return pa.record_batch([doc, first, strings.astype(np.int32), anchor.astype(np.int32), gram.view(np.int64), cell.view(np.int64), copies],
+                               names=["doc_id", "first", "strings", "anchor", "gram", "cell", "copies"])
+
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for block in text_blocks(batch.column(1)):
-            doc, first, strings, anchor, gram, cell = block_cells(block)
+            doc, *cells = block_cells(block)
             if len(doc):
-                yield pa.record_batch(
-                    [ids[block.first + doc], first, strings.astype(np.int32), anchor.astype(np.int32),
-                     gram.view(np.int64), cell.view(np.int64)],
-                    names=["doc_id", "first", "strings", "anchor", "gram", "cell"])
+                held.append((ids[block.first + doc], *cells))
+                size += len(doc)
+            if size >= _TOGETHER:
+                yield out()
+                held, size = [], 0
+    if held:
+        yield out()
 
 
 def _cut_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the bytes of the wanted cells out of their documents."""
     for batch in batches:
-        rows = [(w["gram"], w["cell"], w["copies"], w["anchor"], w["strings"], data[w["first"] : w["first"] + w["strings"] + SPAN - 1])
-                for data, wanted in zip((x.as_py().encode() for x in batch.column(0)), batch.column(1).to_pylist())
+        rows = [(doc, w["gram"], w["first"], w["anchor"], w["strings"], data[w["first"] : w["first"] + w["strings"] + SPAN - 1])
+                for doc, data, wanted in zip(batch.column(0).to_pylist(), (x.as_py().encode() for x in batch.column(1)), batch.column(2).to_pylist())
                 for w in wanted]
-        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _CUT)], names=_CUT_NAMES)
-
-
-_CUT = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-_CUT_NAMES = ["gram", "cell", "copies", "anchor", "strings", "bytes"]
+        kinds = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.binary()]
+        yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                              names=["doc_id", "gram", "first", "anchor", "strings", "bytes"])
 
 
 def repeated_strings(pool: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -140,7 +156,7 @@ def _compare(batches: Iterator[pa.RecordBatch], packets: int) -> Iterator[pa.Rec
     table = pa.Table.from_batches(list(batches)).combine_chunks() if (batches := [b for b in batches if b.num_rows]) else None
     if table is None:
         return
-    gram, cell, copies, anchor, strings = (table.column(i).to_numpy() for i in range(5))
+    doc, gram, origin, anchor, strings = (table.column(i).to_numpy() for i in range(5))
     data = table.column(5).combine_chunks().cast(pa.large_binary())
     bounds = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
     pool = np.append(np.frombuffer(data.buffers()[2], np.uint8), np.zeros(8, np.uint8))
@@ -154,24 +170,23 @@ def _compare(batches: Iterator[pa.RecordBatch], packets: int) -> Iterator[pa.Rec
     leads = [bytes(pool[b + a : b + a + GRAM]) for b, a in zip(bounds[:-1], anchor)]
     edge = np.flatnonzero(np.isin(gram, [gram[leads.index(min(leads))], gram[leads.index(max(leads))]])[owner])
     who, frm, to = _runs(found, owner, offset)
-    yield pa.record_batch([gram[who], cell[who], pa.array(frm, pa.int32()), pa.array(to, pa.int32()),
-                           pa.nulls(len(who), pa.int64()), pa.nulls(len(who), pa.binary())], names=_COMPARED_NAMES)
+    yield pa.record_batch([doc[who], origin[who] + frm, origin[who] + to + SPAN - 1, pa.nulls(len(who), pa.int64()),
+                           pa.nulls(len(who), pa.binary())], names=_COMPARED_NAMES)
     # One of each kind is enough to look for next door, and only those without an equal here need the answer.
     strings = np.zeros(len(edge), _STRING)
     strings["one"], strings["two"] = _string_hashes(pool, starts[edge])
-    strings["gram"], strings["cell"], strings["frm"], strings["alone"] = gram[owner[edge]], cell[owner[edge]], offset[edge], ~found[edge]
+    strings["doc"], strings["frm"], strings["alone"] = doc[owner[edge]], (origin[owner] + offset)[edge], ~found[edge]
     strings = strings[np.unique(strings[["one", "two"]], return_index=True)[1]]
     packet = strings["one"] % packets
     strings, packet = strings[np.argsort(packet, kind="stable")], np.sort(packet)
     cuts = np.append(np.flatnonzero(np.diff(packet, prepend=-1)), len(packet))
     packed = [strings[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
     none = pa.nulls(len(packed), pa.int64())
-    yield pa.record_batch([none, none, none.cast(pa.int32()), none.cast(pa.int32()), pa.array(packet[cuts[:-1]]),
-                           pa.array(packed, pa.binary())], names=_COMPARED_NAMES)
+    yield pa.record_batch([none, none, none, pa.array(packet[cuts[:-1]]), pa.array(packed, pa.binary())], names=_COMPARED_NAMES)
 
 
-_STRING = np.dtype([("one", "<i8"), ("two", "<i8"), ("gram", "<i8"), ("cell", "<i8"), ("frm", "<i4"), ("alone", "?")])
-_COMPARED = "gram long, cell long, frm int, to int, packet long, strings binary"
+_STRING = np.dtype([("one", "<i8"), ("two", "<i8"), ("doc", "<i8"), ("frm", "<i8"), ("alone", "?")])
+_COMPARED = "doc_id long, frm long, to long, packet long, strings binary"
 _COMPARED_NAMES = [field.split()[0] for field in _COMPARED.split(", ")]
 
 
@@ -183,7 +198,7 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = np.frombuffer(b"".join(held), _STRING)
         _, kind, count = np.unique(strings[["one", "two"]], return_inverse=True, return_counts=True)
         hit = strings[(count[kind] > 1) & strings["alone"]]
-        return pa.record_batch({"gram": hit["gram"].copy(), "cell": hit["cell"].copy(), "frm": hit["frm"].copy(), "to": hit["frm"] + 1})
+        return pa.record_batch({"doc_id": hit["doc"].copy(), "frm": hit["frm"].copy(), "to": hit["frm"] + SPAN})
 
     for batch in batches:
         for number, strings in zip(*(c.to_pylist() for c in batch.columns)):
@@ -210,28 +225,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     cells = stored(docs.mapInArrow(_cells, _CELLS), "cells")
-    seen = stored(cells.groupBy("gram").agg(F.count("*").alias("n"), F.min("cell").alias("a"), F.max("cell").alias("b"))
+    whole = [F.col("first").alias("frm"), (F.col("first") + F.col("strings") + (SPAN - 1)).alias("to")]
+    known = cells.where("copies != 1").select("doc_id", *whole)
+
+    sent = cells.where("copies > 0")
+    seen = stored(sent.groupBy("gram").agg(F.sum("copies").alias("n"), F.min("cell").alias("a"), F.max("cell").alias("b"))
                   .where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("mixed")), "repeated-grams")
-    shared = stored(cells.join(seen, "gram"), "shared-cells")
-    whole = shared.where("not mixed").select("doc_id", "first", F.lit(0).alias("frm"), F.col("strings").alias("to"))
+    shared = stored(sent.join(seen, "gram"), "shared-cells")
+    equal = shared.where("not mixed and copies = 1").select("doc_id", *whole)
 
     mixed = shared.where("mixed")
     kinds = stored(mixed.groupBy("gram", "cell").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "strings", "anchor")).alias("at")), "cell-kinds")
-    wanted = kinds.groupBy("at.doc_id").agg(
-        F.collect_list(F.struct("gram", "cell", "copies", "at.first", "at.strings", "at.anchor")).alias("wanted"))
-    cut = stored(docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
-        _cut_cells, "gram long, cell long, copies long, anchor int, strings int, bytes binary"), "cell-bytes")
+        F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "first", "strings", "anchor")).alias("at")), "cell-kinds")
+    again = mixed.where("copies = 1").join(kinds.where("copies > 1"), ["gram", "cell"], "left_semi").select("doc_id", *whole)
+
+    wanted = kinds.groupBy("at.doc_id").agg(F.collect_list(F.struct("gram", "at.first", "at.strings", "at.anchor")).alias("wanted"))
+    cut = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        _cut_cells, "doc_id long, gram long, first long, anchor int, strings int, bytes binary"), "cell-bytes")
     tasks = max(1, -(-cut.count() // CELLS_PER_TASK))
     suffix = F.expr("substring(bytes, anchor + 1)")
     compared = stored(cut.repartitionByRange(tasks, suffix).mapInArrow(partial(_compare, packets=tasks), _COMPARED), "compared")
     across = (compared.where("packet is not null").select("packet", "strings").repartition("packet").sortWithinPartitions("packet")
-              .mapInArrow(_across, "gram long, cell long, frm int, to int"))
-    partly = compared.where("packet is null").select("gram", "cell", "frm", "to").unionByName(across)
-    equal = kinds.where("copies > 1").select("gram", "cell", F.lit(0).alias("frm"), F.col("at.strings").alias("to"))
-    by_string = (mixed.join(partly.unionByName(equal), ["gram", "cell"]).select("doc_id", "first", "frm", "to"))
-    return whole.unionByName(by_string).select(
-        "doc_id", (F.col("first") + F.col("frm")).alias("frm"), (F.col("first") + F.col("to") + (SPAN - 1)).alias("to"))
+              .mapInArrow(_across, "doc_id long, frm long, to long"))
+    partly = compared.where("packet is null").select("doc_id", "frm", "to")
+    return known.unionByName(equal).unionByName(again).unionByName(partly).unionByName(across)
 
 
 def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
