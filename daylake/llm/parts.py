@@ -16,7 +16,7 @@ import pyarrow as pa
 from daylake.llm.blocks import BLANK, Block, SpanHash, text_blocks, word_spans
 
 #: Slots of the hash table; it starts anew when half of them are taken.
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 
 
 def blank_led_parts(block: Block, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:

@@ -34,12 +34,12 @@ SPAN = 200
 #: Length of the anchor gram; a string holds SPAN - GRAM + 1 of them.
 GRAM = 64
 #: Cells that one task compares string by string (about 70 strings and 270 bytes each).
-CELLS_PER_TASK = 20_000
+CELLS_PER_TASK = 10_000
 
 _POSITION_BITS = np.uint64(28)
 _CELLS = "doc_id long, first long, strings int, anchor int, gram long, cell long, copies int"
 #: Cells that a task compares among themselves before any are shuffled.
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 18
 
 
 def _least_of_windows(values: np.ndarray, width: int) -> np.ndarray:
