@@ -74,9 +74,10 @@ def _ensure_table(spark: SparkSession, name: str, path: str, fmt: str, schema: T
     qualified = LakeFS(spark, path).qualify(path).rstrip("/")
     current = table_location(spark, name)
     if current is not None and current.rstrip("/") == qualified:
+        _add_columns(spark, plain, schema)
         return plain, False
     if current is not None:
-        spark.sql(f"DROP TABLE {_quote(name)}")
+        raise ValueError(f"{plain} is already registered at {current}; drop it or use another database")
     opts = read_options(fmt, options)
     if schema is not None:
         opt_sql = ", ".join(f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in opts.items())
@@ -91,6 +92,14 @@ def _ensure_table(spark: SparkSession, name: str, path: str, fmt: str, schema: T
     return plain, True
 
 
+def _add_columns(spark: SparkSession, name: str, schema: T.StructType | None) -> None:
+    """Add the columns that a registered table lacks; its older files read as NULL there."""
+    known = {c.lower() for c in spark.table(name).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in (schema or ()) if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({', '.join(new)})")
+
+
 def register_path(
     spark: SparkSession,
     name: str,
@@ -105,8 +114,9 @@ def register_path(
 
     With a schema, the table gets exactly those columns and the given partition columns.
     Without one, the schema and the partition columns are inferred from the files (a
-    `yyyy-MM-dd` partition value comes back as a date). An existing registration at
-    another location is replaced; the data is never touched.
+    `yyyy-MM-dd` partition value comes back as a date). Columns that the schema adds to a
+    registered table are added to it. A name that is registered at another location is
+    refused, so no table is dropped and no reader of the name is moved to other files.
 
     `written` (a `WriteResult`) says which partitions a write produced and removed: those
     are added and dropped by name, so a daily load costs the catalog O(days written), not
@@ -139,6 +149,11 @@ def register_table(spark: SparkSession, table: LakeTable, schema: T.StructType |
                          table.partitions, written)
 
 
+def ensure_table(spark: SparkSession, table: LakeTable, schema: T.StructType) -> bool:
+    """Make the catalog entry of a lake table before it is written; returns whether it is new."""
+    return _ensure_table(spark, table.catalog_name, table.path, table.format, schema, dict(table.options), table.partitions)[1]
+
+
 def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Create a catalog table from files alone, inferring schema and partitions."""
     return register_path(spark, name, path, fmt)

@@ -28,10 +28,6 @@ def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
-def interval_literal(offset: dt.timedelta) -> Column:
-    return F.lit(offset)
-
-
 def epoch_seconds_of(day) -> int:
     """Unix seconds of a UTC midnight."""
     return int((dt.datetime.combine(as_date(day), dt.time()) - _EPOCH).total_seconds())

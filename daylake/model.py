@@ -20,15 +20,20 @@ DayLike = "dt.date | str"
 
 
 def as_date(value) -> dt.date:
-    """Parse a `YYYY-MM-DD` string (or take a date) into a `datetime.date`."""
+    """A `YYYY-MM-DD` string, a date, or a midnight without a zone as a `datetime.date`.
+
+    Anything that isn't a whole day is refused, as cutting it would move a window's bound.
+    """
     if value is None:
         raise ValueError("a day is required, got None")
     if isinstance(value, dt.datetime):
+        if value.tzinfo is not None or value.time() != dt.time():
+            raise ValueError(f"not a whole day: {value!r}")
         return value.date()
     if isinstance(value, dt.date):
         return value
     if isinstance(value, str):
-        return dt.date.fromisoformat(value.strip()[:10])
+        return dt.date.fromisoformat(value.strip())
     raise TypeError(f"not a day: {value!r}")
 
 
@@ -61,10 +66,6 @@ class DayWindow:
         today = now.date()
         return cls(today - dt.timedelta(days=1), today)
 
-    @property
-    def is_cutoff(self) -> bool:
-        return self.start is None
-
     @property
     def is_empty(self) -> bool:
         return self.start is not None and self.start >= self.end
@@ -75,10 +76,6 @@ class DayWindow:
         n = (self.end - self.start).days
         return [self.start + dt.timedelta(days=i) for i in range(max(n, 0))]
 
-    def widen(self, before: int = 0, after: int = 0) -> "DayWindow":
-        start = None if self.start is None else self.start - dt.timedelta(days=before)
-        return DayWindow(start, self.end + dt.timedelta(days=after))
-
     def __str__(self) -> str:
         return f"[{self.start or '-inf'}, {self.end})"
 
@@ -118,7 +115,7 @@ class LakeTable:
 
     `partition_by=None` means the default: `bdate` for a daily table (name ends in
     `_d`) and `dt_utc` otherwise; `()` means unpartitioned; any other sequence is used
-    as given, in order.
+    as given, in order. `database` names the catalog database, the schema's own by default.
     """
 
     root: str
@@ -128,6 +125,7 @@ class LakeTable:
     partition_by: tuple[str, ...] | None = None
     format: str = "parquet"
     options: tuple[tuple[str, str], ...] = field(default=())
+    database: str | None = None
 
     def __post_init__(self):
         table, _ = split_table_name(self.name)
@@ -163,15 +161,7 @@ class LakeTable:
 
     @property
     def catalog_name(self) -> str:
-        return f"`{self.schema}`.`{self.folder}`"
-
-    def with_(self, **changes) -> "LakeTable":
-        values = {
-            "root": self.root, "schema": self.schema, "layer": self.layer, "name": self.name,
-            "partition_by": self.partition_by, "format": self.format, "options": self.options,
-        }
-        values.update(changes)
-        return LakeTable(**values)
+        return f"`{self.database or self.schema}`.`{self.folder}`"
 
 
 @dataclass(frozen=True)

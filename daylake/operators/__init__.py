@@ -11,7 +11,6 @@ from daylake.operators.days import (
     stamp,
     stamp_from_epoch,
     stamp_from_timestamp,
-    window_on_clock,
 )
 from daylake.operators.freshness import compare_maxima, freshness_frame, require_loaded_through
 from daylake.operators.partitions import partition_values
@@ -31,5 +30,4 @@ __all__ = [
     "stamp_from_epoch",
     "stamp_from_timestamp",
     "union_by_name",
-    "window_on_clock",
 ]

@@ -15,15 +15,9 @@ def union_by_name(*dfs: DataFrame | None) -> DataFrame | None:
     and a frame lacking a column of the first is an `AnalysisException` from Spark.
     Catalyst flattens the chain into one `Union`.
     """
-    frames = []
-    for df in dfs:
-        if df is None:
-            continue
-        if not isinstance(df, DataFrame):
+    def stacked(above: DataFrame | None, df: DataFrame | None) -> DataFrame | None:
+        if df is not None and not isinstance(df, DataFrame):
             raise TypeError(f"union_by_name takes DataFrames or None, got {type(df).__name__}")
-        frames.append(df)
-    if not frames:
-        return None
-    if len(frames) == 1:
-        return frames[0]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        return above if df is None else df if above is None else above.unionByName(df)
+
+    return reduce(stacked, dfs, None)

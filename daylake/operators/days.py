@@ -127,14 +127,10 @@ def filter_by_timezone(
         extra = _utc_pruning(df, window, offset)
         if extra is not None:
             cond = cond & extra
-    others = [f"dt_{z}" for z in zones if z != timezone and f"dt_{z}" in df.columns]
-    return (
-        df.where(cond)
-        .withColumn("timezone_type", F.lit(timezone))
-        .withColumnRenamed(day_col, "bdate")
-        .withColumn("bdate", F.col("bdate").cast(T.DateType()))
-        .drop(*others)
-    )
+    day = F.col(day_col).cast(T.DateType()).alias("bdate")
+    kept = [day if name == day_col else F.col(f"`{name}`") for name in df.columns
+            if name == day_col or name not in {f"dt_{zone}" for zone in zones} | {"timezone_type"}]
+    return df.where(cond).select(*kept, F.lit(timezone).alias("timezone_type"))
 
 
 def filter_by_timezone_end(
@@ -178,14 +174,6 @@ def local_business_days(
     )
 
 
-def window_on_clock(df: DataFrame, ts_field: str, window: DayWindow) -> DataFrame:
-    """`start 00:00 <= ts < end 00:00` on a UTC `TIMESTAMP_NTZ` clock."""
-    cond = F.col(ts_field) < ntz_literal(window.end)
-    if window.start is not None:
-        cond = (F.col(ts_field) >= ntz_literal(window.start)) & cond
-    return df.where(cond)
-
-
 def both_zone_days(df: DataFrame, ts_field: str = "ts_utc", zones=None) -> DataFrame:
     """One row per input row and zone: `bdate` = that zone's day, `timezone_type` = the zone.
 

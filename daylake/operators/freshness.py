@@ -27,41 +27,13 @@ def _comparable(left_type: T.DataType, right_type: T.DataType):
     return None
 
 
-def _partition_maximum(spark: SparkSession, name: str, col: str) -> DataFrame | None:
-    """`max(col)` from the catalog's partition list when `col` is a partition column of the
-    registered table `name`: metadata only, no file is opened."""
-    plain = name.replace("`", "")
-    try:
-        columns = spark.catalog.listColumns(plain)
-    except Exception:
-        return None
-    parts = [c for c in columns if c.isPartition]
-    if col not in [c.name for c in parts]:
-        return None
-    dtype = next(c.dataType for c in columns if c.name == col)
-    quoted = ".".join(f"`{p}`" for p in plain.split("."))
-    listing = spark.sql(f"SHOW PARTITIONS {quoted}")
-    raw = F.regexp_extract("partition", rf"(?:^|/){col}=([^/]*)", 1)
-    value = F.when(raw == F.lit(DEFAULT_PARTITION_NAME), F.lit(None)).otherwise(
-        F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw))
-    return listing.select(value.cast(dtype).alias(col))
-
-
-def _column_source(spark: SparkSession, table, col: str) -> DataFrame:
-    if isinstance(table, str):
-        listed = _partition_maximum(spark, table, col)
-        if listed is not None:
-            return listed
-    return _frame(spark, table)
-
-
 def maxima(spark: SparkSession, left, right, left_col: str, right_col: str) -> tuple[Column, Column]:
     """Scalar subqueries for `max(left_col)` and `max(right_col)`, cast to a common type.
 
-    For a registered table whose column is a partition column, the maximum comes from the
-    catalog's partition list; otherwise it is a partial aggregate over the table.
+    Both come from the rows, so a table's name and its frame give the same answer. Spark reads
+    only the one column, and of a partition column nothing but each file's row count.
     """
-    lf, rf = _column_source(spark, left, left_col), _column_source(spark, right, right_col)
+    lf, rf = _frame(spark, left), _frame(spark, right)
     lt, rt = lf.schema[left_col].dataType, rf.schema[right_col].dataType
     common = _comparable(lt, rt)
     lmax = lf.agg(F.max(left_col).alias("m")).scalar()

@@ -34,7 +34,9 @@ def invalid_payloads(app_logs: DataFrame, window: DayWindow) -> DataFrame:
     """Log rows of the window whose payload is present but is not valid JSON (cut off or
     garbled), set apart with their UTC day and payload length."""
     rows = extract_window(app_logs, "created_at", window)
-    bad = rows.where(F.col("payload").isNotNull() & F.try_parse_json("payload").isNull())
+    # As the only element of an array, a payload has to be one whole JSON value; keys may repeat.
+    values = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")
+    bad = rows.where(F.col("payload").isNotNull() & ~F.coalesce(F.size(values) == 1, F.lit(False)))
     return bad.select(
         "log_id", "member_id", "action", "created_at", "dt_utc",
         F.length("payload").alias("payload_chars"), F.lit("invalid_json").alias("reason"),

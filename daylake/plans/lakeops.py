@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +26,10 @@ from daylake.plans.raw import (
     Lake,
     load_app_logs,
     load_payments,
+    run_lake,
 )
 from daylake.publish import Ledger, typed_outcomes
-from daylake.sinks.writers import append, read_table, rebuild_table, replace_days, replace_table
+from daylake.sinks.writers import append, read_table, rebuild_table, replace_days, replace_table, write_table
 from daylake.sources.files import extract_window, read_source
 from daylake.workspace import run_root
 
@@ -138,14 +140,16 @@ def checked_reconcile(spark: SparkSession, source: DataFrame, time_field: str, l
 def extract_reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Source rows against landed rows per UTC day of a three-day log load."""
     source = read_source(spark, sf_dir, "app_logs")
-    lake = Lake(run_root(spark, "extract_reconcile"))
-    table = load_app_logs(spark, source, lake, DAILY_WINDOW)
-    return checked_reconcile(spark, source, "created_at", read_table(spark, table), DAILY_WINDOW)
+    lake = run_lake(spark, "extract_reconcile")
+    counts = []
+    load_app_logs(spark, source, lake, DAILY_WINDOW, verify=lambda table: counts.append(
+        checked_reconcile(spark, source, "created_at", read_table(spark, table), DAILY_WINDOW)))
+    return counts[0]
 
 
 def catalog_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a month of logs, register the table, read three days back by its name."""
-    lake = Lake(run_root(spark, "catalog_table_scan"))
+    lake = run_lake(spark, "catalog_table_scan")
     table = load_app_logs(spark, read_source(spark, sf_dir, "app_logs"), lake, COVERAGE_RANGE)
     name = register_table(spark, table, APP_LOGS_STAMPED)
     return read_window(spark, name, DAILY_WINDOW, "dt_utc").select(*APP_LOGS_STAMPED.fieldNames())
@@ -153,11 +157,10 @@ def catalog_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_discover_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write stamped payments as files, then register a table from the files alone."""
-    root = run_root(spark, "catalog_discover")
-    table = LakeTable(root, "pay", "dl", "payments_found")
+    table = run_lake(spark, "catalog_discover").table("pay", "dl", "payments_found")
     rows = extract_window(read_source(spark, sf_dir, "payments"), "created_at", DAILY_WINDOW)
     replace_days(spark, rows, table)
-    name = discover_table(spark, "pay.dl_payments_found", table.path)
+    name = discover_table(spark, table.catalog_name, table.path)
     return spark.table(name).select(*PAYMENTS_STAMPED.fieldNames())
 
 
@@ -189,6 +192,35 @@ def sink_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, table, PAYMENTS_STAMPED)
 
 
+def sink_guarded_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Modes `ignore` and `error`, each on a new and on an existing table, which stays as it was."""
+    payments, root = read_source(spark, sf_dir, "payments"), run_root(spark, "sink_guarded")
+    first, second = (extract_window(payments, "created_at", DayWindow.of(*days))
+                     for days in (("2024-03-01", "2024-03-03"), ("2024-03-02", "2024-03-05")))
+    frames = []
+    for mode in ("ignore", "error"):
+        for existed in (False, True):
+            table = LakeTable(root, "pay", "dl", f"payments_{mode}_{existed}".lower())
+            write_table(spark, first, table, "replace_days" if existed else mode)
+            if existed:
+                _write_again(spark, second, table, mode)
+            frames.append(read_table(spark, table, PAYMENTS_STAMPED).select(
+                F.lit(mode).alias("write_mode"), F.lit(existed).alias("existed"), "payment_id", "status", "dt_utc"))
+    return union_by_name(*frames)
+
+
+def _write_again(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str) -> None:
+    """Write to an existing table; mode `error` has to refuse."""
+    try:
+        write_table(spark, df, table, mode)
+    except AnalysisException as error:
+        if mode != "error" or error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+    else:
+        if mode == "error":
+            raise AssertionError("mode 'error' wrote to an existing table")
+
+
 def sink_rebuild_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A load, then a rebuild with another window: only the rebuild's rows remain."""
     payments = read_source(spark, sf_dir, "payments")
@@ -229,6 +261,6 @@ def backfill(spark: SparkSession, payments: DataFrame, lake: Lake, days: list[dt
 def backfill_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payment load run one UTC day at a time with some days rerun, read back as one table."""
     payments = read_source(spark, sf_dir, "payments")
-    lake = Lake(run_root(spark, "backfill_days"))
+    lake = run_lake(spark, "backfill_days")
     table = backfill(spark, payments, lake, BACKFILL.days() + RERUN.days())
     return read_table(spark, table, PAYMENTS_STAMPED)

@@ -24,11 +24,11 @@ from daylake.plans.raw import (
     load_app_logs,
     load_members_full,
     load_payments,
+    run_lake,
 )
 from daylake.publish import publish
 from daylake.sinks.writers import read_table
 from daylake.sources.files import read_source
-from daylake.workspace import run_root
 
 ACTIVITY = T.StructType([
     T.StructField("bdate", T.DateType()),
@@ -167,23 +167,22 @@ def payments_mart_table(lake: Lake) -> LakeTable:
 def publish_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame, window: DayWindow,
                      clock: dt.datetime | None = None, check: bool = True) -> LakeTable:
     """Publish the activity mart for a window, after checking the raw logs reach its last day."""
-    if check:
-        require_loaded_through(spark, raw_logs, "dt_utc", window.end - dt.timedelta(days=1))
-    table = activity_table(lake)
-    publish(spark, activity_rows(raw_logs, window), table, window, lake.ledger, clock=clock,
-            schema=ACTIVITY)
+    table, last = activity_table(lake), window.end - dt.timedelta(days=1)
+    publish(spark, activity_rows(raw_logs, window), table, window, lake.ledger, clock=clock, schema=ACTIVITY,
+            before=(lambda: require_loaded_through(spark, raw_logs, "dt_utc", last)) if check else None)
     return table
 
 
 def publish_payments_mart(spark: SparkSession, lake: Lake, raw_payments: DataFrame, window: DayWindow,
                           clock: dt.datetime | None = None, by_zone: bool = False) -> LakeTable:
     """Publish the payment mart for a window; `by_zone` partitions it by day and zone as well."""
+    last = window.end - dt.timedelta(days=1)
     if by_zone:
         table = lake.table("pay", "mart", "payments_by_zone_d", partition_by=("bdate", "timezone_type"))
     else:
-        require_loaded_through(spark, raw_payments, "dt_utc", window.end - dt.timedelta(days=1))
         table = payments_mart_table(lake)
-    publish(spark, payment_rows(raw_payments, window), table, window, lake.ledger, clock=clock)
+    publish(spark, payment_rows(raw_payments, window), table, window, lake.ledger, clock=clock,
+            before=None if by_zone else lambda: require_loaded_through(spark, raw_payments, "dt_utc", last))
     return table
 
 
@@ -191,11 +190,14 @@ def publish_member_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame
                             window: DayWindow, clock: dt.datetime | None = None) -> LakeTable:
     """Publish active members per KST day and grade, once the logs and the member copy are loaded."""
     last = window.end - dt.timedelta(days=1)
-    require_loaded_through(spark, raw_logs, "dt_utc", last)
-    lake.ledger.require_loaded_through(spark, "shop", "members", last)
+
+    def loaded() -> None:
+        require_loaded_through(spark, raw_logs, "dt_utc", last)
+        lake.ledger.require_loaded_through(spark, "shop", "members", last)
+
     table = lake.table("crm", "mart", "member_activity_d")
     publish(spark, member_activity_rows(raw_logs, members, window), table, window, lake.ledger,
-            clock=clock, schema=MEMBER_ACTIVITY)
+            clock=clock, schema=MEMBER_ACTIVITY, before=loaded)
     return table
 
 
@@ -242,21 +244,21 @@ def _raw_payments(spark: SparkSession, sf_dir: str, lake: Lake, window: DayWindo
 
 def mart_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land three days of raw logs, then publish and read back the daily activity mart."""
-    lake = Lake(run_root(spark, "mart_activity_d"))
+    lake = run_lake(spark, "mart_activity_d")
     raw = _raw_logs(spark, sf_dir, lake, DAILY_WINDOW)
     return read_table(spark, publish_activity(spark, lake, raw, DAILY_WINDOW), ACTIVITY)
 
 
 def mart_payments_d(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the raw payments for three business days, then publish and read back the payment mart."""
-    lake = Lake(run_root(spark, "mart_payments_d"))
+    lake = run_lake(spark, "mart_payments_d")
     raw = _raw_payments(spark, sf_dir, lake, DAILY_WINDOW)
     return read_table(spark, publish_payments_mart(spark, lake, raw, DAILY_WINDOW), PAYMENTS_MART)
 
 
 def mart_payments_by_zone_d(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payment mart written partitioned by business day and zone, read back."""
-    lake = Lake(run_root(spark, "mart_payments_by_zone_d"))
+    lake = run_lake(spark, "mart_payments_by_zone_d")
     raw = _raw_payments(spark, sf_dir, lake, DAILY_WINDOW)
     table = publish_payments_mart(spark, lake, raw, DAILY_WINDOW, by_zone=True)
     return read_table(spark, table, PAYMENTS_MART)
@@ -268,7 +270,7 @@ def mart_member_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
     The unpartitioned copy is the natural lookup side: one scan keyed by member_id, where
     the day-partitioned snapshot would open one folder per signup day.
     """
-    lake = Lake(run_root(spark, "mart_member_activity_d"))
+    lake = run_lake(spark, "mart_member_activity_d")
     raw = _raw_logs(spark, sf_dir, lake, DAILY_WINDOW)
     members = read_table(spark, load_members_full(spark, read_source(spark, sf_dir, "members"), lake,
                                                   DayWindow.yesterday().end))
@@ -278,7 +280,7 @@ def mart_member_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mart_signups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly signup counts by country from the member copy, published as CSV and read back."""
-    lake = Lake(run_root(spark, "mart_signups"))
+    lake = run_lake(spark, "mart_signups")
     members = read_table(spark, load_members_full(spark, read_source(spark, sf_dir, "members"), lake,
                                                   SNAPSHOT_END))
     return read_table(spark, publish_signups(spark, lake, members, SNAPSHOT_END), SIGNUPS)
@@ -286,14 +288,14 @@ def mart_signups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dw_action_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All-time event, member and first/last-day totals per action over the whole log table."""
-    lake = Lake(run_root(spark, "dw_action_totals"))
+    lake = run_lake(spark, "dw_action_totals")
     table = publish_action_totals(spark, lake, read_source(spark, sf_dir, "app_logs"), SNAPSHOT_END)
     return read_table(spark, table, ACTION_TOTALS)
 
 
 def payment_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three days of the payment mart exported as one JSON table and read back."""
-    lake = Lake(run_root(spark, "payment_report_export"))
+    lake = run_lake(spark, "payment_report_export")
     raw = _raw_payments(spark, sf_dir, lake, DAILY_WINDOW)
     mart = read_table(spark, publish_payments_mart(spark, lake, raw, DAILY_WINDOW))
     return read_table(spark, publish_payment_export(spark, lake, mart, DAILY_WINDOW), PAYMENTS_MART)
@@ -313,7 +315,7 @@ def freshness_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each check is evaluated when it is made (one Spark action each), since the tables
     change between the two scenarios.
     """
-    lake = Lake(run_root(spark, "freshness_gate"))
+    lake = run_lake(spark, "freshness_gate")
     raw_table = load_app_logs(spark, read_source(spark, sf_dir, "app_logs"), lake,
                               raw_days_needed(DAILY_WINDOW))
     raw = read_table(spark, raw_table)

@@ -10,6 +10,7 @@ tables and load into a fresh run folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,23 @@ QUARANTINE_TABLE = T.StructType(list(QUARANTINE.fields) + [T.StructField("dt_arr
 
 @dataclass(frozen=True)
 class Lake:
-    """A lake root with its status ledger."""
+    """A lake root with its status ledger; `run` sets its catalog databases apart from those of other runs."""
 
     root: str
+    run: str = ""
 
     @property
     def ledger(self) -> Ledger:
         return Ledger.under(self.root)
 
     def table(self, schema: str, layer: str, name: str, **kw) -> LakeTable:
-        return LakeTable(self.root, schema, layer, name, **kw)
+        return LakeTable(self.root, schema, layer, name, database=f"{schema}_{self.run}" if self.run else None, **kw)
+
+
+def run_lake(spark: SparkSession, name: str) -> Lake:
+    """A lake of its own for one run of a job, with its own folder and catalog databases."""
+    root = run_root(spark, name)
+    return Lake(root, root.rstrip("/").rpartition("-")[2])
 
 
 def app_logs_table(lake: Lake) -> LakeTable:
@@ -79,11 +87,15 @@ def members_table(lake: Lake) -> LakeTable:
 
 
 def load_app_logs(spark: SparkSession, app_logs: DataFrame, lake: Lake, window: DayWindow,
-                  clock: dt.datetime | None = None) -> LakeTable:
-    """Epoch-time log source -> `shop.dl.app_logs`, replacing the window's UTC days."""
+                  clock: dt.datetime | None = None, verify: Callable[[LakeTable], None] | None = None) -> LakeTable:
+    """Epoch-time log source -> `shop.dl.app_logs`, replacing the window's UTC days.
+
+    `verify` looks at the written table; if it raises, the load counts as failed.
+    """
     table = app_logs_table(lake)
     rows = extract_window(app_logs, "created_at", window)
-    publish(spark, rows, table, window, lake.ledger, clock=clock, schema=APP_LOGS_STAMPED)
+    publish(spark, rows, table, window, lake.ledger, clock=clock, schema=APP_LOGS_STAMPED,
+            after=None if verify is None else lambda: verify(table))
     return table
 
 
@@ -223,7 +235,7 @@ def quarantine_null_times(spark: SparkSession, app_logs: DataFrame, lake: Lake,
 
 
 def _lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(run_root(spark, name))
+    return run_lake(spark, name)
 
 
 def dl_app_logs_daily(spark: SparkSession, sf_dir: str) -> DataFrame:

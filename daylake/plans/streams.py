@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylake.model import LakeTable
+from daylake.plans.raw import run_lake
 from daylake.publish import typed_outcomes
 from daylake.sources.files import table_path
 from daylake.sources.schemas import APP_LOGS, LEDGER_TEXT, stamped
@@ -21,8 +21,8 @@ from daylake.workspace import run_root
 
 def stream_land_app_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the log source as a stream into the raw table by UTC day, exactly once, and read it by name."""
-    root = run_root(spark, "stream_land_app_logs")
-    table = LakeTable(root, "shop", "dl", "app_logs")
+    lake = run_lake(spark, "stream_land_app_logs")
+    root, table = lake.root, lake.table("shop", "dl", "app_logs")
     rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS)
     land_stream(spark, rows, "created_at", table, root + "_checkpoints/land")
     return spark.table(table.catalog_name.replace("`", "")).select(*stamped(APP_LOGS).fieldNames())

@@ -9,13 +9,14 @@ original error, so a publish never records both outcomes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daylake.catalog import register_table
+from daylake.catalog import ensure_table, register_table
 from daylake.model import DayWindow, JobInfo, LakeTable, as_date, split_table_name
 from daylake.sinks.writers import WriteResult, write_table
 from daylake.sources.schemas import LEDGER
@@ -104,23 +105,30 @@ def publish(
     register: bool = True,
     schema: T.StructType | None = None,
     options: dict | None = None,
+    before: Callable[[], None] | None = None,
+    after: Callable[[], None] | None = None,
 ) -> WriteResult:
-    """Write, register, then record one ledger row; on failure record a failure and re-raise.
+    """Check, write, register, then record one ledger row; on failure record a failure and re-raise.
 
-    The table's old data is kept on failure because every write mode stages its output
-    and commits only on success. Returns what the write changed (`WriteResult`).
+    `before` checks what the load needs and `after` what it wrote: if either raises, the load
+    has failed. The catalog entry is made before the write, so a table that can't be registered
+    keeps its old data, as it does when the write fails. Returns what the write changed.
     """
     job = JobInfo(table.schema, table.layer, table.name, window)
     try:
+        if before is not None:
+            before()
+        new = register and ensure_table(spark, table, schema or df.schema)
         result = write_table(spark, df, table, mode, options)
         if register:
-            register_table(spark, table, schema or df.schema, result)
-    except BaseException:
-        ledger.record(spark, job, 0, clock)
+            register_table(spark, table, schema or df.schema, None if new else result)
+        if after is not None:
+            after()
+    except BaseException as error:
+        try:
+            ledger.record(spark, job, 0, clock)
+        except Exception as second:
+            error.add_note(f"the failure could not be recorded either: {second}")
         raise
     ledger.record(spark, job, 1, clock)
     return result
-
-
-def snapshot_window(end) -> DayWindow:
-    return DayWindow.cutoff(as_date(end))

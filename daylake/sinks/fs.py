@@ -43,20 +43,6 @@ class LakeFS:
                 out.append(name)
         return out
 
-    def has_data_files(self, path: str) -> bool:
-        p = self._p(path)
-        if not self._fs.exists(p):
-            return False
-        it = self._fs.listFiles(p, True)
-        while it.hasNext():
-            name = it.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return True
-        return False
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
-
     def rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._p(src), self._p(dst)):
             raise OSError(f"could not move {src} to {dst}")

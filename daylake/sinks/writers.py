@@ -57,7 +57,7 @@ READ_OPTIONS = {
     "json": dict(WRITE_OPTIONS["json"], mode="FAILFAST"),
 }
 
-MODES = ("replace_days", "replace_table", "rebuild_table", "append")
+MODES = ("replace_days", "replace_table", "rebuild_table", "append", "ignore", "error")
 
 
 def write_options(fmt: str, extra: dict | None = None) -> dict:
@@ -178,8 +178,12 @@ def _swap_in(spark: SparkSession, df: DataFrame, table: LakeTable, parts: tuple[
     token = uuid.uuid4().hex
     staged = f"{parent}/.{name}.staged-{token}"
     replaced = f"{parent}/.{name}.replaced-{token}"
-    _writer(_prepared(df, parts, rebalance), table, parts, options).mode("errorifexists").save(staged)
     fs = LakeFS(spark, target)
+    try:
+        _writer(_prepared(df, parts, rebalance), table, parts, options).mode("errorifexists").save(staged)
+    except BaseException:
+        fs.delete(staged)
+        raise
     had_old = fs.exists(target)
     if had_old:
         fs.rename(target, replaced)
@@ -218,6 +222,15 @@ def append(spark: SparkSession, df: DataFrame, table: LakeTable,
     return WriteResult(_written(observation))
 
 
+def write_new(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str,
+              options: dict | None = None) -> WriteResult:
+    """Write a table only where none exists: `ignore` leaves an existing one as it is, `error` refuses."""
+    if mode == "ignore" and LakeFS(spark, table.path).exists(table.path):
+        return WriteResult(frozenset())
+    _writer(_prepared(df, table.partitions, True), table, table.partitions, options).mode("errorifexists").save(table.path)
+    return WriteResult(None)
+
+
 def write_table(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str = "replace_days",
                 options: dict | None = None) -> WriteResult:
     """Dispatch on the write mode; `replace_days` on an unpartitioned table replaces it whole."""
@@ -231,6 +244,8 @@ def write_table(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str
         return replace_table(spark, df, table, options)
     if mode == "append":
         return append(spark, df, table, options)
+    if mode in ("ignore", "error"):
+        return write_new(spark, df, table, mode, options)
     raise ValueError(f"unknown write mode {mode!r}; use one of {MODES}")
 
 
@@ -249,18 +264,7 @@ def read_table(spark: SparkSession, table: LakeTable, schema: T.StructType | Non
     return reader.load(table.path)
 
 
-def partition_dirs_written(spark: SparkSession, table: LakeTable) -> list[str | None]:
-    """First-level partition values present on storage (decoded), for reports and checks."""
-    fs = LakeFS(spark, table.path)
-    out = []
-    for name in fs.list_dirs(table.path):
-        col, value = partition_dir_value(name)
-        if table.partitions and col == table.partitions[0]:
-            out.append(value)
-    return out
-
-
 __all__ = [
-    "DEFAULT_PARTITION_NAME", "MODES", "WriteResult", "append", "partition_dirs_written", "read_options",
+    "DEFAULT_PARTITION_NAME", "MODES", "WriteResult", "append", "read_options",
     "read_table", "rebuild_table", "replace_days", "replace_table", "write_options", "write_table",
 ]

@@ -1,6 +1,6 @@
 """Where rows come from: relational databases over JDBC, files and the catalog."""
 
-from daylake.sources.files import extract_window, read_catalog_table, read_source, table_path
+from daylake.sources.files import extract_window, read_source, table_path
 from daylake.sources.jdbc import MYSQL, POSTGRESQL, DBConfig, JdbcRead, JdbcSource
 
 __all__ = [
@@ -10,7 +10,6 @@ __all__ = [
     "MYSQL",
     "POSTGRESQL",
     "extract_window",
-    "read_catalog_table",
     "read_source",
     "table_path",
 ]

@@ -61,8 +61,3 @@ def extract_window(
     payload = list(select) if select else list(df.columns)
     stamp_cols = [c for c in stamped.columns if c not in df.columns]
     return stamped.select(*payload, *stamp_cols)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A registered table by name."""
-    return spark.table(name)

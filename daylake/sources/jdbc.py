@@ -110,7 +110,7 @@ class JdbcSource:
         if not columns or columns == "*":
             return "*"
         if isinstance(columns, str):
-            columns = [c.strip() for c in columns.split(",")]
+            return columns  # a select list in SQL, whose commas may belong to function calls
         return ", ".join(self._column(c) for c in columns)
 
     def _column(self, expr: str) -> str:
@@ -137,9 +137,11 @@ class JdbcSource:
         """The instant `second` seconds after midnight UTC of `day`, in the column's encoding."""
         if encoding == "epoch":
             return str(epoch_seconds_of(day) + second)
+        clock = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=second)
         if encoding == "timestamp":
-            clock = dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=second)
             return f"TIMESTAMP '{clock.isoformat(sep=' ')}'"
+        if encoding == "timestamptz":  # an instant, whatever the database session's zone
+            return f"TIMESTAMP WITH TIME ZONE '{clock.isoformat(sep=' ')}+00:00'"
         raise ValueError(f"unknown time encoding {encoding!r}")
 
     def window_predicates(self, window: DayWindow, encoding: str, split_days: bool = True,

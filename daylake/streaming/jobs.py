@@ -142,8 +142,11 @@ def latest_window_state(ledger: DataFrame, path: str, checkpoint: str, available
 
 
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
-    """The newest changelog entry of each window (NULL start dates group together)."""
+    """The newest changelog entry of each window (NULL start dates group together).
+
+    Attempts only grow, while batch numbers start again with a new checkpoint.
+    """
     log = spark.read.option("basePath", path).parquet(path)
     value = F.struct(*[F.col(c) for c in LATEST.fieldNames()])
-    newest = log.groupBy(*WINDOW_KEY).agg(F.max_by(value, "batch_id").alias("v"))
+    newest = log.groupBy(*WINDOW_KEY).agg(F.max_by(value, "attempts").alias("v"))
     return newest.select(*[F.col(f"v.{c}").cast(LATEST[c].dataType).alias(c) for c in LATEST.fieldNames()])

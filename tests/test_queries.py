@@ -20,6 +20,7 @@ CASES = {
     "customer_segment_replaced": lakeops.sink_replace_table,
     "stamped_payments_appended": lakeops.sink_append,
     "stamped_payments_formats": lakeops.sink_formats,
+    "payments_first_load_by_mode": lakeops.sink_guarded_modes,
     "typed_ledger": lakeops.status_ledger_append,
     "stamped_payments_window": lakeops.catalog_discover_table,
     "stamped_payments": cuts.stamp_from_timestamp_payments,
