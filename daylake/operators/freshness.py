@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daylake.functions.paths import DEFAULT_PARTITION_NAME
 from daylake.model import as_date
 
 

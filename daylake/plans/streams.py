@@ -18,12 +18,15 @@ from daylake.streaming.jobs import (
 )
 from daylake.workspace import run_root
 
+#: Source files in one micro-batch, so a backlog is taken in steps and a failure repeats only the last.
+FILES_PER_BATCH = 1000
+
 
 def stream_land_app_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the log source as a stream into the raw table by UTC day, exactly once, and read it by name."""
     lake = run_lake(spark, "stream_land_app_logs")
     root, table = lake.root, lake.table("shop", "dl", "app_logs")
-    rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS)
+    rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS, max_files_per_trigger=FILES_PER_BATCH)
     land_stream(spark, rows, "created_at", table, root + "_checkpoints/land")
     return spark.table(table.catalog_name.replace("`", "")).select(*stamped(APP_LOGS).fieldNames())
 
@@ -31,7 +34,7 @@ def stream_land_app_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_business_day_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running events and purchases per UTC and KST business day over the log stream, read back."""
     root = run_root(spark, "stream_business_day_counts")
-    rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS)
+    rows = source_stream(spark, table_path(sf_dir, "app_logs"), APP_LOGS, max_files_per_trigger=FILES_PER_BATCH)
     path = root + "results/shop/mart/mart_activity_stream_d/"
     running_business_day_totals(rows, "created_at", path, root + "_checkpoints/totals")
     return read_totals(spark, path)

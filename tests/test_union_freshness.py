@@ -61,17 +61,17 @@ def test_require_loaded_through(spark):
         require_loaded_through(spark, df.where("false"), "dt_utc", "2024-03-01")
 
 
-def test_partition_maxima_come_from_the_catalog(spark, lake_root):
+def test_a_name_and_a_frame_give_the_same_answer(spark, tmp_path):
     from daylake.catalog import register_table
     from daylake.model import LakeTable
-    from daylake.sinks.writers import replace_days
+    from daylake.sinks.writers import read_table, replace_days
 
-    t = LakeTable(lake_root, "freshcat", "dl", "days")
+    t = LakeTable(str(tmp_path), "freshcat", "dl", "days")
     df = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 3))], "id int, dt_utc date")
     replace_days(spark, df, t)
     name = register_table(spark, t, df.schema)
-    other = spark.createDataFrame([(dt.date(2024, 3, 3),)], "bdate date")
-    row = freshness_frame(spark, name, other, "dt_utc", "bdate").first()
-    assert row["left_max"] == dt.date(2024, 3, 3) and row["fresh"] is True
-    plan = freshness_frame(spark, name, other, "dt_utc", "bdate")._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan" not in plan
+    for file in (tmp_path / "results/freshcat/dl/dl_days/dt_utc=2024-03-03").iterdir():
+        file.unlink()  # the catalog still lists the day
+    spark.catalog.refreshTable(name)
+    row = freshness_frame(spark, name, read_table(spark, t), "dt_utc", "dt_utc").first()
+    assert row["left_max"] == row["right_max"] == dt.date(2024, 3, 1)
