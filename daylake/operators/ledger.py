@@ -86,3 +86,32 @@ def conflicting_outcomes(ledger: DataFrame) -> DataFrame:
     return agg.where(F.col("succeeded") & F.col("failed")).select(
         "schema_name", "table_name", "batch_ts", "ledger_rows"
     )
+
+
+def _loads_by_day(ledger: DataFrame) -> DataFrame:
+    """Latest successful load of each day of each table, from its windowed loads."""
+    loads = ledger.where("status = 1 AND start_date < end_date") \
+        .groupBy("schema_name", "table_name", "start_date", "end_date").agg(F.max("batch_ts").alias("loaded_at"))
+    days = loads.select("schema_name", "table_name", "loaded_at",
+                        F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("day"))
+    return days.groupBy("schema_name", "table_name", "day").agg(F.max("loaded_at").alias("loaded_at"))
+
+
+def outdated_days(dependencies: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Business days of a table with an upstream that was loaded again after their last publish.
+
+    `dependencies` has one row per table and upstream (`schema_name`, `table_name`, `upstream` as
+    `<schema>.<layer>.<table>`). An upstream day feeds the same business day and, unless the
+    upstream is itself a daily table, the next one, as a KST day begins on the UTC day before.
+    """
+    loads = _loads_by_day(ledger)
+    published = loads.select("schema_name", "table_name", F.col("day").alias("bdate"), F.col("loaded_at").alias("published_at"))
+    name = F.split("upstream", r"\.")
+    upstream = dependencies.select("upstream", name[0].alias("schema_name"), name[2].alias("table_name")).distinct()
+    fed = F.when(F.col("table_name").endswith("_d"), F.array("day")).otherwise(F.array("day", F.date_add("day", 1)))
+    loaded = loads.join(upstream, ["schema_name", "table_name"]) \
+        .select("upstream", "loaded_at", F.explode(fed).alias("bdate")) \
+        .groupBy("upstream", "bdate").agg(F.max("loaded_at").alias("upstream_loaded_at"))
+    return dependencies.distinct().join(published, ["schema_name", "table_name"]).join(loaded, ["upstream", "bdate"]) \
+        .where("upstream_loaded_at > published_at") \
+        .select("schema_name", "table_name", "upstream", "bdate", "published_at", "upstream_loaded_at")

@@ -15,7 +15,7 @@ from daylake.catalog import discover_table, read_window, register_table
 from daylake.model import DayWindow, LakeTable
 from daylake.operators.arrivals import late_arrival_days
 from daylake.operators.inventory import partition_inventory, stale_sub_partitions
-from daylake.operators.ledger import conflicting_outcomes, coverage_gaps, latest_status, open_failures
+from daylake.operators.ledger import conflicting_outcomes, coverage_gaps, latest_status, open_failures, outdated_days
 from daylake.operators.steplogs import resume_points
 from daylake.operators.combine import union_by_name
 from daylake.plans.jobs import job_info
@@ -60,6 +60,14 @@ def ledger_conflicting_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return conflicting_outcomes(_ledger(spark, sf_dir))
 
 
+def marts_to_republish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Business days of downstream tables whose upstream was loaded again after their last publish."""
+    specs = read_source(spark, sf_dir, "job_specs")
+    upstream = specs.select("job_file", "schema_name", F.explode("depends_on").alias("upstream"))
+    tables = job_info(specs).select("job_file", "table_name")
+    return outdated_days(upstream.join(tables, "job_file").drop("job_file"), _ledger(spark, sf_dir))
+
+
 def status_ledger_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append every recorded outcome to a new typed ledger in one write, and read it back."""
     ledger = Ledger.under(run_root(spark, "status_ledger"))

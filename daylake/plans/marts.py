@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.functions.time import epoch_seconds_to_utc
 from daylake.model import DEFAULT_ZONES, DayWindow, LakeTable, utc_days_for_local_window
-from daylake.operators.days import both_zone_days
+from daylake.operators.days import both_zone_days, stamp
 from daylake.operators.freshness import freshness_frame, require_loaded_through
 from daylake.plans.raw import (
     DAILY_WINDOW,
@@ -66,6 +66,28 @@ ACTION_TOTALS = T.StructType([
     T.StructField("last_day", T.DateType()),
 ])
 
+ACTIVE_MEMBERS = T.StructType([
+    T.StructField("bdate", T.DateType()),
+    T.StructField("timezone_type", T.StringType()),
+    T.StructField("dau", T.LongType()),
+    T.StructField("wau", T.LongType()),
+    T.StructField("mau", T.LongType()),
+])
+#: Trailing days that each count of active members looks back over, its own day included.
+ACTIVE_SPANS = {"dau": 1, "wau": 7, "mau": 30}
+MEMBER_SUMMARY = T.StructType([
+    T.StructField("member_id", T.LongType()),
+    T.StructField("grade", T.StringType()),
+    T.StructField("signup_day", T.DateType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("active_days", T.LongType()),
+    T.StructField("last_active_day", T.DateType()),
+    T.StructField("paid_payments", T.LongType()),
+    T.StructField("last_paid_day", T.DateType()),
+    T.StructField("paid_krw", T.DecimalType(22, 2)),
+])
+ACTIVITY_SPAN = DayWindow.of("2024-03-01", "2024-03-16")
+
 
 def raw_days_needed(window: DayWindow) -> DayWindow:
     """UTC days of raw data that hold the window's business days in every zone."""
@@ -129,6 +151,53 @@ def member_activity_rows(raw_logs: DataFrame, members: DataFrame, window: DayWin
     )
 
 
+def active_member_rows(logs: DataFrame, window: DayWindow) -> DataFrame:
+    """Exact daily, weekly and monthly active members per business day and zone of the window.
+
+    A member active on day a, and next on day b, counts in a trailing span of n days from a until
+    the earlier of b and a + n. So each active day adds one at a and takes one away at that end, and
+    running sums over the calendar give the distinct counts, with no day repeated for its span.
+    """
+    longest = max(ACTIVE_SPANS.values())
+    seen = DayWindow(window.start - dt.timedelta(days=longest - 1), window.end)
+    active = _zone_days_in_window(logs.where("member_id IS NOT NULL"), seen, ["member_id"]).distinct()
+    following = F.lead("bdate").over(Window.partitionBy("timezone_type", "member_id").orderBy("bdate"))
+    changes = [F.struct(F.col("bdate").alias("day"), *[F.lit(1).alias(name) for name in ACTIVE_SPANS])]
+    for span, days in ACTIVE_SPANS.items():
+        end = F.least(F.col("following"), F.date_add("bdate", days))
+        changes.append(F.struct(end.alias("day"), *[F.lit(-1 if name == span else 0).alias(name) for name in ACTIVE_SPANS]))
+    moves = active.withColumn("following", following).select("timezone_type", F.inline(F.array(*changes)))
+    calendar = logs.sparkSession.createDataFrame(
+        [(zone, day, *[0 for _ in ACTIVE_SPANS]) for zone in DEFAULT_ZONES for day in window.days()],
+        "timezone_type string, day date, " + ", ".join(f"{name} int" for name in ACTIVE_SPANS))
+    daily = moves.unionByName(calendar).groupBy("timezone_type", "day").agg(*[F.sum(name).alias(name) for name in ACTIVE_SPANS])
+    so_far = Window.partitionBy("timezone_type").orderBy("day")
+    counts = daily.select(F.col("day").alias("bdate"), "timezone_type",
+                          *[F.sum(name).over(so_far).alias(name) for name in ACTIVE_SPANS])
+    return counts.where((F.col("bdate") >= F.lit(window.start)) & (F.col("bdate") < F.lit(window.end)))
+
+
+def member_summary_rows(members: DataFrame, logs: DataFrame, payments: DataFrame, end) -> DataFrame:
+    """Each member signed up before `end` with their activity and payments so far, by KST day.
+
+    `logs` and `payments` are stamped. Both are brought down to one row per member before the join.
+    """
+    def before_end(df: DataFrame) -> DataFrame:
+        return df.where((F.col("dt_kst") < F.lit(end)) & F.col("member_id").isNotNull())
+
+    days = before_end(logs).groupBy("member_id", "dt_kst").agg(F.count(F.lit(1)).alias("events"))
+    activity = days.groupBy("member_id").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("active_days"), F.max("dt_kst").alias("last_active_day"))
+    in_krw = F.when(F.upper("currency") == "KRW", F.col("amount"))
+    paid = before_end(payments).where("status = 'paid'").groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("paid_payments"), F.max("dt_kst").alias("last_paid_day"), F.sum(in_krw).alias("paid_krw"))
+    signed_up = stamp(members.select("member_id", "grade", "signup_at"), "signup_at").where(F.col("dt_kst") < F.lit(end)) \
+        .select("member_id", "grade", F.col("dt_kst").alias("signup_day"))
+    joined = signed_up.join(activity, "member_id", "left").join(paid, "member_id", "left") \
+        .fillna(0, ["events", "active_days", "paid_payments", "paid_krw"])
+    return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MEMBER_SUMMARY])
+
+
 def signup_rows(members: DataFrame, end) -> DataFrame:
     """Per KST signup month and country: signups and withdrawals, for signup days before `end`."""
     kst_day = (epoch_seconds_to_utc(F.col("signup_at")) + F.lit(DEFAULT_ZONES["kst"])).cast(T.DateType())
@@ -201,6 +270,23 @@ def publish_member_activity(spark: SparkSession, lake: Lake, raw_logs: DataFrame
     return table
 
 
+def publish_active_members(spark: SparkSession, lake: Lake, logs: DataFrame, window: DayWindow,
+                           clock: dt.datetime | None = None) -> LakeTable:
+    """Publish daily, weekly and monthly active members, both zones in one write."""
+    table = lake.table("shop", "mart", "active_members_d")
+    publish(spark, active_member_rows(logs, window), table, window, lake.ledger, clock=clock, schema=ACTIVE_MEMBERS)
+    return table
+
+
+def publish_member_summary(spark: SparkSession, lake: Lake, members: DataFrame, logs: DataFrame, payments: DataFrame,
+                           end, clock: dt.datetime | None = None) -> LakeTable:
+    """Publish the cumulative member table as of `end`, replaced whole."""
+    table = lake.table("crm", "dw", "member_summary", partition_by=())
+    publish(spark, member_summary_rows(members, logs, payments, end), table, DayWindow.cutoff(end), lake.ledger,
+            mode="replace_table", clock=clock, schema=MEMBER_SUMMARY)
+    return table
+
+
 def publish_signups(spark: SparkSession, lake: Lake, members: DataFrame, end,
                     clock: dt.datetime | None = None) -> LakeTable:
     """Publish signups and withdrawals per KST month and country as CSV, partitioned by month."""
@@ -278,6 +364,21 @@ def mart_member_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
                       MEMBER_ACTIVITY)
 
 
+def mart_active_members_d(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active members of half a month, published and read back."""
+    logs = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
+    table = publish_active_members(spark, run_lake(spark, "mart_active_members_d"), logs, ACTIVITY_SPAN)
+    return read_table(spark, table, ACTIVE_MEMBERS)
+
+
+def dw_member_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every member's activity and payments up to the snapshot end, published and read back."""
+    logs, payments = (stamp(read_source(spark, sf_dir, name), "created_at") for name in ("app_logs", "payments"))
+    table = publish_member_summary(spark, run_lake(spark, "dw_member_summary"), read_source(spark, sf_dir, "members"),
+                                   logs, payments, SNAPSHOT_END)
+    return read_table(spark, table, MEMBER_SUMMARY)
+
+
 def mart_signups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly signup counts by country from the member copy, published as CSV and read back."""
     lake = run_lake(spark, "mart_signups")

@@ -9,7 +9,8 @@ original error, so a publish never records both outcomes.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,34 @@ def typed_outcomes(ledger_text: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def recorded(spark: SparkSession, table: LakeTable, window: DayWindow, ledger: Ledger,
+             clock: dt.datetime | None = None) -> Iterator[None]:
+    """Record the work done inside as one ledger row: a success, or a failure that is raised again."""
+    job = JobInfo(table.schema, table.layer, table.name, window)
+    try:
+        yield
+    except BaseException as error:
+        try:
+            ledger.record(spark, job, 0, clock)
+        except Exception as second:
+            error.add_note(f"the failure could not be recorded either: {second}")
+        raise
+    ledger.record(spark, job, 1, clock)
+
+
+def write_registered(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str = "replace_days",
+                     schema: T.StructType | None = None, options: dict | None = None) -> WriteResult:
+    """Write a table and bring its catalog entry up to date.
+
+    The entry is made before the write, so a table that can't be registered keeps its old data.
+    """
+    new = ensure_table(spark, table, schema or df.schema)
+    result = write_table(spark, df, table, mode, options)
+    register_table(spark, table, schema or df.schema, None if new else result)
+    return result
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
@@ -111,24 +140,16 @@ def publish(
     """Check, write, register, then record one ledger row; on failure record a failure and re-raise.
 
     `before` checks what the load needs and `after` what it wrote: if either raises, the load
-    has failed. The catalog entry is made before the write, so a table that can't be registered
-    keeps its old data, as it does when the write fails. Returns what the write changed.
+    has failed. A table that can't be registered or written keeps its old data. Returns what
+    the write changed.
     """
-    job = JobInfo(table.schema, table.layer, table.name, window)
-    try:
+    with recorded(spark, table, window, ledger, clock):
         if before is not None:
             before()
-        new = register and ensure_table(spark, table, schema or df.schema)
-        result = write_table(spark, df, table, mode, options)
         if register:
-            register_table(spark, table, schema or df.schema, None if new else result)
+            result = write_registered(spark, df, table, mode, schema, options)
+        else:
+            result = write_table(spark, df, table, mode, options)
         if after is not None:
             after()
-    except BaseException as error:
-        try:
-            ledger.record(spark, job, 0, clock)
-        except Exception as second:
-            error.add_note(f"the failure could not be recorded either: {second}")
-        raise
-    ledger.record(spark, job, 1, clock)
     return result

@@ -43,6 +43,21 @@ class LakeFS:
                 out.append(name)
         return out
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """Size of each data file under a folder, by its path from there; hidden files are left out."""
+        root, sizes = self.qualify(path).rstrip("/") + "/", {}
+        if self.exists(path):
+            found = self._fs.listFiles(self._p(path), True)
+            while found.hasNext():
+                status = found.next()
+                name = status.getPath().toString().removeprefix(root)
+                if not any(part.startswith(("_", ".")) for part in name.split("/")):
+                    sizes[name] = status.getLen()
+        return sizes
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._p(path))
+
     def rename(self, src: str, dst: str) -> None:
         if not self._fs.rename(self._p(src), self._p(dst)):
             raise OSError(f"could not move {src} to {dst}")

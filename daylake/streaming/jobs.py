@@ -1,8 +1,8 @@
 """Structured Streaming versions of the raw landing and the running daily totals.
 
-* `land_stream` lands a stream of source rows in a raw table partitioned by UTC day with
-  Spark's file sink: its commit log (`_spark_metadata`) and the query checkpoint make
-  the landing exactly-once across restarts, and late rows land under their own day.
+* `land_stream` lands a stream of source rows in a raw table partitioned by UTC day,
+  exactly once across restarts; late rows land under their own day. The table is made of
+  plain files, so batch loads may replace its days between runs of the stream.
 * `running_business_day_totals` keeps per (business day, zone) totals in the state
   store and rewrites only the updated (day, zone) partitions each micro-batch, so a
   replayed batch rewrites the same values.
@@ -60,10 +60,10 @@ def source_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
-def _run(writer, checkpoint: str, available_now: bool, path: str | None = None):
+def _run(writer, checkpoint: str, available_now: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start(path) if path else writer.start()
+    query = writer.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -71,12 +71,34 @@ def _run(writer, checkpoint: str, available_now: bool, path: str | None = None):
     return query
 
 
+def _landing(spark: SparkSession, table: LakeTable, checkpoint: str):
+    """Append each micro-batch to the table exactly once.
+
+    A batch is first written whole under the checkpoint, then its files are moved into the table.
+    A batch that is run again after a stop keeps what it had written, and moves only the files
+    that are still there.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{checkpoint.rstrip('/')}/landed/{batch_id}"
+        fs = LakeFS(spark, staged)
+        if not fs.exists(f"{staged}/_SUCCESS"):
+            replace_days(spark, batch, replace(table, location=staged))
+        for name in fs.data_files(staged):
+            target = table.path.rstrip("/") + "/" + name
+            fs.make_folder(target.rpartition("/")[0])
+            fs.rename(f"{staged}/{name}", target)
+    return write
+
+
 def land_stream(spark: SparkSession, rows: DataFrame, time_field: str, table: LakeTable,
                 checkpoint: str, available_now: bool = True, register: bool = True):
-    """Stamp each row with a time and append it under its own `dt_utc`, exactly once."""
+    """Stamp each row with a time and append it under its own `dt_utc`, exactly once.
+
+    The checkpoint has to be on the table's file system. Reload days of the table only while the
+    stream is stopped, from the source rows that it has landed.
+    """
     stamped = stamp(rows.where(F.col(time_field).isNotNull()), time_field)
-    writer = stamped.writeStream.format(table.format).outputMode("append").partitionBy(*table.partitions)
-    query = _run(writer, checkpoint, available_now, table.path)
+    query = _run(stamped.writeStream.foreachBatch(_landing(spark, table, checkpoint)), checkpoint, available_now)
     if register and available_now:
         register_path(spark, table.catalog_name, table.path, table.format, stamped.schema,
                       partitions=table.partitions)

@@ -60,6 +60,9 @@ CASES = {
     "compaction_candidates": quality.compaction_candidates,
     "step_outcomes": quality.step_outcomes,
     "step_run_durations": quality.step_run_durations,
+    "active_members_trailing": marts.mart_active_members_d,
+    "member_totals": marts.dw_member_summary,
+    "outdated_mart_days": lakeops.marts_to_republish,
 }
 # Other jobs that share a reference result with one above.
 SAME_AS = {
