@@ -86,6 +86,14 @@ MEMBER_SUMMARY = T.StructType([
     T.StructField("last_paid_day", T.DateType()),
     T.StructField("paid_krw", T.DecimalType(22, 2)),
 ])
+BUSINESS_REPORT = T.StructType([
+    T.StructField("bdate", T.DateType()),
+    T.StructField("timezone_type", T.StringType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("members", T.LongType()),
+    T.StructField("payments", T.LongType()),
+    T.StructField("paid_krw", T.DecimalType(22, 2)),
+])
 ACTIVITY_SPAN = DayWindow.of("2024-03-01", "2024-03-16")
 
 
@@ -198,6 +206,17 @@ def member_summary_rows(members: DataFrame, logs: DataFrame, payments: DataFrame
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MEMBER_SUMMARY])
 
 
+def business_report_rows(activity: DataFrame, payments: DataFrame, window: DayWindow) -> DataFrame:
+    """Both daily marts side by side: events, members, payments and paid KRW per business day and zone."""
+    key = ["bdate", "timezone_type"]
+    in_krw = F.when((F.col("status") == "paid") & (F.upper("currency") == "KRW"), F.col("amount"))
+    money = payments.groupBy(*key).agg(F.sum("payments").alias("payments"), F.sum(in_krw).alias("paid_krw"))
+    rows = activity.select(*key, "events", "members").join(money, key, "full") \
+        .where((F.col("bdate") >= F.lit(window.start)) & (F.col("bdate") < F.lit(window.end))) \
+        .fillna(0, ["events", "members", "payments", "paid_krw"])
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BUSINESS_REPORT])
+
+
 def signup_rows(members: DataFrame, end) -> DataFrame:
     """Per KST signup month and country: signups and withdrawals, for signup days before `end`."""
     kst_day = (epoch_seconds_to_utc(F.col("signup_at")) + F.lit(DEFAULT_ZONES["kst"])).cast(T.DateType())
@@ -287,6 +306,17 @@ def publish_member_summary(spark: SparkSession, lake: Lake, members: DataFrame,
     return table
 
 
+def publish_business_report(spark: SparkSession, lake: Lake, window: DayWindow,
+                            clock: dt.datetime | None = None) -> LakeTable:
+    """Publish the business report of a window from both daily marts, replacing the previous report."""
+    table = lake.table("shop", "report", "business", partition_by=())
+    activity = read_table(spark, activity_table(lake), ACTIVITY)
+    payments = read_table(spark, payments_mart_table(lake), PAYMENTS_MART)
+    publish(spark, business_report_rows(activity, payments, window), table, window, lake.ledger,
+            mode="replace_table", clock=clock, schema=BUSINESS_REPORT)
+    return table
+
+
 def publish_signups(spark: SparkSession, lake: Lake, members: DataFrame, end,
                     clock: dt.datetime | None = None) -> LakeTable:
     """Publish signups and withdrawals per KST month and country as CSV, partitioned by month."""

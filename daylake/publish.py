@@ -72,6 +72,12 @@ class Ledger:
         if last is None or last < as_date(day):
             raise RuntimeError(f"{schema_name}.{table_name} is loaded through {last}, not through {as_date(day)}")
 
+    def loaded(self, spark: SparkSession, window: DayWindow) -> set[tuple[str, str, str]]:
+        """Schema, layer and name of each table with a successful load of exactly this window."""
+        ok = self.read(spark).where(F.col("start_date").eqNullSafe(F.lit(window.start)) & (F.col("end_date") == F.lit(window.end))
+                                    & (F.col("status") == 1))
+        return {tuple(row) for row in ok.select("schema_name", "data_layer", "table_name").distinct().collect()}
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(LEDGER).option("basePath", self.path).parquet(self.path) \
             .select(*LEDGER.fieldNames())

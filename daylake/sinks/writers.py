@@ -222,6 +222,12 @@ def append(spark: SparkSession, df: DataFrame, table: LakeTable,
     return WriteResult(_written(observation))
 
 
+def stage_files(df: DataFrame, table: LakeTable, path: str) -> None:
+    """Write a frame as files of the table at another path; a `_SUCCESS` file there says that all are written."""
+    _writer(_prepared(df, table.partitions, True), table, table.partitions, None).mode("overwrite") \
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+
+
 def write_new(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str,
               options: dict | None = None) -> WriteResult:
     """Write a table only where none exists: `ignore` leaves an existing one as it is, `error` refuses."""

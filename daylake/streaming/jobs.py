@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daylake.catalog import register_path
-from daylake.sinks.fs import LakeFS
 from daylake.model import LakeTable
 from daylake.operators.days import both_zone_days, stamp
 from daylake.operators.ledger import WINDOW_KEY
+from daylake.sinks.fs import LakeFS
+from daylake.sinks.writers import stage_files
 
 TOTALS = T.StructType([
     T.StructField("bdate", T.DateType()),
@@ -82,7 +83,7 @@ def _landing(spark: SparkSession, table: LakeTable, checkpoint: str):
         staged = f"{checkpoint.rstrip('/')}/landed/{batch_id}"
         fs = LakeFS(spark, staged)
         if not fs.exists(f"{staged}/_SUCCESS"):
-            replace_days(spark, batch, replace(table, location=staged))
+            stage_files(batch, table, staged)
         for name in fs.data_files(staged):
             target = table.path.rstrip("/") + "/" + name
             fs.make_folder(target.rpartition("/")[0])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
-from daylake.plans import cuts, flagship, lakeops, marts, quality, raw, streams
+from daylake.plans import cuts, flagship, lakeops, marts, quality, raw, streams, upkeep
 from daylake.operators.steplogs import step_durations
 from daylake.plans.reference_sql import load_sql
 
@@ -62,6 +62,7 @@ CASES = {
     "step_run_durations": quality.step_run_durations,
     "active_members_trailing": marts.mart_active_members_d,
     "member_totals": marts.dw_member_summary,
+    "logs_without_withdrawn_members": upkeep.erase_withdrawn_members,
     "outdated_mart_days": lakeops.marts_to_republish,
 }
 # Other jobs that share a reference result with one above.
