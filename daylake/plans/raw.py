@@ -10,6 +10,7 @@ tables and load into a fresh run folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,11 +22,13 @@ from daylake.functions.time import epoch_seconds_of, epoch_seconds_to_utc
 from daylake.model import DayWindow, LakeTable
 from daylake.operators.days import filter_by_timezone_end
 from daylake.publish import Ledger, publish
-from daylake.sinks.writers import read_table, replace_days
+from daylake.sinks.writers import empty_days, read_table, replace_days
 from daylake.sources.files import extract_window, read_source
 from daylake.sources.schemas import APP_LOGS, MEMBERS, PAYMENTS, stamped
 from daylake.workspace import run_root
 
+log = logging.getLogger(__name__)
+
 DAILY_WINDOW = DayWindow.of("2024-03-01", "2024-03-04")
 SNAPSHOT_END = dt.date(2024, 3, 16)
 PAID_STATUSES = "status = 'paid' OR status = 'refunded'"
@@ -221,14 +224,29 @@ def null_time_rows(app_logs: DataFrame, window: DayWindow) -> DataFrame:
 def quarantine_null_times(spark: SparkSession, app_logs: DataFrame, lake: Lake,
                           window: DayWindow) -> tuple[LakeTable, int]:
     """Write the window's NULL-time rows beside the raw table (by UTC arrival day) and
-    return the table with their count, read back from the days written."""
+    return the table with their count. Days of the window that have no such row any more are emptied."""
     table = lake.table("shop", "dl", "app_logs_quarantine", partition_by=("dt_arrival",))
     rows = null_time_rows(app_logs, window).withColumn(
         "dt_arrival", epoch_seconds_to_utc(F.col("inserted_at")).cast(T.DateType()))
-    replace_days(spark, rows, table)
-    written = read_table(spark, table, QUARANTINE_TABLE).where(
+    written = replace_days(spark, rows, table).written
+    empty_days(spark, table, QUARANTINE_TABLE, [day for day in window.days() if (str(day),) not in written])
+    kept = read_table(spark, table, QUARANTINE_TABLE).where(
         (F.col("dt_arrival") >= F.lit(window.start)) & (F.col("dt_arrival") < F.lit(window.end)))
-    return table, written.count()
+    return table, kept.count()
+
+
+def load_app_logs_with_quarantine(spark: SparkSession, app_logs: DataFrame, lake: Lake, window: DayWindow,
+                                  clock: dt.datetime | None = None) -> tuple[LakeTable, LakeTable, int]:
+    """The raw log load with its window's NULL-time rows set aside: both tables and the number of such rows.
+
+    The load fails if the rows can't be set aside.
+    """
+    aside = []
+    raw = load_app_logs(spark, app_logs, lake, window, clock,
+                        verify=lambda _: aside.extend(quarantine_null_times(spark, app_logs, lake, window)))
+    quarantine, count = aside
+    log.info("%s: %d rows that arrived in %s have no event time", raw.folder, count, window)
+    return raw, quarantine, count
 
 
 # -- jobs over a folder of source tables ----------------------------------------------
@@ -309,7 +327,7 @@ def dl_app_logs_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def null_time_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log rows that arrived in the window without an event time, set aside by arrival day."""
-    table, _ = quarantine_null_times(spark, read_source(spark, sf_dir, "app_logs"),
-                                     _lake(spark, "null_time_quarantine"), DAILY_WINDOW)
+    """Log rows that arrived in the load's window without an event time, set aside by arrival day."""
+    _, table, _ = load_app_logs_with_quarantine(spark, read_source(spark, sf_dir, "app_logs"),
+                                                _lake(spark, "null_time_quarantine"), DAILY_WINDOW)
     return read_table(spark, table, QUARANTINE_TABLE).select(*QUARANTINE.fieldNames())

@@ -41,7 +41,7 @@ from daylake.plans.raw import (
 )
 from daylake.publish import publish, recorded, write_registered
 from daylake.sinks.fs import LakeFS
-from daylake.sinks.writers import WriteResult, read_table, replace_days
+from daylake.sinks.writers import empty_days, read_table, replace_days
 from daylake.sources.files import extract_window, read_source
 
 #: The first day that Unix seconds can name; devices with a reset clock send it.
@@ -112,11 +112,8 @@ def erase_withdrawn(spark: SparkSession, members: DataFrame, lake: Lake, end,
                   logs.join(withdrawn, "member_id", "left_semi").groupBy("dt_utc").count().collect()}
         kept = logs.where(on_days(logs, "dt_utc", erased)).join(withdrawn, "member_id", "left_anti").select(*logs.columns)
         written = write_registered(spark, kept, table, schema=APP_LOGS_STAMPED).written
-        emptied = [str(day) for day in sorted(erased) if (str(day),) not in written]
-        for day in emptied:
-            spark.createDataFrame([], APP_LOGS_STAMPED).drop("dt_utc").write.mode("overwrite").parquet(f"{table.path}dt_utc={day}")
-        if emptied:
-            register_table(spark, table, APP_LOGS_STAMPED, WriteResult(frozenset(), tuple((day,) for day in emptied)))
+        emptied = empty_days(spark, table, APP_LOGS_STAMPED, [day for day in erased if (str(day),) not in written])
+        register_table(spark, table, APP_LOGS_STAMPED, emptied)
     return sum(erased.values())
 
 

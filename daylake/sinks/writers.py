@@ -222,6 +222,18 @@ def append(spark: SparkSession, df: DataFrame, table: LakeTable,
     return WriteResult(_written(observation))
 
 
+def empty_days(spark: SparkSession, table: LakeTable, schema: T.StructType, days) -> WriteResult:
+    """Leave no row in the given days of a table partitioned by day: each that exists is overwritten by an empty file."""
+    (column,), fs, emptied = table.partitions, LakeFS(spark, table.path), []
+    for day in sorted(days):
+        folder = f"{table.path}{column}={day}"
+        if fs.exists(folder):
+            none = spark.createDataFrame([], schema).drop(column)
+            none.write.format(table.format).options(**write_options(table.format, dict(table.options))).mode("overwrite").save(folder)
+            emptied.append((str(day),))
+    return WriteResult(frozenset(), tuple(emptied))
+
+
 def stage_files(df: DataFrame, table: LakeTable, path: str) -> None:
     """Write a frame as files of the table at another path; a `_SUCCESS` file there says that all are written."""
     _writer(_prepared(df, table.partitions, True), table, table.partitions, None).mode("overwrite") \

@@ -145,13 +145,17 @@ class JdbcSource:
         raise ValueError(f"unknown time encoding {encoding!r}")
 
     def window_predicates(self, window: DayWindow, encoding: str, split_days: bool = True,
-                          slices_per_day: int = 1) -> list[str]:
+                          slices_per_day: int = 1, first_day: dt.date | None = None) -> list[str]:
         """One predicate per UTC day of the window on the raw time column (or one for all).
 
         `slices_per_day` cuts each day into that many equal, contiguous time ranges, so a day
-        holding a large share of the rows is read by several tasks.
+        holding a large share of the rows is read by several tasks. A snapshot is one range, or
+        is split like a window from `first_day` on, with one more range for all that is earlier.
         """
         col = EVENT_TIME
+        if window.start is None and first_day is not None and first_day < window.end:
+            return [f"{col} < {self._time_literal(first_day, encoding)}"] + self.window_predicates(
+                DayWindow(first_day, window.end), encoding, split_days, slices_per_day)
         if window.start is None:
             return [f"{col} < {self._time_literal(window.end, encoding)}"]
         if window.is_empty:
@@ -189,11 +193,12 @@ class JdbcSource:
         split_days: bool = True,
         options: dict | None = None,
         slices_per_day: int = 1,
+        first_day: dt.date | None = None,
     ) -> JdbcRead:
         encoding = encoding or self.profile.time_encoding
         opts = dict(self.options)
         opts.update(options or {})
-        preds = self.window_predicates(window, encoding, split_days, slices_per_day)
+        preds = self.window_predicates(window, encoding, split_days, slices_per_day, first_day)
         rel = self.relation(table, columns, predicate, time_field=time_field)
         return JdbcRead(self.url, rel, tuple(preds), tuple(sorted(opts.items())))
 
@@ -228,17 +233,17 @@ class JdbcSource:
         split_days: bool = True,
         options: dict | None = None,
         slices_per_day: int = 1,
+        first_day: dt.date | None = None,
     ) -> DataFrame:
         """Window (or snapshot, when the window has no start) extract, stamped in UTC and KST.
 
         Each UTC day of the window is read by its own task (or `slices_per_day` tasks). A
-        snapshot is one range, split by key when `partitionColumn` options are given. The
-        encoding defaults to the
-        vendor's (epoch seconds for MySQL, timestamps for PostgreSQL) and can be given
+        snapshot is split the same way from `first_day` on, or by key when `partitionColumn` options
+        are given; with neither, one task reads it all. The encoding defaults to the vendor's (epoch seconds for MySQL, timestamps for PostgreSQL) and can be given
         independently of the vendor.
         """
         read = self.plan_extract(table, time_field, window, columns, predicate, encoding,
-                                 split_days, options, slices_per_day)
+                                 split_days, options, slices_per_day, first_day)
         df = self.load(read)
         stamped = stamp(df, EVENT_TIME)
         payload = [c for c in df.columns if c != EVENT_TIME]

@@ -6,9 +6,8 @@
 * `running_business_day_totals` keeps per (business day, zone) totals in the state
   store and rewrites only the updated (day, zone) partitions each micro-batch, so a
   replayed batch rewrites the same values.
-* `latest_window_state` keeps the latest outcome per ledger load window; each
-  micro-batch's updated windows go to a changelog partitioned by batch id, which a
-  replay overwrites, and readers take the newest entry per window.
+* `latest_window_state` keeps a table of the latest outcome per ledger load window, into
+  which each micro-batch merges the windows it updated; a replay merges the same values.
 
 No watermark is used: state is one row per business day and zone (or per load window),
 which grows with the calendar rather than with the data, and rows of any lateness
@@ -151,25 +150,29 @@ def window_state(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _changelog(path: str):
+def _newest(states: DataFrame) -> DataFrame:
+    """The entry of each load window with the most attempts, which only grow (NULL start dates group together)."""
+    value = F.struct(*[F.col(c) for c in LATEST.fieldNames()])
+    newest = states.groupBy(*WINDOW_KEY).agg(F.max_by(value, "attempts").alias("v"))
+    return newest.select(*[F.col(f"v.{c}").cast(LATEST[c].dataType).alias(c) for c in LATEST.fieldNames()])
+
+
+def _merge_states(spark: SparkSession, path: str):
+    """Merge each micro-batch's windows into the table, which has one row per load window and so stays small."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        if LakeFS(spark, path).exists(path):
+            batch = batch.unionByName(read_latest_state(batch.sparkSession, path))
+        _newest(batch).repartition("schema_name").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("schema_name").parquet(path)
     return write
 
 
 def latest_window_state(ledger: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Keep a changelog of window states at `path`; see `read_latest_state`."""
-    writer = window_state(ledger).writeStream.outputMode("update").foreachBatch(_changelog(path))
+    """Keep one row per load window with its latest outcome at `path`, by schema; see `read_latest_state`."""
+    writer = window_state(ledger).writeStream.outputMode("update").foreachBatch(_merge_states(ledger.sparkSession, path))
     return _run(writer, checkpoint, available_now)
 
 
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
-    """The newest changelog entry of each window (NULL start dates group together).
-
-    Attempts only grow, while batch numbers start again with a new checkpoint.
-    """
-    log = spark.read.option("basePath", path).parquet(path)
-    value = F.struct(*[F.col(c) for c in LATEST.fieldNames()])
-    newest = log.groupBy(*WINDOW_KEY).agg(F.max_by(value, "attempts").alias("v"))
-    return newest.select(*[F.col(f"v.{c}").cast(LATEST[c].dataType).alias(c) for c in LATEST.fieldNames()])
+    """The latest outcome of each load window."""
+    return _newest(spark.read.schema(LATEST).option("basePath", path).parquet(path))
