@@ -9,9 +9,10 @@ anchor form a *cell* (about 70 strings), described by two hashes.
 1. Cells whose anchor gram occurs once in the corpus are unique and leave the work.
 2. Equal cells are repeated as a whole.
 3. The other cells that share an anchor gram are compared string by string: Spark samples
-   splitters and range-partitions them by the bytes from the anchor on, each task sorts its
-   strings locally by multikey quicksort (eight bytes a key), and strings next to a partition
-   boundary are compared across it.
+   splitters and range-partitions them by the bytes from the anchor on, then by document, so a
+   passage of very many documents is spread over tasks. Each task sorts its strings locally by
+   multikey quicksort (eight bytes a key), and strings of a gram that may go on in another task
+   are compared across tasks.
 
 Passages in very many documents shrink before they are shuffled: a task settles equal cells among
 its own documents and sends one of them. Joins on a hot gram can be split by adaptive execution.
@@ -244,7 +245,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _cut_cells, "doc_id long, gram long, first long, anchor int, strings int, bytes binary"), "cell-bytes")
     tasks = max(1, -(-cut.count() // CELLS_PER_TASK))
     suffix = F.expr("substring(bytes, anchor + 1)")
-    compared = stored(cut.repartitionByRange(tasks, suffix).mapInArrow(partial(_compare, packets=tasks), _COMPARED), "compared")
+    compared = stored(cut.repartitionByRange(tasks, suffix, "doc_id", "first").mapInArrow(partial(_compare, packets=tasks), _COMPARED), "compared")
     across = (compared.where("packet is not null").select("packet", "strings").repartition("packet").sortWithinPartitions("packet")
               .mapInArrow(_across, "doc_id long, frm long, to long"))
     partly = compared.where("packet is null").select("doc_id", "frm", "to")

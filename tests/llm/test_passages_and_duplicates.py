@@ -1,6 +1,7 @@
 """Repeated passages and near duplicates against brute force over small tables."""
 
 import random
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -53,6 +54,23 @@ def test_repeated_passages_go_and_nothing_else(spark, monkeypatch, parts, cells_
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected(rows)
 
 
+def test_a_passage_of_many_documents_is_spread_over_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "CELLS_PER_TASK", 50)
+    compare = repeats._compare
+
+    def counted(batches, packets):
+        batches = list(batches)
+        (tmp_path / str(uuid.uuid4())).write_text(str(sum(b.num_rows for b in batches)))
+        return compare(batches, packets)
+
+    monkeypatch.setattr(repeats, "_compare", counted)
+    rows = [(i, words(1000 + i, 30) + words(1, 80) + words(2000 + i, 30), "", 0) for i in range(400)]
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected(rows)
+    cells = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert sum(cells) >= 400 and max(cells) <= 150
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(none).collect() == []
