@@ -23,18 +23,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality_score(spark, model) >= ACCEPT)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as `row`, with a number of its own as `doc_id`. Stored, since the numbers differ when made again."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")), "numbered")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    chosen = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi")
+    """One row of each group of near duplicates: one with the smallest id, or without an id if none has any."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select("doc_id", "row.text"))
+    least = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "doc_id")).alias("least")
+    chosen = (groups.join(rows.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
+              .groupBy("component_id").agg(least).select("least.doc_id"))
+    return rows.join(chosen, "doc_id", "left_semi").select("row.*")
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once; characters cut in part go whole, as do
     replacement characters (U+FFFD)."""
-    kept = remove_repeats(docs).select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("text"))
-    columns = [F.col("kept.text") if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns]
-    return _measured(docs.alias("docs").join(kept.alias("kept"), F.col("docs.doc_id") == F.col("kept.doc_id")).select(columns))
+    rows = _numbered(docs)
+    kept = remove_repeats(rows.select("doc_id", "row.text")).select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("text"))
+    columns = [F.col("text") if name == "text" else F.col(f"row.`{name}`").alias(name) for name in docs.columns]
+    return _measured(rows.join(kept, "doc_id").select(columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

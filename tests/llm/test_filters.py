@@ -141,3 +141,18 @@ def test_stages_keep_the_columns_and_every_clean_document(spark, odd_dir):
         assert left <= ids and len(left) > 0.8 * len(ids)
     empty = docs.where("false")
     assert all(stage(spark, empty, odd_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_stages_in_turn_keep_a_repeated_row_and_one_without_id(spark, sf01):
+    docs = read_table(spark, sf01, "documents")
+    good = docs.join(read_table(spark, sf01, "labels").where("quality = 1 and toxic = 0"), "doc_id", "left_semi").where("n_chars > 1000")
+    some = good.orderBy("doc_id").limit(40).collect()
+    first, second, third, *others = [r.asDict() for r in some]
+    rows = [first, first, second | {"doc_id": None}, third | {"doc_id": others[0]["doc_id"]}, *others]  # a copy, no id, an id of two texts
+    left = spark.createDataFrame([tuple(r.values()) for r in rows], docs.schema)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        left = stage(spark, left, sf01)
+    found = Counter((r.doc_id, len(r.text) > 800) for r in left.collect())
+    assert found == Counter((r["doc_id"], True) for r in rows[1:])
+    packed = corpus_pipeline.packed(spark, left, sf01)
+    assert packed.where("doc_id is null").count() > 0
