@@ -6,7 +6,8 @@ each tree. A query walks all trees through one priority queue, nearest cell firs
 leaves it has opened cover the wanted share of the sample. Rows and queries meet by leaf, in
 blocks of bounded size, where exact cosines are computed and the best few of each query go on.
 
-Vectors that occur many times are indexed only as often as a query can return them.
+Vectors that occur many times are indexed only as often as a query can return them. The sample is
+drawn from what is indexed, so a frequent vector doesn't pass for a large share of the rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daylake.llm.blocks import read_table
+from daylake.llm.blocks import read_table, stored
 
 #: Vectors the trees are fitted on, trees, and halvings from root to leaf.
 SAMPLE, TREES, DEPTH = 20_000, 10, 6
@@ -152,10 +153,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = S
     # A vector can be returned k times at most, and once more for the query's own row.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     rows = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    fitted = usable.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+    rows = stored(rows, "vectors")
+    count = rows.count()
+    fitted = rows.orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
     forest = vectors.sparkSession.sparkContext.broadcast(Forest.fit(_unit(_matrix(fitted["embedding"].combine_chunks()))))
-    share = max(share, min(1.0, LEAST / size["count"]))
-    chunks = max(1, -(-size["count"] // (BLOCK_ROWS << DEPTH)))
+    share = max(share, min(1.0, LEAST / count))
+    chunks = max(1, -(-count // (BLOCK_ROWS << DEPTH)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -131,6 +131,19 @@ def test_neighbours(spark):
     assert nearest(few.where("false"), few).collect() == []
 
 
+def test_copies_of_one_vector_leave_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(15_000, 64))
+    vectors[3000:] = vectors[0]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(4)
+    found = {(r.query_id, r.vec_id) for r in nearest(frame, frame.where("vec_id < 3000 and vec_id % 15 = 1")).collect()}
+    unit, hits = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0
+    for query in range(1, 3000, 15):
+        near = np.round(unit @ unit[query], 12)
+        near[query] = -9
+        hits += sum((query, i) in found for i in np.lexsort((np.arange(15_000), -near))[:5].tolist())
+    assert hits >= 0.9 * 5 * 200
+
+
 def test_stages_keep_the_columns_and_every_clean_document(spark, odd_dir):
     docs = read_table(spark, odd_dir, "documents").withColumn("kept", F.lit(1)).withColumn("component_id", F.lit(2))
     ids = {r.doc_id for r in docs.select("doc_id").collect()}
