@@ -141,7 +141,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = S
 
     Both frames have a long `vec_id` and an `embedding` (array of numbers); other columns are
     ignored. A query doesn't find the row with its own id; ties go to the smaller id. Vectors that
-    are null, zero, not finite, or of another length than most take no part.
+    are null, zero, not finite, or of another length than most take no part. Each query compares at
+    least `LEAST` rows, so results are exact on tables up to that size and say nothing of larger ones.
     """
     usable = usable_vectors(vectors)
     size = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
