@@ -7,13 +7,16 @@ Tables are registered as external tables (dropping one never deletes data) named
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from daylake.functions.paths import partition_dir_value
 from daylake.functions.time import column_type, window_condition
 from daylake.model import DayWindow, LakeTable
 from daylake.sinks.fs import LakeFS
-from daylake.sinks.writers import read_options
+from daylake.sinks.writers import PUBLISHES, is_published, read_options
 
 
 def _quote(name: str) -> str:
@@ -63,7 +66,7 @@ def _sql_literal(value: str) -> str:
 
 
 def _partition_spec(partitions: tuple[str, ...], values: tuple) -> str:
-    return "PARTITION (" + ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(partitions, values)) + ")"
+    return "PARTITION (" + ", ".join(f"`{c}` = {'NULL' if v is None else _sql_literal(v)}" for c, v in zip(partitions, values)) + ")"
 
 
 def _ensure_table(spark: SparkSession, name: str, path: str, fmt: str, schema: T.StructType | None,
@@ -73,7 +76,7 @@ def _ensure_table(spark: SparkSession, name: str, path: str, fmt: str, schema: T
         ensure_database(spark, plain.split(".")[0])
     qualified = LakeFS(spark, path).qualify(path).rstrip("/")
     current = table_location(spark, name)
-    if current is not None and current.rstrip("/") == qualified:
+    if current is not None and (current.rstrip("/") == qualified or current.startswith(f"{qualified}/{PUBLISHES}/")):
         _add_columns(spark, plain, schema)
         return plain, False
     if current is not None:
@@ -154,6 +157,65 @@ def ensure_table(spark: SparkSession, table: LakeTable, schema: T.StructType) ->
     return _ensure_table(spark, table.catalog_name, table.path, table.format, schema, dict(table.options), table.partitions)[1]
 
 
+def partition_values(spark: SparkSession, table: LakeTable) -> set[tuple]:
+    """The partitions of a registered table as text, NULL as None; an unpartitioned table has the one `()`."""
+    if not table.partitions:
+        return {()}
+    rows = spark.sql(f"SHOW PARTITIONS {table.catalog_name}").collect()
+    return {tuple(partition_dir_value(part)[1] for part in row[0].split("/")) for row in rows}
+
+
+def partition_location(spark: SparkSession, table: LakeTable, values: tuple) -> str:
+    """The folder that a partition of a registered table is read from."""
+    spec = _partition_spec(table.partitions, values) if values else ""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table.catalog_name} {spec}").where("col_name = 'Location'").first()["data_type"]
+
+
+def partition_folders(spark: SparkSession, table: LakeTable, names: Iterable[str], new: str | None = None) -> dict[tuple, tuple[str, str]]:
+    """The path in a plain table (`dt_utc=2024-03-01`) and the folder of partitions, by their values.
+
+    Those that a published table doesn't have yet are placed in the folder `new`.
+    """
+    known = partition_values(spark, table) if is_published(spark, table) else None
+    values = {tuple(partition_dir_value(part)[1] for part in name.split("/")) if name else (): name for name in names}
+    plain = (table.path if known is None or new is None else new).rstrip("/")
+    return {key: (name, partition_location(spark, table, key) if key in (known or ()) else f"{plain}/{name}") for key, name in values.items()}
+
+
+def _move(spark: SparkSession, table: LakeTable, folders: dict[tuple, str | None]) -> None:
+    known = partition_values(spark, table)
+    alter = f"ALTER TABLE {table.catalog_name}"
+    new, gone = [], []
+    for values, folder in folders.items():
+        spec = _partition_spec(table.partitions, values) if values else ""
+        if folder is None:
+            gone += [spec] if values in known else []
+        elif values in known:
+            spark.sql(f"{alter} {spec} SET LOCATION {_sql_literal(folder)}")
+        else:
+            new.append(f"{spec} LOCATION {_sql_literal(folder)}")
+    for i in range(0, len(new), 500):
+        spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(new[i:i + 500])}")
+    for i in range(0, len(gone), 500):
+        spark.sql(f"{alter} DROP IF EXISTS {', '.join(gone[i:i + 500])}")
+    spark.catalog.refreshTable(table.catalog_name)
+
+
+def point_partitions(spark: SparkSession, table: LakeTable, folders: dict[tuple, str | None]) -> dict[tuple, str | None]:
+    """Read partitions from other folders, or no longer (None); returns where each was read from before.
+
+    No file is touched. If one partition can't be moved, all go back.
+    """
+    known = partition_values(spark, table)
+    before = {values: partition_location(spark, table, values) if values in known else None for values in folders}
+    try:
+        _move(spark, table, folders)
+    except BaseException:
+        _move(spark, table, before)
+        raise
+    return before
+
+
 def discover_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> str:
     """Create a catalog table from files alone, inferring schema and partitions."""
     return register_path(spark, name, path, fmt)

@@ -28,9 +28,16 @@ def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
-def epoch_seconds_of(day) -> int:
-    """Unix seconds of a UTC midnight."""
-    return int((dt.datetime.combine(as_date(day), dt.time()) - _EPOCH).total_seconds())
+def _moment(value) -> dt.datetime:
+    """A UTC wall clock as it is; a day means its midnight."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return value
+    return dt.datetime.combine(as_date(value), dt.time())
+
+
+def epoch_seconds_of(moment) -> int:
+    """Unix seconds of a UTC wall clock or midnight."""
+    return int((_moment(moment) - _EPOCH).total_seconds())
 
 
 def epoch_seconds_to_utc(col: Column, dtype: T.DataType | None = None) -> Column:
@@ -80,20 +87,20 @@ def day_of(col: Column, dtype: T.DataType) -> Column:
 
 
 def day_bound(day, dtype: T.DataType) -> Column:
-    """A literal for `day 00:00 UTC` comparable with a column of `dtype` without casting the column.
+    """A literal for `day 00:00 UTC`, or a UTC wall clock, comparable with a column of `dtype` without casting the column.
 
     Comparing the raw column with a literal of its own type lets Catalyst push the bound
     to Parquet statistics, to JDBC and to partition pruning.
     """
-    d = as_date(day)
+    d = _moment(day)
     if isinstance(dtype, T.TimestampNTZType):
         return ntz_literal(d)
     if isinstance(dtype, T.TimestampType):
-        return F.lit(dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc))
+        return F.lit(d.replace(tzinfo=dt.timezone.utc))
     if isinstance(dtype, T.DateType):
-        return F.lit(d)
+        return F.lit(as_date(day))
     if isinstance(dtype, T.StringType):
-        return F.lit(d.isoformat())
+        return F.lit(as_date(day).isoformat())
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.lit(epoch_seconds_of(d))
     if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):

@@ -64,12 +64,25 @@ def stamp_from_epoch(df: DataFrame, time_field: str) -> DataFrame:
     return stamp(df, time_field)
 
 
-def filter_by_time(df: DataFrame, start, end, timefield: str = "dt_utc") -> DataFrame:
+def at_source(df: DataFrame, time_field: str | None, window: DayWindow, offset: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Cut rows to a window of a zone's days by the stored time that their stamps were made from.
+
+    Scans can't use bounds on a stamp; they can use these. A stored date or text, or none, cuts nothing.
+    """
+    if time_field is None or isinstance(column_type(df, time_field), (T.DateType, T.StringType)):
+        return df
+    start, end = (None if day is None else dt.datetime.combine(day, dt.time()) - offset for day in (window.start, window.end))
+    return df.where(window_condition(F.col(time_field), column_type(df, time_field), start, end))
+
+
+def filter_by_time(df: DataFrame, start, end, timefield: str = "dt_utc", stamped_from: str | None = None) -> DataFrame:
     """Keep `start <= timefield < end`, then turn that column into a date in place.
 
     The comparison is made on the column as it is (text compares as text, a timestamp
-    against midnight), and the cast comes after, so a timestamp loses its time of day.
+    against midnight), and the cast comes after, so a timestamp loses its time of day. If it is a UTC
+    stamp, `stamped_from` names the column it was made from, so that the scan is cut too.
     """
+    df = at_source(df, stamped_from, DayWindow.of(start, end))
     dtype = column_type(df, timefield)
     cond = window_condition(F.col(timefield), dtype, None if start is None else as_date(start), as_date(end))
     if isinstance(dtype, T.TimestampType):
@@ -79,9 +92,9 @@ def filter_by_time(df: DataFrame, start, end, timefield: str = "dt_utc") -> Data
     return df.where(cond).withColumn(timefield, as_day)
 
 
-def filter_by_time_end(df: DataFrame, end, timefield: str = "dt_utc") -> DataFrame:
+def filter_by_time_end(df: DataFrame, end, timefield: str = "dt_utc", stamped_from: str | None = None) -> DataFrame:
     """All history before `end` on `timefield`, which becomes a date."""
-    return filter_by_time(df, None, end, timefield)
+    return filter_by_time(df, None, end, timefield, stamped_from)
 
 
 def _check_business_input(df: DataFrame, zone: str, zones) -> dt.timedelta:
@@ -110,6 +123,7 @@ def filter_by_timezone(
     end,
     zones: dict[str, dt.timedelta] | None = None,
     prune: bool = True,
+    stamped_from: str | None = None,
 ) -> DataFrame:
     """Keep rows whose `timezone` business day is in `[start, end)` and tag them.
 
@@ -117,10 +131,12 @@ def filter_by_timezone(
     other zones' day columns are dropped; the `ts_*` columns stay. With `prune`, bounds
     on `dt_utc` implied by the window are added, which keeps partition pruning on a lake
     table partitioned by `dt_utc` (rows with a NULL `dt_utc` are not cut by them).
+    `stamped_from` names the column that the day columns were made from, so that its scan is cut too.
     """
     zones = DEFAULT_ZONES if zones is None else zones
     offset = _check_business_input(df, timezone, zones)
     window = DayWindow.of(start, end)
+    df = at_source(df, stamped_from, window, offset)
     day_col = f"dt_{timezone}"
     cond = window_condition(F.col(day_col), column_type(df, day_col), window.start, window.end)
     if prune:
@@ -139,9 +155,10 @@ def filter_by_timezone_end(
     end,
     zones: dict[str, dt.timedelta] | None = None,
     prune: bool = True,
+    stamped_from: str | None = None,
 ) -> DataFrame:
     """`filter_by_timezone` with no lower bound; `bdate` is each row's own day."""
-    return filter_by_timezone(df, timezone, None, end, zones, prune)
+    return filter_by_timezone(df, timezone, None, end, zones, prune, stamped_from)
 
 
 def local_business_days(

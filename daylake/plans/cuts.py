@@ -50,13 +50,13 @@ def stamp_from_epoch_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def date_window_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stamped logs whose UTC time falls in the window, with `ts_utc` cut to its day."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
-    return filter_by_time(stamped, WINDOW.start, WINDOW.end, "ts_utc")
+    return filter_by_time(stamped, WINDOW.start, WINDOW.end, "ts_utc", "created_at")
 
 
 def date_cutoff_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stamped logs before the cutoff's UTC day, with no lower bound."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
-    return filter_by_time_end(stamped, CUTOFF, "dt_utc")
+    return filter_by_time_end(stamped, CUTOFF, "dt_utc", "created_at")
 
 
 def text_day_window_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def text_day_window_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 def business_day_window_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stamped logs of the window's KST business days, tagged with `bdate` and zone."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
-    return filter_by_timezone(stamped, "kst", WINDOW.start, WINDOW.end)
+    return filter_by_timezone(stamped, "kst", WINDOW.start, WINDOW.end, stamped_from="created_at")
 
 
 def business_day_cutoff_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stamped logs of every UTC business day before the cutoff, each tagged with its own day."""
     stamped = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
-    return filter_by_timezone_end(stamped, "utc", CUTOFF)
+    return filter_by_timezone_end(stamped, "utc", CUTOFF, stamped_from="created_at")
 
 
 def business_day_any_offset_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def business_day_any_offset_payments(spark: SparkSession, sf_dir: str) -> DataFr
 def union_by_name_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """UTC and KST business-day cuts of the same stamped payments, stacked by name."""
     stamped = stamp(read_source(spark, sf_dir, "payments"), "created_at")
-    utc = filter_by_timezone(stamped, "utc", WINDOW.start, WINDOW.end)
-    kst = filter_by_timezone(stamped, "kst", WINDOW.start, WINDOW.end)
+    utc = filter_by_timezone(stamped, "utc", WINDOW.start, WINDOW.end, stamped_from="created_at")
+    kst = filter_by_timezone(stamped, "kst", WINDOW.start, WINDOW.end, stamped_from="created_at")
     return union_by_name(utc, None, kst)
 
 

@@ -26,11 +26,13 @@ from daylake.plans.raw import (
     Lake,
     load_app_logs,
     load_payments,
+    payments_table,
     run_lake,
 )
 from daylake.publish import Ledger, typed_outcomes
-from daylake.sinks.writers import append, read_table, rebuild_table, replace_days, replace_table, write_table
+from daylake.sinks.writers import append, read_table, replace_days, write_table
 from daylake.sources.files import extract_window, read_source
+from daylake.versions import write_version
 from daylake.workspace import run_root
 
 COVERAGE_RANGE = DayWindow.of("2024-02-15", "2024-03-16")
@@ -150,8 +152,8 @@ def extract_reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = read_source(spark, sf_dir, "app_logs")
     lake = run_lake(spark, "extract_reconcile")
     counts = []
-    load_app_logs(spark, source, lake, DAILY_WINDOW, verify=lambda table: counts.append(
-        checked_reconcile(spark, source, "created_at", read_table(spark, table), DAILY_WINDOW)))
+    load_app_logs(spark, source, lake, DAILY_WINDOW, verify=lambda rows: counts.append(
+        checked_reconcile(spark, source, "created_at", rows, DAILY_WINDOW)))
     return counts[0]
 
 
@@ -232,9 +234,9 @@ def _write_again(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str
 def sink_rebuild_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A load, then a rebuild with another window: only the rebuild's rows remain."""
     payments = read_source(spark, sf_dir, "payments")
-    table = _payments_table(run_root(spark, "sink_rebuild"))
-    replace_days(spark, extract_window(payments, "created_at", DayWindow.of("2024-03-01", "2024-03-04")), table)
-    rebuild_table(spark, extract_window(payments, "created_at", DayWindow.of("2024-03-03", "2024-03-05")), table)
+    table = payments_table(run_lake(spark, "sink_rebuild"))
+    write_version(spark, extract_window(payments, "created_at", DayWindow.of("2024-03-01", "2024-03-04")), table)
+    write_version(spark, extract_window(payments, "created_at", DayWindow.of("2024-03-03", "2024-03-05")), table, "rebuild_table")
     return read_table(spark, table, PAYMENTS_STAMPED)
 
 
@@ -247,9 +249,9 @@ def sink_replace_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only the segment's rows remain; rows with no segment go with the first load.
     """
     customer = read_source(spark, sf_dir, "customer")
-    table = LakeTable(run_root(spark, "sink_replace_table"), "shop", "dl", "customer", partition_by=())
-    replace_table(spark, customer, table)
-    replace_table(spark, customer.where(F.col("c_mktsegment") == REPLACING_SEGMENT), table)
+    table = run_lake(spark, "sink_replace_table").table("shop", "dl", "customer", partition_by=())
+    write_version(spark, customer, table)
+    write_version(spark, customer.where(F.col("c_mktsegment") == REPLACING_SEGMENT), table)
     return read_table(spark, table, customer.schema)
 
 

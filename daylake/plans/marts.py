@@ -28,7 +28,7 @@ from daylake.plans.raw import (
 )
 from daylake.publish import publish
 from daylake.sinks.writers import read_table
-from daylake.sources.files import read_source
+from daylake.sources.files import extract_window, read_source
 
 ACTIVITY = T.StructType([
     T.StructField("bdate", T.DateType()),
@@ -396,7 +396,8 @@ def mart_member_activity_d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mart_active_members_d(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily, weekly and monthly active members of half a month, published and read back."""
-    logs = stamp(read_source(spark, sf_dir, "app_logs"), "created_at")
+    first = ACTIVITY_SPAN.start - dt.timedelta(days=max(ACTIVE_SPANS.values()))
+    logs = extract_window(read_source(spark, sf_dir, "app_logs"), "created_at", DayWindow(first, ACTIVITY_SPAN.end))
     table = publish_active_members(spark, run_lake(spark, "mart_active_members_d"), logs, ACTIVITY_SPAN)
     return read_table(spark, table, ACTIVE_MEMBERS)
 

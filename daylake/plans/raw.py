@@ -90,15 +90,15 @@ def members_table(lake: Lake) -> LakeTable:
 
 
 def load_app_logs(spark: SparkSession, app_logs: DataFrame, lake: Lake, window: DayWindow,
-                  clock: dt.datetime | None = None, verify: Callable[[LakeTable], None] | None = None) -> LakeTable:
+                  clock: dt.datetime | None = None, verify: Callable[[DataFrame], None] | None = None) -> LakeTable:
     """Epoch-time log source -> `shop.dl.app_logs`, replacing the window's UTC days.
 
-    `verify` looks at the written table; if it raises, the load counts as failed.
+    `verify` looks at the written rows before anybody else can; if it raises, the load has failed.
     """
     table = app_logs_table(lake)
     rows = extract_window(app_logs, "created_at", window)
     publish(spark, rows, table, window, lake.ledger, clock=clock, schema=APP_LOGS_STAMPED,
-            after=None if verify is None else lambda: verify(table))
+            check=verify)
     return table
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daylake.catalog import register_table
+from daylake.catalog import partition_folders
 from daylake.functions.time import column_type, epoch_seconds_of, ntz_literal, window_condition
 from daylake.model import DayWindow, LakeTable, as_date
 from daylake.operators.arrivals import late_arrival_days
@@ -39,10 +39,11 @@ from daylake.plans.raw import (
     payments_table,
     run_lake,
 )
-from daylake.publish import publish, recorded, write_registered
+from daylake.publish import publish, recorded
 from daylake.sinks.fs import LakeFS
-from daylake.sinks.writers import empty_days, read_table, replace_days
+from daylake.sinks.writers import read_table
 from daylake.sources.files import extract_window, read_source
+from daylake.versions import clear_unused, write_version
 
 #: The first day that Unix seconds can name; devices with a reset clock send it.
 FIRST_DAY = dt.date(1970, 1, 1)
@@ -72,16 +73,16 @@ def repair_late_rows(spark: SparkSession, app_logs: DataFrame, lake: Lake, arriv
     raw, mart = app_logs_table(lake), activity_table(lake)
     window = DayWindow(FIRST_DAY, arrived_from.date())
     arrived = app_logs.where(F.col("inserted_at") < F.lit(int(arrived_to.replace(tzinfo=dt.timezone.utc).timestamp())))
-    with recorded(spark, raw, window, lake.ledger, clock):
+    with recorded(spark, raw, window, lake.ledger, clock) as undo:
         late = {row["dt_utc"] for row in late_arrival_days(app_logs, arrived_from, arrived_to).collect()}
         rows = extract_window(arrived, "created_at", window, predicate=on_days(arrived, "created_at", late))
-        write_registered(spark, rows, raw, schema=APP_LOGS_STAMPED)
-    with recorded(spark, mart, window, lake.ledger, clock):
+        undo.callback(write_version(spark, rows, raw, schema=APP_LOGS_STAMPED))
+    with recorded(spark, mart, window, lake.ledger, clock) as undo:
         fed = {day for day in late | {day + ONE_DAY for day in late} if day < window.end}
         logs = read_table(spark, raw, APP_LOGS_STAMPED)
         logs = logs.where(on_days(logs, "dt_utc", fed | {day - ONE_DAY for day in fed}))
         rows = activity_rows(logs, window)
-        write_registered(spark, rows.where(on_days(rows, "bdate", fed)), mart, schema=ACTIVITY)
+        undo.callback(write_version(spark, rows.where(on_days(rows, "bdate", fed)), mart, schema=ACTIVITY))
     return mart
 
 
@@ -89,12 +90,12 @@ def load_payment_changes(spark: SparkSession, payments: DataFrame, lake: Lake, s
                          clock: dt.datetime | None = None) -> LakeTable:
     """Replace the raw payment days before `since` that hold a payment changed on or after it."""
     table, window = payments_table(lake), DayWindow(FIRST_DAY, as_date(since))
-    with recorded(spark, table, window, lake.ledger, clock):
+    with recorded(spark, table, window, lake.ledger, clock) as undo:
         bound = ntz_literal(window.end)
         changed = payments.where((F.col("created_at") < bound) & (F.col("updated_at") >= bound))
         days = {row["day"] for row in changed.select(F.col("created_at").cast("date").alias("day")).distinct().collect()}
         rows = extract_window(payments, "created_at", window, predicate=on_days(payments, "created_at", days))
-        write_registered(spark, rows, table, schema=PAYMENTS_STAMPED)
+        undo.callback(write_version(spark, rows, table, schema=PAYMENTS_STAMPED))
     return table
 
 
@@ -102,25 +103,26 @@ def erase_withdrawn(spark: SparkSession, members: DataFrame, lake: Lake, end,
                     clock: dt.datetime | None = None) -> int:
     """Erase the raw log rows of members who withdrew before `end`; returns how many rows went.
 
-    A day that keeps no row is overwritten by an empty file and leaves the catalog.
+    They also go from earlier versions of the table, which can't be brought back after that.
     """
     table = app_logs_table(lake)
-    with recorded(spark, table, DayWindow.cutoff(end), lake.ledger, clock):
+    with recorded(spark, table, DayWindow.cutoff(end), lake.ledger, clock) as undo:
         withdrawn = members.where(F.col("deleted_at") < F.lit(epoch_seconds_of(end))).select("member_id")
         logs = read_table(spark, table, APP_LOGS_STAMPED)
         erased = {row["dt_utc"]: row["count"] for row in
                   logs.join(withdrawn, "member_id", "left_semi").groupBy("dt_utc").count().collect()}
         kept = logs.where(on_days(logs, "dt_utc", erased)).join(withdrawn, "member_id", "left_anti").select(*logs.columns)
-        written = write_registered(spark, kept, table, schema=APP_LOGS_STAMPED).written
-        emptied = empty_days(spark, table, APP_LOGS_STAMPED, [day for day in erased if (str(day),) not in written])
-        register_table(spark, table, APP_LOGS_STAMPED, emptied)
+        if erased:
+            undo.callback(write_version(spark, kept, table, schema=APP_LOGS_STAMPED, emptied=erased))
+    clear_unused(spark, table, APP_LOGS_STAMPED)
     return sum(erased.values())
 
 
 def day_files(spark: SparkSession, table: LakeTable, window: DayWindow) -> dict[dt.date, list[int]]:
     """Sizes of the data files in each day of a table partitioned by day."""
     fs, (column,) = LakeFS(spark, table.path), table.partitions
-    return {day: list(fs.data_files(f"{table.path}{column}={day}").values()) for day in window.days()}
+    folders = partition_folders(spark, table, [f"{column}={day}" for day in window.days()])
+    return {day: list(fs.data_files(folders[str(day),][1]).values()) for day in window.days()}
 
 
 def compact_days(spark: SparkSession, table: LakeTable, schema: T.StructType, window: DayWindow,
@@ -129,22 +131,23 @@ def compact_days(spark: SparkSession, table: LakeTable, schema: T.StructType, wi
 
     Days that fit in one file are rewritten together, one task each; a larger day is spread over as
     many tasks as it needs files. A rewritten day is looked at again, as merged rows may take less
-    room. Nothing else may write to these days meanwhile; a day whose rewrite fails stays as it was.
+    room, until rewriting saves no file. Nothing else may write to these days meanwhile; a day whose
+    rewrite fails stays as it was.
     """
-    (column,) = table.partitions
+    (column,), before = table.partitions, {}
     while True:
         files = {day: (len(sizes), max(1, math.ceil(sum(sizes) / file_bytes)))
                  for day, sizes in day_files(spark, table, window).items()}
-        crowded = {day: needed for day, (found, needed) in files.items() if found > needed}
+        crowded = {day: needed for day, (found, needed) in files.items() if needed < found < before.get(day, math.inf)}
         if not crowded:
             return
+        before |= {day: files[day][0] for day in crowded}
         rows = read_table(spark, table, schema)
         small = [day for day, needed in crowded.items() if needed == 1]
-        if small:
-            replace_days(spark, rows.where(on_days(rows, column, small)).repartition(column), table, rebalance=False)
-        for day, needed in crowded.items():
-            if needed > 1:
-                replace_days(spark, rows.where(F.col(column) == F.lit(day)).repartition(needed), table, rebalance=False)
+        merged = [rows.where(on_days(rows, column, small)).repartition(column)] if small else []
+        merged += [rows.where(F.col(column) == F.lit(day)).repartition(needed) for day, needed in crowded.items() if needed > 1]
+        for part in merged:
+            write_version(spark, part, table, schema=schema, options={"maxRecordsPerFile": 0}, rebalance=False)
 
 
 def run_night(spark: SparkSession, app_logs: DataFrame, payments: DataFrame, lake: Lake, day,

@@ -1,26 +1,25 @@
 """Status ledger and audited publishing.
 
 The ledger is an append-only, typed table of load outcomes partitioned by the run's
-day. `publish` writes a frame into a lake table, registers its partitions, and only then
-records one success row; on any failure it records one failure row and re-raises the
-original error, so a publish never records both outcomes.
+day. `publish` writes a new version of a table's days, checks it, lets the catalog read it and
+then records one success row. On any failure the old rows are read again, one failure row is
+recorded and the original error is re-raised, so a publish never records both outcomes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daylake.catalog import ensure_table, register_table
 from daylake.model import DayWindow, JobInfo, LakeTable, as_date, split_table_name
-from daylake.sinks.writers import WriteResult, write_table
 from daylake.sources.schemas import LEDGER
+from daylake.versions import write_version
 
 
 def utc_now() -> dt.datetime:
@@ -58,14 +57,13 @@ class Ledger:
             .parquet(self.path)
 
     def loaded_through(self, spark: SparkSession, schema_name: str, table_name: str):
-        """Last day covered by a successful load of the table (its latest successful end - 1).
+        """Last day that a snapshot table holds (its end - 1) by its latest load; None if that failed.
 
         This is how far a snapshot table is loaded, whatever days its rows fall on.
         """
-        ok = self.read(spark).where(
-            (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name) & (F.col("status") == 1))
-        end = ok.agg(F.max("end_date").alias("e")).first()["e"]
-        return None if end is None else end - dt.timedelta(days=1)
+        loads = self.read(spark).where((F.col("schema_name") == schema_name) & (F.col("table_name") == table_name))
+        latest = loads.agg(F.max_by(F.struct("status", "end_date"), F.struct("batch_ts", -F.col("status"))).alias("l")).first()["l"]
+        return latest.end_date - dt.timedelta(days=1) if latest and latest.status == 1 else None
 
     def require_loaded_through(self, spark: SparkSession, schema_name: str, table_name: str, day) -> None:
         last = self.loaded_through(spark, schema_name, table_name)
@@ -103,30 +101,26 @@ def typed_outcomes(ledger_text: DataFrame) -> DataFrame:
 
 @contextmanager
 def recorded(spark: SparkSession, table: LakeTable, window: DayWindow, ledger: Ledger,
-             clock: dt.datetime | None = None) -> Iterator[None]:
-    """Record the work done inside as one ledger row: a success, or a failure that is raised again."""
+             clock: dt.datetime | None = None) -> Iterator[ExitStack]:
+    """Record the work done inside as one ledger row: a success, or a failure that is raised again.
+
+    Callbacks put on the yielded stack take the work back; they run if the work fails, or if its
+    success can't be recorded.
+    """
     job = JobInfo(table.schema, table.layer, table.name, window)
+    clock = clock or utc_now()
+    undo = ExitStack()
     try:
-        yield
+        yield undo
+        ledger.record(spark, job, 1, clock)
     except BaseException as error:
-        try:
-            ledger.record(spark, job, 0, clock)
-        except Exception as second:
-            error.add_note(f"the failure could not be recorded either: {second}")
+        for step, what in ((undo.close, "the old rows could not be brought back"),
+                           (lambda: ledger.record(spark, job, 0, clock), "the failure could not be recorded either")):
+            try:
+                step()
+            except Exception as second:
+                error.add_note(f"{what}: {second}")
         raise
-    ledger.record(spark, job, 1, clock)
-
-
-def write_registered(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str = "replace_days",
-                     schema: T.StructType | None = None, options: dict | None = None) -> WriteResult:
-    """Write a table and bring its catalog entry up to date.
-
-    The entry is made before the write, so a table that can't be registered keeps its old data.
-    """
-    new = ensure_table(spark, table, schema or df.schema)
-    result = write_table(spark, df, table, mode, options)
-    register_table(spark, table, schema or df.schema, None if new else result)
-    return result
 
 
 def publish(
@@ -137,25 +131,17 @@ def publish(
     ledger: Ledger,
     mode: str = "replace_days",
     clock: dt.datetime | None = None,
-    register: bool = True,
     schema: T.StructType | None = None,
     options: dict | None = None,
     before: Callable[[], None] | None = None,
-    after: Callable[[], None] | None = None,
-) -> WriteResult:
-    """Check, write, register, then record one ledger row; on failure record a failure and re-raise.
+    check: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Write a new version of the frame's days or of the whole table, and record one ledger row.
 
-    `before` checks what the load needs and `after` what it wrote: if either raises, the load
-    has failed. A table that can't be registered or written keeps its old data. Returns what
-    the write changed.
+    `before` checks what the load needs and `check` the written rows, which nobody reads yet: if
+    either raises, the load has failed. After any failure the table reads as before.
     """
-    with recorded(spark, table, window, ledger, clock):
+    with recorded(spark, table, window, ledger, clock) as undo:
         if before is not None:
             before()
-        if register:
-            result = write_registered(spark, df, table, mode, schema, options)
-        else:
-            result = write_table(spark, df, table, mode, options)
-        if after is not None:
-            after()
-    return result
+        undo.callback(write_version(spark, df, table, mode, schema, options, check))

@@ -57,6 +57,9 @@ READ_OPTIONS = {
     "json": dict(WRITE_OPTIONS["json"], mode="FAILFAST"),
 }
 
+#: Folder in a table's own that holds its published versions; the catalog says which partition is read from where.
+PUBLISHES = "_publishes"
+
 MODES = ("replace_days", "replace_table", "rebuild_table", "append", "ignore", "error")
 
 
@@ -79,6 +82,16 @@ def _prepared(df: DataFrame, parts: tuple[str, ...], rebalance: bool) -> DataFra
     return df.hint("rebalance", *parts) if (parts and rebalance) else df
 
 
+def is_published(spark: SparkSession, table: LakeTable) -> bool:
+    """Whether the table has published versions, so that only its catalog entry tells which files count."""
+    return LakeFS(spark, table.path).exists(table.path + PUBLISHES)
+
+
+def _in_place(spark: SparkSession, table: LakeTable) -> None:
+    if is_published(spark, table):
+        raise ValueError(f"{table.catalog_name} is published in versions; write it with daylake.publish")
+
+
 def _writer(df: DataFrame, table: LakeTable, parts: tuple[str, ...], options: dict | None):
     w = df.write.format(table.format).options(**write_options(table.format, dict(table.options)))
     w = w.options(**(options or {}))
@@ -153,6 +166,7 @@ def replace_days(spark: SparkSession, df: DataFrame, table: LakeTable,
     parts = table.partitions
     if not parts:
         return replace_table(spark, df, table, options)
+    _in_place(spark, table)
     prepared, observation = _observed(_prepared(df, parts, rebalance), parts)
     (
         _writer(prepared, table, parts, options)
@@ -173,6 +187,7 @@ def replace_days(spark: SparkSession, df: DataFrame, table: LakeTable,
 def _swap_in(spark: SparkSession, df: DataFrame, table: LakeTable, parts: tuple[str, ...],
              options: dict | None, rebalance: bool) -> WriteResult:
     """Write a hidden sibling of the table, then move it into place."""
+    _in_place(spark, table)
     target = table.path.rstrip("/")
     parent, _, name = target.rpartition("/")
     token = uuid.uuid4().hex
@@ -213,6 +228,7 @@ def rebuild_table(spark: SparkSession, df: DataFrame, table: LakeTable,
 def append(spark: SparkSession, df: DataFrame, table: LakeTable,
            options: dict | None = None, rebalance: bool = True) -> WriteResult:
     """Add rows; nothing is deleted. An explicit partition list is used as given."""
+    _in_place(spark, table)
     parts = table.partitions
     if not parts:
         _writer(df, table, parts, options).mode("append").save(table.path)
@@ -234,9 +250,9 @@ def empty_days(spark: SparkSession, table: LakeTable, schema: T.StructType, days
     return WriteResult(frozenset(), tuple(emptied))
 
 
-def stage_files(df: DataFrame, table: LakeTable, path: str) -> None:
+def stage_files(df: DataFrame, table: LakeTable, path: str, options: dict | None = None, rebalance: bool = True) -> None:
     """Write a frame as files of the table at another path; a `_SUCCESS` file there says that all are written."""
-    _writer(_prepared(df, table.partitions, True), table, table.partitions, None).mode("overwrite") \
+    _writer(_prepared(df, table.partitions, rebalance), table, table.partitions, options).mode("overwrite") \
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
 
 
@@ -267,22 +283,31 @@ def write_table(spark: SparkSession, df: DataFrame, table: LakeTable, mode: str
     raise ValueError(f"unknown write mode {mode!r}; use one of {MODES}")
 
 
-def read_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None,
+def read_files(spark: SparkSession, table: LakeTable, path: str, schema: T.StructType | None = None,
                options: dict | None = None) -> DataFrame:
-    """Read a lake table from storage; with a schema, columns come back in its order and types
-    (and a table never written reads as empty)."""
+    """Read files in a table's format and layout from any folder."""
     reader = spark.read.format(table.format).options(**read_options(table.format, dict(table.options)))
     reader = reader.options(**(options or {}))
     if table.partitions:
-        reader = reader.option("basePath", table.path)
-    if schema is not None:
-        if not LakeFS(spark, table.path).exists(table.path):
-            return spark.createDataFrame([], schema)
-        return reader.schema(schema).load(table.path).select(*schema.fieldNames())
-    return reader.load(table.path)
+        reader = reader.option("basePath", path)
+    return reader.load(path) if schema is None else reader.schema(schema).load(path).select(*schema.fieldNames())
+
+
+def read_table(spark: SparkSession, table: LakeTable, schema: T.StructType | None = None,
+               options: dict | None = None) -> DataFrame:
+    """Read a lake table, by name if it is published in versions, else from storage.
+
+    With a schema, columns come back in its order (and a table never written reads as empty).
+    """
+    if is_published(spark, table):
+        rows = spark.table(table.catalog_name)
+        return rows if schema is None else rows.select(*schema.fieldNames())
+    if schema is not None and not LakeFS(spark, table.path).exists(table.path):
+        return spark.createDataFrame([], schema)
+    return read_files(spark, table, table.path, schema, options)
 
 
 __all__ = [
-    "DEFAULT_PARTITION_NAME", "MODES", "WriteResult", "append", "read_options",
+    "DEFAULT_PARTITION_NAME", "MODES", "PUBLISHES", "WriteResult", "append", "is_published", "read_files", "read_options",
     "read_table", "rebuild_table", "replace_days", "replace_table", "write_options", "write_table",
 ]

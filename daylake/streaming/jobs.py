@@ -16,16 +16,19 @@ which grows with the calendar rather than with the data, and rows of any latenes
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daylake.catalog import register_path
+from daylake.catalog import partition_folders, point_partitions, register_path
 from daylake.model import LakeTable
 from daylake.operators.days import both_zone_days, stamp
 from daylake.operators.ledger import WINDOW_KEY
 from daylake.sinks.fs import LakeFS
-from daylake.sinks.writers import stage_files
+from daylake.sinks.writers import PUBLISHES, is_published, stage_files
+from daylake.versions import LANDED
 
 TOTALS = T.StructType([
     T.StructField("bdate", T.DateType()),
@@ -74,7 +77,8 @@ def _run(writer, checkpoint: str, available_now: bool):
 def _landing(spark: SparkSession, table: LakeTable, checkpoint: str):
     """Append each micro-batch to the table exactly once.
 
-    A batch is first written whole under the checkpoint, then its files are moved into the table.
+    A batch is first written whole under the checkpoint, then its files are moved into the table, to
+    where the catalog reads each day from if days of it were published.
     A batch that is run again after a stop keeps what it had written, and moves only the files
     that are still there.
     """
@@ -83,10 +87,16 @@ def _landing(spark: SparkSession, table: LakeTable, checkpoint: str):
         fs = LakeFS(spark, staged)
         if not fs.exists(f"{staged}/_SUCCESS"):
             stage_files(batch, table, staged)
-        for name in fs.data_files(staged):
-            target = table.path.rstrip("/") + "/" + name
-            fs.make_folder(target.rpartition("/")[0])
-            fs.rename(f"{staged}/{name}", target)
+        names = list(fs.data_files(staged))
+        landed = fs.qualify(f"{table.path}{PUBLISHES}/{LANDED}/{zlib.crc32(checkpoint.encode())}-{batch_id}")
+        folders = partition_folders(spark, table, {name.rpartition("/")[0] for name in names}, landed)
+        place = dict(folders.values())
+        for name in names:
+            folder, _, file = name.rpartition("/")
+            fs.make_folder(place[folder])
+            fs.rename(f"{staged}/{name}", f"{place[folder]}/{file}")
+        if is_published(spark, table):
+            point_partitions(spark, table, {values: folder for values, (_, folder) in folders.items()})
     return write
 
 
@@ -99,7 +109,7 @@ def land_stream(spark: SparkSession, rows: DataFrame, time_field: str, table: La
     """
     stamped = stamp(rows.where(F.col(time_field).isNotNull()), time_field)
     query = _run(stamped.writeStream.foreachBatch(_landing(spark, table, checkpoint)), checkpoint, available_now)
-    if register and available_now:
+    if register and available_now and not is_published(spark, table):
         register_path(spark, table.catalog_name, table.path, table.format, stamped.schema,
                       partitions=table.partitions)
     return query

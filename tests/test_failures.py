@@ -5,8 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from daylake.catalog import register_table
-from daylake.model import DayWindow, LakeTable, as_date
+from daylake.model import DayWindow, JobInfo, LakeTable, as_date
 from daylake.operators.quality import invalid_payloads
 from daylake.plans.lakeops import catalog_table_scan, checked_reconcile
 from daylake.plans.marts import publish_activity
@@ -76,19 +75,19 @@ def test_a_load_that_does_not_reconcile_fails_in_the_ledger(spark, sf001):
     lake, source = run_lake(spark, "reconcile"), read_source(spark, sf001, "app_logs")
     fewer = source.where("log_id % 2 = 0")
     with pytest.raises(Exception, match="landed rows differ"):
-        load_app_logs(spark, fewer, lake, WINDOW, verify=lambda table: checked_reconcile(
-            spark, source, "created_at", read_table(spark, table), WINDOW))
+        load_app_logs(spark, fewer, lake, WINDOW, verify=lambda rows: checked_reconcile(
+            spark, source, "created_at", rows, WINDOW))
     assert [r.status for r in lake.ledger.read(spark).collect()] == [0]
 
 
-def test_the_first_error_is_raised_when_the_ledger_fails_too(spark, lake_root):
+def test_the_first_error_is_raised_when_the_ledger_fails_too(spark):
     class Broken:
         def record(self, *_):
             raise OSError("ledger is away")
 
     bad = frame(spark, (1, "2024-03-01")).withColumn("id", F.raise_error(F.lit("first failure")).cast("long"))
     with pytest.raises(Exception, match="first failure") as caught:
-        publish(spark, bad, LakeTable(lake_root, "shop", "dl", "x"), WINDOW, Broken(), register=False)
+        publish(spark, bad, run_lake(spark, "broken").table("shop", "dl", "x"), WINDOW, Broken())
     assert "ledger is away" in caught.value.__notes__[0]
 
 
@@ -130,3 +129,11 @@ def test_only_whole_json_values_are_valid_payloads(spark):
     logs = spark.createDataFrame([(i, 1, "view", 1709280000, t) for i, t in enumerate(texts)],
                                  "log_id long, member_id long, action string, created_at long, payload string")
     assert sorted(r.log_id for r in invalid_payloads(logs, WINDOW).collect()) == [1, 2, 4]
+
+
+def test_a_snapshot_whose_latest_load_failed_is_not_loaded(spark):
+    lake = run_lake(spark, "snapshot")
+    job = JobInfo("shop", "dl", "members", DayWindow.cutoff("2024-03-16"))
+    for day, status, last in ((1, 1, dt.date(2024, 3, 15)), (2, 0, None), (3, 1, dt.date(2024, 3, 15)), (3, 0, None)):
+        lake.ledger.record(spark, job, status, dt.datetime(2024, 3, day))
+        assert lake.ledger.loaded_through(spark, "shop", "members") == last

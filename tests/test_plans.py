@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from daylake.model import DayWindow
+from daylake.plans import cuts
 from daylake.operators.steplogs import step_durations
 from daylake.plans.flagship import WINDOW, land_events, summarize_business_days
 from daylake.plans.marts import member_activity_rows
@@ -39,3 +42,11 @@ def test_step_duration_windows_are_bounded_by_blocks(spark, sf001):
     assert len(windows) == 2
     line_window = [w for w in windows if "block" in w]
     assert line_window and all("log_key" in w and "step" in w for w in windows)
+
+
+@pytest.mark.parametrize("job, bounds", [
+    (cuts.date_window_logs, (1709251200, 1709510400)), (cuts.business_day_window_logs, (1709251200 - 32400, 1709510400 - 32400)),
+    (cuts.date_cutoff_logs, (1708387200,)), (cuts.business_day_cutoff_logs, (1708387200,))])
+def test_day_cuts_reach_the_scan(spark, sf001, job, bounds):
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", job(spark, sf001)._jdf.queryExecution().toString()).group(1)
+    assert all(f"(created_at,{bound})" in pushed for bound in bounds), pushed

@@ -43,8 +43,8 @@ def test_erasure_empties_a_day_and_leaves_guests(spark):
     assert upkeep.erase_withdrawn(spark, gone, lake, "2024-03-16") == 0
 
 
-def test_compaction_keeps_rows_and_settles(spark, lake_root):
-    table = LakeTable(lake_root, "shop", "dl", "app_logs")
+def test_compaction_keeps_rows_and_settles(spark):
+    table = app_logs_table(run_lake(spark, "compact"))
     for i in range(6):
         append(spark, stamp(logs(spark, (i, 7, MARCH_1 + i % 2 * DAY, MARCH_1), (i, 7, MARCH_1, MARCH_1)), "created_at"), table)
     rows = ids(read_table(spark, table, APP_LOGS_STAMPED))
