@@ -34,8 +34,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     """The storage location of a catalog table, or None when there is no such table."""
     if not spark.catalog.tableExists(name.replace("`", "")):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    return next((row["data_type"] for row in rows if row["col_name"] == "Location"), None)
 
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
@@ -168,7 +168,8 @@ def partition_values(spark: SparkSession, table: LakeTable) -> set[tuple]:
 def partition_location(spark: SparkSession, table: LakeTable, values: tuple) -> str:
     """The folder that a partition of a registered table is read from."""
     spec = _partition_spec(table.partitions, values) if values else ""
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {table.catalog_name} {spec}").where("col_name = 'Location'").first()["data_type"]
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table.catalog_name} {spec}").collect()
+    return next(row["data_type"] for row in rows if row["col_name"] == "Location")
 
 
 def partition_folders(spark: SparkSession, table: LakeTable, names: Iterable[str], new: str | None = None) -> dict[tuple, tuple[str, str]]:

@@ -29,6 +29,7 @@ from daylake.operators.days import (
 from daylake.operators.freshness import freshness_frame
 from daylake.operators.partitions import partition_values as distinct_partitions
 from daylake.sources.files import extract_window, read_source
+from daylake.sources.ranges import range_sizes
 
 WINDOW = DayWindow.of("2024-03-01", "2024-03-04")
 CUTOFF = dt.date(2024, 2, 20)
@@ -172,3 +173,8 @@ def orders_customer_joined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One month of orders joined to their customer, stamped in UTC and KST."""
     return orders_with_customers(read_source(spark, sf_dir, "orders"),
                                  read_source(spark, sf_dir, "customer"), ORDERS_WINDOW)
+
+
+def balanced_time_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log source in at most 16 ranges of event time of similar size, as for a parallel read."""
+    return range_sizes(read_source(spark, sf_dir, "app_logs"), "created_at", 16)

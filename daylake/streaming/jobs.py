@@ -115,6 +115,23 @@ def land_stream(spark: SparkSession, rows: DataFrame, time_field: str, table: La
     return query
 
 
+def land_once(spark: SparkSession, deliveries: DataFrame, time_field: str, key: str, table: LakeTable, late: LakeTable,
+              checkpoint: str, hours: int = 24) -> None:
+    """Land each key of a stream of repeated deliveries once, and report the copies that come late.
+
+    A delivery (`delivered_at`) more than `hours` after its row arrived (`inserted_at`, both Unix seconds) is a late copy:
+    it is appended to `late` and not landed. Keys are remembered for that long only, so the state is
+    bounded by the deliveries of a few such spans. Deliveries have to come about in order, those of one batch in any.
+    """
+    is_late = F.col("delivered_at") > F.col("inserted_at") + hours * 3600
+    timed = deliveries.where(F.col(time_field).isNotNull())
+    columns = [name for name in deliveries.columns if name != "delivered_at"]
+    first = (timed.where(~is_late).withColumn("delivered", F.timestamp_seconds("delivered_at"))
+             .withWatermark("delivered", f"{hours} hours").dropDuplicatesWithinWatermark([key]).select(*columns))
+    land_stream(spark, first, time_field, table, f"{checkpoint}/land")
+    land_stream(spark, timed.where(is_late), time_field, late, f"{checkpoint}/late")
+
+
 def business_day_totals(rows: DataFrame, time_field: str) -> DataFrame:
     """Streaming aggregate: events, purchases and purchase amount per business day and zone."""
     stamped = stamp(rows.where(F.col(time_field).isNotNull()).select(time_field, "amount"), time_field)
