@@ -39,12 +39,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that occur more than once; characters cut in part go whole, as do
-    replacement characters (U+FFFD)."""
+    """All documents, without the passages that occur more than once. Where one goes, characters cut in part go
+    whole, as do replacement characters (U+FFFD)."""
     rows = _numbered(docs)
-    kept = remove_repeats(rows.select("doc_id", "row.text")).select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("text"))
-    columns = [F.col("text") if name == "text" else F.col(f"row.`{name}`").alias(name) for name in docs.columns]
-    return _measured(rows.join(kept, "doc_id").select(columns))
+    others = F.struct(F.lit(0).alias("text"), *[F.col(f"row.`{name}`").alias(name) for name in docs.columns if name != "text"])
+    found = remove_repeats(rows.select("doc_id", "row.text", others.alias("row")), ("row",))
+    kept = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") == 0, kept).otherwise(F.replace(kept, F.lit("\ufffd"), F.lit("")))
+    return _measured(found.select([text.alias("text") if name == "text" else F.col(f"row.`{name}`").alias(name) for name in docs.columns]))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

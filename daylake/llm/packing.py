@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daylake.llm.blocks import read_table
 from daylake.llm.subwords import SubwordEncoder
@@ -37,7 +38,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 1024
+    segments: int = 4096
     loss_tokens: int = 4096
 
     def __post_init__(self):
@@ -114,25 +115,24 @@ def pack(examples: Iterator[tuple[object, int, int]], limits: Limits) -> Iterato
 
 
 def _sequences(documents: Iterator[tuple[int, np.ndarray]], limits: Limits) -> Iterator[list[tuple]]:
-    """Sequences of pieces (document, start, ids) of texts that may be cut anywhere."""
+    """Sequences of pieces (document, start, ids, the document's number of ids) of texts that may be cut anywhere."""
     pool, bounds, placed = Pool(), limits.vector(), {}
     room = min(limits.tokens, limits.loss_tokens)
 
     def taken(chosen):
         for key, tokens in chosen:
-            doc, ids, start = placed[key]
-            placed[key] = doc, ids, start + tokens
-            if start + tokens == len(ids):
-                del placed[key]
-            yield doc, start, tokens, ids
+            doc, total, ids = placed.pop(key)
+            if tokens < len(ids):
+                placed[key] = doc, total, ids[tokens:]
+            yield doc, total - len(ids), ids[:tokens], total
 
     for key, (doc, ids) in enumerate(documents):
         total = len(ids)
         start = total // room * room  # whole sequences of a long text stand alone
         for at in range(0, start, room):
-            yield [(doc, at, room, ids)]
+            yield [(doc, at, ids[at : at + room], total)]
         if start < total:
-            placed[key] = doc, ids, start
+            placed[key] = doc, total, ids[start:].copy()  # only what waits is kept
             pool.add(key, total - start, total - start)
         if len(pool) >= POOL:
             yield list(taken(pool.fill(bounds, cut=True)))
@@ -163,10 +163,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits
         rows = []
         for pieces in _sequences(documents(), limits):
             offset = 0
-            for doc, start, length, ids in pieces:
-                own = ids[start : start + length].tobytes()
-                rows.append((doc, start, length, zlib.crc32(own), len(ids), sequence, offset, own))
-                offset += length
+            for doc, start, ids, total in pieces:
+                own = ids.tobytes()
+                rows.append((doc, start, len(ids), zlib.crc32(own), total, sequence, offset, own))
+                offset += len(ids)
             sequence += 1
             if len(rows) >= 2000:
                 yield _batch(rows)
@@ -177,6 +177,23 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
+def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Pack whole instruction examples by their own numbers of `tokens` and `loss_tokens`.
+
+    `examples` has a long `example_id` too; other columns are ignored, repeated rows are packed once each and null
+    numbers count as 0. Returns `example_id`, `sequence_id` and `segment` (its place there, from 0). An example over a limit by itself fails the job.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for number, chosen in enumerate(pack(rows, limits), TaskContext.get().partitionId() << 32):
+            names = [name for name, _ in chosen]
+            yield pa.record_batch([pa.array(names, pa.int64()), pa.array([number] * len(names), pa.int64()), pa.array(range(len(names)), pa.int64())],
+                                  names=["example_id", "sequence_id", "segment"])
+
+    counts = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in ("tokens", "loss_tokens")]
+    return examples.select("example_id", *counts).mapInArrow(run, "example_id long, sequence_id long, segment long")
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int64()] * 7 + [pa.binary()]
     return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],

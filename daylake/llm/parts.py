@@ -3,7 +3,7 @@
 Tokenizers treat the text on either side of a blank apart, so a text's ids are those of its parts
 put together. Parts repeat far more often than texts do. Each worker keeps the ids of the parts it
 has met in a hash table of bounded size, looks all parts of a block up at once, and has only new
-ones encoded.
+ones encoded. What it finds is compared with the part's own bytes, so equal hashes do no harm.
 """
 
 from __future__ import annotations
@@ -62,6 +62,7 @@ class PartTable:
         self._keys, self._values = np.zeros(self._slots, np.uint64), np.zeros(self._slots, np.int32)
         self._count, self._used = 0, 0
         self._places, self._sizes, self._ids = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32)
+        self._ends, self._text = np.zeros(1024, np.int64), np.zeros(4096, np.uint8)
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each part, or -1."""
@@ -75,9 +76,9 @@ class PartTable:
             rest, slot = rest[on], (slot[on] + np.uint64(1)) & mask
         return found
 
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        """Add distinct new parts; of those that want one slot, one gets it and the others go on."""
-        encoded = self._encode(parts)
+    def _add(self, parts: list[bytes]) -> np.ndarray:
+        """Keep the ids and bytes of new parts; returns their numbers."""
+        encoded = self._encode([part.decode() for part in parts])
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         ids = np.frombuffer(b"".join(encoded), "<u4")
         numbers = self._count + np.arange(len(parts))
@@ -85,7 +86,29 @@ class PartTable:
         self._ids = _grown(self._ids, self._used + len(ids))
         self._places[numbers], self._sizes[numbers] = self._used + np.cumsum(sizes) - sizes, sizes
         self._ids[self._used : self._used + len(ids)] = ids
+        before, text = int(self._ends[self._count - 1]) if self._count else 0, np.frombuffer(b"".join(parts), np.uint8)
+        self._ends, self._text = _grown(self._ends, numbers[-1] + 1), _grown(self._text, before + len(text))
+        self._ends[numbers] = before + np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        self._text[before : before + len(text)] = text
         self._count, self._used = self._count + len(parts), self._used + len(ids)
+        return numbers
+
+    def _others(self, found: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The parts that aren't what was found for their hash."""
+        sizes = ends - starts
+        kept = self._ends[found] - np.where(found > 0, self._ends[found - 1], 0)
+        same = np.flatnonzero(kept == sizes)
+        total = np.append(0, np.cumsum(sizes[same]))
+        step = np.arange(total[-1])
+        differs = data[np.repeat(starts[same] - total[:-1], sizes[same]) + step] != self._text[
+            np.repeat(self._ends[found[same]] - sizes[same] - total[:-1], sizes[same]) + step]
+        wrong = kept != sizes
+        wrong[same[np.searchsorted(total, np.flatnonzero(differs), "right") - 1]] = True
+        return np.flatnonzero(wrong)
+
+    def _learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+        """Add distinct new parts; of those that want one slot, one gets it and the others go on."""
+        numbers = self._add(parts)
         mask = np.uint64(self._slots - 1)
         slot = hashes & mask
         while len(hashes):
@@ -113,8 +136,11 @@ class PartTable:
                     self._slots *= 2
                     self._clear()
                 at, raw = new[first], data.tobytes()
-                self._learn(distinct, [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+                self._learn(distinct, [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
                 found = self._find(hashes)
+            others = self._others(found, data, starts, ends)
+            if len(others):
+                found[others] = self._add([data[a:b].tobytes() for a, b in zip(starts[others].tolist(), ends[others].tolist())])
             sizes = self._sizes[found]
             total = np.append(0, np.cumsum(sizes))
             ids = self._ids[np.repeat(self._places[found] - total[:-1], sizes) + np.arange(total[-1])]

@@ -1,8 +1,8 @@
 """Personal data in whole texts: fixed patterns, and a semi-Markov conditional random field.
 
 Patterns find well-formed e-mail addresses, IP addresses, card and phone numbers. The random
-field adds what they miss, such as phone numbers without a country code or two card numbers in
-a row. It scores whole candidate spans (digits, grouping, checksum, what stands around them) and a
+field adds what they miss, such as phone numbers without a country code, two card numbers in
+a row or addresses with letters beyond ASCII. It scores whole candidate spans (digits, grouping, checksum, what stands around them) and a
 dynamic programme over bounded spans chooses boundaries and kinds together. It is trained when
 first used, from the small table of made-up sentences below.
 """
@@ -32,6 +32,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+# Text without blanks around a sign that a name could stand before.
+_ADDRESS = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]+")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 
 #: Made-up sentences; {kind:...} marks a span to find.
@@ -51,15 +53,18 @@ cards {card:4012888888881881}, {card:4111111111111111}
 the number {card:378282246310005} is a test card
 write to {email:ann.lee@mail.test} soon
 {email:info@shop.example.test}, or visit
+schreib an {email:käthe@bücher.test} bald
+frag sie ({email:jörg@wäsche.test}), oder ruf an
+{email:zoë.ruiz@correo.ejemplo.test} ou {email:rené@café.test}
 mail {email:bob_77@host9.example.test} and {email:c-d@x.test}
 server {ip:192.0.2.17} is down
 from {ip:198.51.100.4} to {ip:203.0.113.250} in
 open 2024-03-01 to 2024-04-15 daily
 invoice 20240301 was 1,250,000 won
 version 4.0.12 of 2023 came out
-CC BY-NC 4.0. and Version 2.0.
-token = "04dbebab91ab85687d33eeaaf9ac699e20461155"
-secret 908038b7daaf91e730d2f5121 end
+release 2.0. follows release 1.9.
+checksum 00112233445566778899aabbccddeeff ends
+build 1234567f of 7654321a passed
 order 1234567890123456 shipped
 at 10:30 on 12.05.2021 we met
 pages 101-120 and 200-255 of 1998
@@ -72,6 +77,8 @@ values 12 15 19 22 31 44 in a row
 reference 8800 1234 5678 9012 4 closed
 built 2019/11/30 with 300 parts
 user@home and a@b are no addresses
+@everyone look, and thanks @ann
+buy 3 @ 4.50 each
 """.strip().splitlines()
 
 
@@ -92,7 +99,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
             after = domain.end()
         at = text.find("@", max(at + 1, after))
     if _DIGIT.search(text):
-        found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and luhn(digits):
@@ -101,6 +108,12 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=_order)
 
 
+def _is_byte(number: str) -> bool:
+    """Whether ASCII digits, of any number, are at most 255."""
+    number = number.lstrip("0")
+    return len(number) < 4 and int(number or 0) < 256
+
+
 def _order(span: tuple[int, int, str]) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
@@ -119,7 +132,7 @@ def _trailing_local(text: str, start: int, end: int) -> str:
 def _features(text: str, start: int, end: int) -> list[str]:
     """What a whole span looks like, whatever its kind."""
     span = text[start:end]
-    digits = "".join(filter(str.isdigit, span))
+    digits = re.sub("[^0-9]+", "", span)
     before, after = text[start - 1 : start], text[end : end + 1]
     word = re.findall(r"[^\W\d_]+", text[max(0, start - AROUND) : start].lower())[-1:]
     groups = [len(g) for g in re.findall(r"[0-9]+", span)]
@@ -130,13 +143,13 @@ def _features(text: str, start: int, end: int) -> list[str]:
         out.append(f"word:{word[0]}")
     if 14 <= len(digits) <= 19 and luhn(digits):
         out.append("checksum")
-    if len(groups) == 4 and span.count(".") == 3 and max(groups) < 4 and all(int(g) < 256 for g in span.split(".") if g.isdigit()):
+    if len(groups) == 4 and span.count(".") == 3 and all(map(_is_byte, re.findall("[0-9]+", span))):
         out.append("four numbers")
     if 9 < len(digits) < 16 and groups[-1] == 4 and "@" not in span:
         out.append("ends in four")
     if span[0] == "(" and ")" in span:
         out.append("area code")
-    if re.fullmatch(r"[^@\s]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", span):
+    if re.fullmatch(r"[^@\s]+@[\w-]+(\.[\w-]+)+", span):
         out.append("address")
     return out
 
@@ -156,7 +169,7 @@ def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[i
         digits, at = 0, False
         for j in range(i + 1, min(len(cuts), i + LONGEST + 1)):
             token = text[cuts[j - 1] : cuts[j]]
-            if "\n" in token or (not at and first not in "(+" and not first.isdigit() and token.isspace()):
+            if at and (token == "@" or token.isspace()) or "\n" in token or (not at and first not in "(+" and not first.isdigit() and token.isspace()):
                 break
             digits += len(token) if token[0].isdigit() else 0
             at = at or token == "@"
@@ -259,8 +272,25 @@ def default_field() -> SpanField:
     return train(EXAMPLES)
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Where enough digits stand close together to hold personal data, with what is around them."""
+def _stretches(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Where personal data may stand that isn't known yet: around digits that stand close together, and signs of an address."""
+    found = []
+    for start, end in _numbers(text):
+        if not any(a <= start and b >= end for a, b, _ in known):
+            found.append((max(0, start - 2), min(len(text), end + 1)))
+    if "@" in text:
+        found += [m.span() for m in _ADDRESS.finditer(text) if not any(a < m.end() and m.start() < b for a, b, _ in known)]
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of at least seven digits with small gaps."""
     start = end = digits = None
     for m in re.finditer(r"[0-9]+", text):
         if end is not None and m.start() - end <= 4:
@@ -277,10 +307,7 @@ def find_personal_data(text: str, field: SpanField) -> list[tuple[int, int, str]
     """All spans (start, end, kind) in code points: the pattern ones, and those the field adds beside them."""
     spans = base_spans(text)
     added = []
-    for start, end in _stretches(text):
-        start, end = max(0, start - 2), min(len(text), end + 1)
-        if any(a <= start + 2 and b >= end - 1 for a, b, _ in spans):
-            continue
+    for start, end in _stretches(text, spans):
         added += [s for s in field.decode(text, start, end) if not any(s[0] < b and a < s[1] for a, b, _ in spans)]
     return sorted(spans + added, key=_order)
 

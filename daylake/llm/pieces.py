@@ -163,7 +163,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text with begin and end, as little-endian unsigned 32-bit integers; null is the empty text."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # The library's sign for a blank counts as one in a text too.
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), BLANK, " ")
         led = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
         for ids in self._table.encode(pc.if_else(pc.equal(texts, ""), texts, led)):
             yield np.concatenate([self._begin, ids, self._end]).tobytes()

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daylake.llm.blocks import Block, SpanHash, read_table, stored, text_blocks
 
@@ -52,6 +53,16 @@ def _least_of_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - step)], values[width - step :])
 
 
+def _anchors(grams: np.ndarray, reach: int = 1 << 27) -> np.ndarray:
+    """Where the least gram of each string stands, the first of equal ones; positions count from every `reach` strings on."""
+    width, found = SPAN - GRAM + 1, []
+    for at in range(0, len(grams) - width + 1, reach):
+        part = grams[at : at + reach + width - 1]
+        ranked = ((part >> _POSITION_BITS) << _POSITION_BITS) | np.arange(len(part), dtype=np.uint64)
+        found.append((_least_of_windows(ranked, width) & np.uint64((1 << 28) - 1)).astype(np.int64) + at)
+    return np.concatenate(found)
+
+
 def block_cells(block: Block) -> tuple[np.ndarray, ...]:
     """Document index, first string, number of strings, anchor offset, gram hash and cell hash."""
     none = np.zeros(0, np.int64)
@@ -59,9 +70,7 @@ def block_cells(block: Block) -> tuple[np.ndarray, ...]:
         return (none,) * 6
     hashes = SpanHash(block.data)
     grams = hashes.grams(GRAM)
-    here = np.arange(len(grams), dtype=np.uint64)
-    ranked = ((grams >> _POSITION_BITS) << _POSITION_BITS) | here
-    anchors = (_least_of_windows(ranked, SPAN - GRAM + 1) & np.uint64((1 << 28) - 1)).astype(np.int64)
+    anchors = _anchors(grams)
     begins = np.zeros(len(anchors) + 1, bool)
     begins[1:-1] = anchors[1:] != anchors[:-1]
     begins[block.bounds[block.bounds < len(anchors)]] = True
@@ -263,6 +272,7 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the spans (third column) out of the texts (second); further columns are passed on."""
     for batch in batches:
         rows = []
         for text, spans in zip(batch.column(1), batch.column(2)):
@@ -276,20 +286,21 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(data), sum(b - a for a, b in gone), len(gone), b"".join(kept)))
         size, removed, spans, kept = zip(*rows) if rows else ((), (), (), ())
         yield pa.record_batch([batch.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()),
-                               pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                               pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), *batch.columns[3:]],
+                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Each document's bytes without repeated passages.
+def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's bytes without repeated passages, and the `carried` columns as they are.
 
     Returns `doc_id`, `n_bytes`, `n_removed`, `n_spans` (maximal removed runs) and the remaining
-    bytes `kept`. Null text counts as empty; an empty table gives no rows. Every occurrence of a
+    bytes `kept`. Ids have to be unique. Null text counts as empty; an empty table gives no rows. Every occurrence of a
     repeated passage goes, the first included.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("frm", "to")).alias("spans"))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    kept = [T.StructField(name, T.LongType()) for name in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())]
+    return (docs.select("doc_id", "text", *carried).join(spans, "doc_id", "left").select("doc_id", "text", "spans", *carried)
+            .mapInArrow(_strip, T.StructType([*kept, *docs.select(*carried).schema])))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from daylake.llm.blocks import word_spans
@@ -23,12 +24,13 @@ _loaded: dict[str, SubwordEncoder] = {}
 
 
 class SubwordEncoder:
-    """Encodes like `Tokenizer.encode(text, add_special_tokens=False)`; special tokens' names are plain text."""
+    """Encodes exactly like `Tokenizer.encode(text, add_special_tokens=False)`."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker a core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts that hold a special token's name go through the library whole, as such a name isn't a word.
+        self._special = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         folds_case = self._ids("A") == self._ids("a")
         drops_blanks = self._ids("a b") == self._ids("a\nb")
         self._table = PartTable(self._encode_parts, word_spans if drops_blanks else blank_led_parts, folds_case)
@@ -53,7 +55,13 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a column; null is the empty text."""
-        return self._table.encode(texts)
+        texts = texts.cast(pa.large_string())
+        special = pc.fill_null(pc.match_substring_regex(texts, self._special, ignore_case=True), False) if self._special else None
+        if special is None or not pc.any(special).as_py():
+            yield from self._table.encode(texts)
+            return
+        for row, ids in enumerate(self._table.encode(pc.if_else(special, "", texts))):
+            yield np.array(self._ids(texts[row].as_py()), np.uint32) if special[row].as_py() else ids
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

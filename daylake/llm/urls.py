@@ -1,7 +1,7 @@
 """Allow or block web pages by their address.
 
 Explicit rules decide first. Addresses without a rule are judged by a logistic regression on
-hashed character n-grams of host and path, trained from a small table of labelled addresses.
+hashed character n-grams of host and path, trained from a small table of labelled sites and sections.
 """
 
 from __future__ import annotations
@@ -27,44 +27,55 @@ RULES = {
     "net/fr/": "block",
 }
 
-#: Made-up addresses in the manner of unwanted (1) and ordinary (0) sites, to train the default model.
-LABELLED = [(url, 1) for url in """
-    casino-royal.test/play  online-casino.test/bonus  casino-win.test/  win-casino.test/slots  mega-slots.test/free
-    free-bets.test/  best-bets.test/today  sports-betting.test/odds  bet-now.test/  poker-cash.test/table
-    cheap-pills.test/  pills-online.test/order  buy-viagra.test/  cheap-meds.test/shop  diet-pills.test/en/
-    adult-x.test/  adult-video.test/watch  xxx-tube.test/  hot-porn.test/  sex-cams.test/live  porn-x.test/de/
-    ads-track.test/  ad-tracker.test/click  track-ads.test/pixel  click-ads.test/r  popup-ads.test/  tracking-pixel.test/
-    spam-farm.test/  link-farm.test/  seo-spam.test/  spam-links.test/en/  content-farm.test/fr/
-    free-prize.test/win  win-money.test/  quick-loans.test/  payday-loans.test/apply  cheap-watches.test/  free-crack.test/keygen
-""".split()] + [(url, 0) for url in """
-    city-library.test/en/  national-museum.test/visit  daily-news.test/world  www.weather.test/today  blog.gardening.test/roses
-    university.test/physics  m.recipes.test/soup  docs.software.test/guide  blog.travel.test/fr/lyon  history.test/de/berlin
-    open-data.test/tables  www.school.test/term  m.trains.test/times  music-review.test/albums  chess-club.test/en/games
-    www.theatre.test/es/programa  blog.knitting.test/patterns  hospital.test/contact  river-watch.test/levels  m.post.test/
-    farm-museum.test/  adoption.test/pets  winter-sports.test/  www.printer.test/manual  blog.astronomy.test/moon  forum.test/thread
-    the-station.test/  www.northern.test/en/  m.eastern.test/de/  blog.nation.test/fr/  sharing.test/en/  standard.test/es/
-    m.athens.test/  www.trenton.test/  blog.edition.test/  threshold.test/  tradition.test/en/  www.anthem.test/fr/
-""".split()]
+#: Site names in the manner of unwanted pages (made up), and of well-known ordinary ones, to train the default model.
+UNWANTED = """
+    luckycasino casinoroyale777 vegas-casino-online slotmachines jackpotslots freespins pokerstarsbonus onlinepoker sportbet
+    betting-tips bet365bonus bookmaker-odds viagra-online cialis-shop cheapviagra pharmacy-no-prescription weightlosspills steroids-shop
+    pornvideos freeporn xxxmovies sexcam livesexchat hotgirls-naked nudecams adultdating escort-girls hentaitube milfporn
+    adserver adclick popunder clicktrack trackingads doubleads bannerads affiliate-clicks spamlinks buybacklinks linkfarming seo-backlinks
+    paydayloan instantloans fastcash-loans getrichquick earnmoneyfast bitcoin-doubler cryptogiveaway freegiftcards winaprize prizewinner
+    replicawatches fakerolex cheapjerseys crackedsoftware keygens warezdownload torrentcracks essaywriters-cheap
+""".split()
+ORDINARY = """
+    wikipedia wikimedia nasa bbc nytimes theguardian reuters python apache kernel debian ubuntu mozilla github gitlab stackoverflow
+    arxiv nature sciencemag plos mit stanford harvard oxford cambridge ethz tokyo archive gutenberg loc europa un who unesco redcross
+    weather meteo nhs cdc imdb spotify netflix booking openstreetmap michelin lonelyplanet allrecipes chefkoch goodreads duolingo
+    coursera khanacademy ted lemonde elpais spiegel zeit corriere asahi yomiuri aftenposten svt dw france24 npr pbs
+    ikea lego sony samsung toyota siemens bosch nestle adidas decathlon airbus lufthansa sbb bahn sncf museum library university school
+    hospital theatre garden travel history music chess farming printing additions assessment sexton essex middlesex adelaide trackfield
+""".split()
+#: Sections that each site is trained with, whatever it is, and those of unwanted pages that even an ordinary host may hold.
+SECTIONS = ("/", "/about", "/en/", "/2024/05/article.html")
+UNWANTED_SECTIONS = ("/casino/free-spins", "/porn/videos", "/viagra/buy-cheap", "/poker/bonus", "/xxx/movies", "/payday-loans/apply")
 
 #: An address is blocked when it is at least this likely to be unwanted.
-BLOCK_FROM = 0.6
+BLOCK_FROM = 0.5
+#: Log odds of an address of which the model knows nothing: most sites are ordinary.
+PRIOR = -1.5
 
 _SIZE = 1 << 14
 _DIGITS = re.compile("[0-9]+")
 
 
+#: Names before a country's that say what kind of body a site belongs to, not which.
+_KINDS = {"co", "com", "org", "net", "ac", "edu", "gov", "go", "or", "ne", "gob"}
+
+
 def _features(host: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed 3- to 5-character pieces of the host's own names and of the path, and their weights.
 
-    The last name goes, and the last but one too where there are more; digits count as alike. Host
+    Endings such as `.org` and `.co.uk` and a leading `www` go; digits count as alike. Host
     and path have fixed shares, so a long path doesn't outweigh the host.
     """
     names = host.split(".")
-    texts = "^" + "^".join(names[:-2] if len(names) > 2 else names[:1]) + "^", "/" + _DIGITS.sub("0", path) + "$"
+    names = names[:-1] or names
+    names = names[:-1] if len(names) > 1 and names[-1] in _KINDS else names
+    names = names[1:] if len(names) > 1 and names[0] == "www" else names
+    texts = "^" + "^".join(names) + "^", "/" + _DIGITS.sub("0", path) + "$"
     found = [np.unique([zlib.crc32(t[i : i + n].encode()) % _SIZE for n in (3, 4, 5) for i in range(max(1, len(t) - n + 1))])
              for t in texts]
     sizes = [len(f) for f in found]
-    return np.concatenate(found), np.repeat([1.0, 0.3], sizes) / np.sqrt(np.repeat(sizes, sizes))
+    return np.concatenate(found), np.repeat([1.0, 0.5], sizes) / np.sqrt(np.repeat(sizes, sizes))
 
 
 @dataclass(frozen=True)
@@ -78,32 +89,32 @@ class AddressModel:
         return float(1 / (1 + np.exp(-self.bias - self.weights[found] @ shares)))
 
 
-def train(labelled: list[tuple[str, int]], rounds: int = 400, penalty: float = 1e-3) -> AddressModel:
-    """Logistic regression by gradient steps over a small table of (host and path, unwanted).
-
-    Each address also counts with the usual subdomains, which say nothing about a site.
-    """
-    table = [(f"{name}{url}", label) for url, label in labelled for name in ("", "www.", "blog.", "m.")]
-    rows = np.zeros((len(table), _SIZE), np.float32)
-    for row, (url, _) in zip(rows, table):
-        host, _, path = url.partition("/")
-        found, shares = _features(host, f"/{path}")
+def train(labelled: list[tuple[str, str, int]], rounds: int = 250, penalty: float = 3e-4) -> AddressModel:
+    """Logistic regression by gradient steps over a small table of (host, path, unwanted)."""
+    rows = np.zeros((len(labelled), _SIZE), np.float32)
+    for row, (host, path, _) in zip(rows, labelled):
+        found, shares = _features(host, path)
         np.add.at(row, found, shares)
-    truth = np.array([label for _, label in table], np.float32)
+    truth = np.array([label for *_, label in labelled], np.float32)
     used = np.flatnonzero(rows.any(axis=0))
-    rows, weights, bias = rows[:, used], np.zeros(len(used), np.float32), 0.0
+    rows, weights = rows[:, used], np.zeros(len(used), np.float32)
     for _ in range(rounds):
-        error = 1 / (1 + np.exp(-rows @ weights - bias)) - truth
-        weights -= 4 * (rows.T @ error / len(rows) + penalty * weights)
-        bias -= float(error.mean())
+        error = 1 / (1 + np.exp(-rows @ weights - PRIOR)) - truth
+        weights -= 6 * (rows.T @ error / len(rows) + penalty * weights)
     full = np.zeros(_SIZE, np.float32)
     full[used] = weights
-    return AddressModel(full, bias)
+    return AddressModel(full, PRIOR)
+
+
+def labelled_addresses() -> list[tuple[str, str, int]]:
+    """Every site with every common section, so that a section says nothing about a site; and the unwanted sections."""
+    table = [(f"{site}.test", section, label) for sites, label in ((UNWANTED, 1), (ORDINARY, 0)) for site in sites for section in SECTIONS]
+    return table + [(f"{site}.test", section, 1) for i, site in enumerate(ORDINARY) for section in UNWANTED_SECTIONS[i % 3 :: 3]]
 
 
 @lru_cache(maxsize=1)
 def default_model() -> AddressModel:
-    return train(LABELLED)
+    return train(labelled_addresses())
 
 
 def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -126,7 +137,7 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, model: Addr
 
     @F.pandas_udf("double")
     def unwanted(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([model.probability(h, p) for h, p in zip(hosts, paths)], dtype=float)
+        return pd.Series([model.probability(h, p) if h else 0.0 for h, p in zip(hosts, paths)], dtype=float)
 
     parts = r"://([^/?#]*)([^?#]*)"
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -135,7 +146,8 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, model: Addr
                        F.regexp_extract(url, parts, 2).alias("path"))
     ruled = cut.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map()
-    free = F.when((F.col("host") != "") & (unwanted("host", "path") >= BLOCK_FROM), "block").otherwise("allow")
+    undecided = F.when(F.col("rule").isNull(), F.col("host")).otherwise("")
+    free = F.when(unwanted(undecided, "path") >= BLOCK_FROM, "block").otherwise("allow")
     return ruled.withColumn("verdict", F.coalesce(F.element_at(verdicts, F.col("rule")), free))
 
 

@@ -14,7 +14,7 @@ from daylake.llm.classifier import fit_quality, quality_score, scored_documents
 from daylake.llm.neighbours import nearest
 from daylake.llm.perplexity import judge_documents, kneser_ney
 from daylake.llm.personal import base_spans, default_field, find_personal_data, luhn, mask_personal_data
-from daylake.llm.urls import judge_addresses
+from daylake.llm.urls import BLOCK_FROM, default_model, judge_addresses
 
 ODD = "doc_id long, text string, lang string, score string, quality string"
 
@@ -86,6 +86,14 @@ def test_patterns_match_plain_regular_expressions():
         text = "".join(rng.choice("1234567890..@@ab-_ +()٣") for _ in range(rng.randint(1, 40)))
         assert base_spans(text) == plain_spans(text), text
     assert base_spans("a" * 300_000 + "@b.c") == [(0, 300_004, "email")]
+    zeros = "7" + "0" * 5000 + ".1.1.1 " + "0" * 5000 + "9.1.1.1"
+    assert find_personal_data(zeros, default_field()) == [(5008, 10_015, "ip")]
+
+
+def test_the_field_looks_around_every_address_sign():
+    # Made-up addresses, none of them in the training sentences.
+    text = "an jürgen@müller.test (oder lena@größe.test), @all: user@home, 3 @ 5.50, 1²11111111111111 111.111.1.1²2222222"
+    assert [text[a:b] for a, b, kind in find_personal_data(text, default_field()) if kind == "email"] == ["jürgen@müller.test", "lena@größe.test"]
 
 
 def test_the_field_adds_what_patterns_miss(spark):
@@ -108,6 +116,18 @@ def test_addresses(spark):
         ("notexample.com", "/en/", "com/", "allow")]
 
 
+def test_the_address_model_judges_sites_it_was_not_trained_on():
+    ordinary = ("www.pypi.org en.wiktionary.org www.washingtonpost.net blog.rust-lang.org docs.docker.io www.gov.uk www.berlin.de amnesty.org hbr.org "
+                "weather.gov www.eff.org www.ox.ac.uk heise.de www.rtve.es liberation.fr zoo.org www.tate.org.uk sussex.ac.uk opera.no www.ifixit.org").split()
+    # Made up in the manner of unwanted sites.
+    unwanted = ("www.megacasino.net casino-bets.test best-poker-sites.info free-viagra.org www.sexvideos.xyz cheap-cialis.info hotporn.tv "
+                "online-betting.info slots-jackpot.biz payday-loans-now.net click-ads.biz cracked-keygen.ru").split()
+    for path in ("/", "/about", "/en/news", "/de/"):
+        blocked = lambda hosts: sum(default_model().probability(host, path) >= BLOCK_FROM for host in hosts)
+        assert blocked(ordinary) == 0 and blocked(unwanted) >= 0.75 * len(unwanted)
+    assert default_model().probability("example.org", "/casino/") >= BLOCK_FROM > default_model().probability("example.org", "/fr/x")
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = [v.tolist() for v in rng.normal(size=(4000, 16))]

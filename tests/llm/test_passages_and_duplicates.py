@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daylake.llm import repeats
 from daylake.llm.components import components
-from daylake.llm.repeats import SPAN, remove_repeats
+from daylake.llm.repeats import SPAN, _anchors, remove_repeats
 from daylake.llm.simhash import covering_masks, fingerprint, near_duplicates
 
 
@@ -117,3 +117,9 @@ def test_components_of_long_chains(spark):
     frame = spark.createDataFrame(random.Random(1).sample(links, len(links)), "a long, b long").repartition(6)
     found = {r.node: r.least for r in components(frame).collect()}
     assert found == {i: 0 for i in range(1, 201)} | {i: 499 for i in range(500, 550)}
+
+
+def test_anchors_of_a_long_text_do_not_depend_on_where_it_is_parted():
+    grams = np.random.default_rng(1).integers(0, 40, 5000, np.uint64) << np.uint64(40)
+    whole = _anchors(grams)
+    assert whole.tolist() == _anchors(grams, 300).tolist() == [i + int(grams[i : i + 137].argmin()) for i in range(len(grams) - 136)]

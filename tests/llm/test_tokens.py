@@ -1,6 +1,5 @@
 """Encoders, packing and token files against the tokenizer libraries."""
 
-import os
 import random
 from collections import defaultdict
 
@@ -8,27 +7,33 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from daylake.llm.packing import Limits, pack, pack_documents, word_tokenizer_file
+from daylake.llm.packing import Limits, pack, pack_documents, pack_examples, word_tokenizer_file
 from daylake.llm.parts import PartTable
 from daylake.llm.pieces import PieceModel, encode_documents, piece_model_file
 from daylake.llm.subwords import SubwordEncoder
 from daylake.llm.tokenfiles import TokenFile, byte_tokenizer_file, read_token_files, write_token_files
 
 
+# Two words whose polynomial hashes are equal modulo any power of two up to 2**64.
+_WORD = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+_OTHER = _WORD.translate(str.maketrans("ab", "ba"))
+
+
 def texts() -> list[str | None]:
     """Made-up texts full of blanks, marks and letters that tokenizers treat in their own ways."""
     rng = random.Random(11)
     some = [None, "", " ", "  ", "a\n\nb", "it's we'll don't'  x", "a\x1cb !\x1c!", "日本語 中文\t😀", "ﬁ ½ ² É́ ΑΣ İstanbul", "a\xa0  b",
-            "a\xa0 \xa0b", "<|endoftext|> x", "▁x ▁", "x;\r\n  y", "aaaaaaa" * 300, "-" * 5000, "hello\x00 w", "thethe" * 90]
-    return some + ["".join(rng.choice("abTHé ß  \n,.'s12Ñ²\t\xa0") for _ in range(rng.randint(1, 80))) for _ in range(1500)]
+            "a\xa0 \xa0b", "<|endoftext|> x", "a <|endoftext|>b<|startoftext|>  c", "<|ENDOFTEXT|>\nA", "▁x ▁", "ि▁ ", "1▁ ▁▁  ▁", _WORD + " " + _OTHER, "x;\r\n  y", "aaaaaaa" * 300, "-" * 5000, "hello\x00 w", "thethe" * 90]
+    return some + ["".join(rng.choice("abTHé ß  \n,.'s12Ñ²\t\xa0▁") for _ in range(rng.randint(1, 80))) for _ in range(1500)]
 
 
 @pytest.mark.parametrize("path", [word_tokenizer_file, byte_tokenizer_file])
 def test_subwords_match_the_library(path):
-    encoder = SubwordEncoder(path())
+    encoder, library = SubwordEncoder(path()), Tokenizer.from_file(path())
     for text, ids in zip(texts(), encoder.encode(pa.array(texts())), strict=True):
-        assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_a_full_part_table_starts_anew():
@@ -83,6 +88,24 @@ def test_whole_examples_keep_to_all_limits():
         list(pack(iter([("long", 3000, 1)]), limits))
 
 
+def test_many_tiny_texts_leave_no_padding(spark):
+    docs = spark.createDataFrame([(i, "a b") for i in range(20_000)], "doc_id long, text string").repartition(2)
+    sizes = pack_documents(docs, word_tokenizer_file()).groupBy("sequence_id").sum("length").collect()
+    assert all(size & (size - 1) == 0 for _, size in sizes) and sum(size for _, size in sizes) == 60_000
+
+
+def test_examples_with_their_own_loss_counts(spark):
+    rng = random.Random(5)
+    rows = [(i, n := rng.randint(1, 900), rng.choice([None, 0, n])) for i in range(3000)]
+    limits, examples = Limits(tokens=2048, segments=8, loss_tokens=600), {i: (n, min(loss or 0, 600)) for i, n, loss in rows}
+    frame = spark.createDataFrame([(i, *examples[i], "x") for i in examples], "example_id long, tokens int, loss_tokens int, segment string").repartition(3)
+    found = defaultdict(list)
+    for r in pack_examples(frame, limits).collect():
+        found[r.sequence_id].append(r.example_id)
+    assert sorted(i for s in found.values() for i in s) == sorted(examples)
+    assert all(len(s) <= 8 and all(sum(examples[i][k] for i in s) <= top for k, top in ((0, 2048), (1, 600))) for s in found.values())
+
+
 def test_token_files_give_back_every_document(spark, lake_root):
     folder = lake_root.rstrip("/") if ":/" in lake_root else f"file://{lake_root.rstrip('/')}"
     rows = [(7 * i - 50, t, 1) for i, t in enumerate(texts()[:300])]
