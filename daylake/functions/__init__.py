@@ -1,26 +1 @@
 """Built-in Spark column expressions used by the operators."""
-
-from daylake.functions.paths import decode_partition_value, partition_dir_value
-from daylake.functions.time import (
-    day_bound,
-    day_of,
-    epoch_seconds_of,
-    epoch_seconds_to_utc,
-    instant_to_utc,
-    ntz_literal,
-    to_utc_clock,
-    window_condition,
-)
-
-__all__ = [
-    "day_bound",
-    "day_of",
-    "decode_partition_value",
-    "epoch_seconds_of",
-    "epoch_seconds_to_utc",
-    "instant_to_utc",
-    "ntz_literal",
-    "partition_dir_value",
-    "to_utc_clock",
-    "window_condition",
-]

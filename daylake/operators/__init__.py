@@ -1,33 +1 @@
 """Table transformations: stamping, day windows, unions, partitions and checks."""
-
-from daylake.operators.combine import union_by_name
-from daylake.operators.days import (
-    both_zone_days,
-    filter_by_time,
-    filter_by_time_end,
-    filter_by_timezone,
-    filter_by_timezone_end,
-    local_business_days,
-    stamp,
-    stamp_from_epoch,
-    stamp_from_timestamp,
-)
-from daylake.operators.freshness import compare_maxima, freshness_frame, require_loaded_through
-from daylake.operators.partitions import partition_values
-
-__all__ = [
-    "both_zone_days",
-    "compare_maxima",
-    "filter_by_time",
-    "filter_by_time_end",
-    "filter_by_timezone",
-    "filter_by_timezone_end",
-    "freshness_frame",
-    "local_business_days",
-    "partition_values",
-    "require_loaded_through",
-    "stamp",
-    "stamp_from_epoch",
-    "stamp_from_timestamp",
-    "union_by_name",
-]

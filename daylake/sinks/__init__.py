@@ -1,25 +1 @@
 """Where rows go: lake tables written so that reruns are safe."""
-
-from daylake.sinks.writers import (
-    MODES,
-    append,
-    read_options,
-    read_table,
-    rebuild_table,
-    replace_days,
-    replace_table,
-    write_options,
-    write_table,
-)
-
-__all__ = [
-    "MODES",
-    "append",
-    "read_options",
-    "read_table",
-    "rebuild_table",
-    "replace_days",
-    "replace_table",
-    "write_options",
-    "write_table",
-]
