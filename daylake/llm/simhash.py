@@ -7,7 +7,8 @@ meeting is checked on the full fingerprints.
 
 Documents with equal fingerprints are first reduced to one row, so a text copied a million
 times costs as much as one copied twice. A table's bucket then holds different fingerprints that
-agree on half of their bits; what leaves it is a tree of links, never all pairs.
+agree on half of their bits; what leaves it is a tree of links, never all pairs. A large bucket is
+cut into parts, and each two parts meet in a group of their own, so no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from daylake.llm.components import components
 SHINGLE, RADIUS = 4, 4
 #: Fingerprint pairs compared at once.
 COMPARED = 1 << 22
+#: Fingerprints in a bucket, or in each part of a larger one.
+BUCKET = 1 << 14
 
 
 def fingerprint(text: str, shingle: int = SHINGLE) -> int:
@@ -92,10 +95,10 @@ def _link_buckets(radius: int):
         held = None
         for batch in _with_end(batches):
             if batch is not None:
-                table, key, bits = (c.to_numpy() for c in batch.columns)
-                now = (table, key, bits.view(np.uint64))
+                *bucket, bits = (c.to_numpy() for c in batch.columns)
+                now = (*bucket, bits.view(np.uint64))
                 held = now if held is None else tuple(map(np.concatenate, zip(held, now)))
-                cuts = np.flatnonzero((held[0][1:] != held[0][:-1]) | (held[1][1:] != held[1][:-1])) + 1
+                cuts = np.flatnonzero(np.any([x[1:] != x[:-1] for x in held[:-1]], axis=0)) + 1
                 if not len(cuts):
                     continue
                 done, held = tuple(x[: cuts[-1]] for x in held), tuple(x[cuts[-1] :] for x in held)
@@ -105,7 +108,7 @@ def _link_buckets(radius: int):
             else:
                 return
             many = np.flatnonzero(np.diff(edges) > 1)
-            found = [link_bucket(done[2][a:b], radius) for a, b in zip(edges[many].tolist(), edges[many + 1].tolist())]
+            found = [link_bucket(done[-1][a:b], radius) for a, b in zip(edges[many].tolist(), edges[many + 1].tolist())]
             if found:
                 a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
                 yield pa.record_batch({"a": a, "b": b})
@@ -118,7 +121,26 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+def bucket_entries(kinds: DataFrame, radius: int, bucket: int) -> DataFrame:
+    """Every table's buckets of different fingerprints: `table`, `key`, `parts` and `bits`.
+
+    A bucket of more than `bucket` fingerprints is cut into parts by a hash. `parts` then numbers two of
+    them, and a fingerprint has a row for each other part, so any two still meet.
+    """
+    masks = [m - (1 << 64) if m >> 63 else m for m in covering_masks(radius)]
+    tables = F.array(*[F.struct(F.lit(i).alias("table"), F.col("bits").bitwiseAND(F.lit(m)).alias("key"))
+                       for i, m in enumerate(masks)])
+    entries = kinds.select("bits", F.explode(tables).alias("t")).select("t.table", "t.key", "bits")
+    large = stored(entries.groupBy("table", "key").agg(F.count("*").alias("n")).where(F.col("n") > bucket)
+                   .select("table", "key", F.ceil(F.col("n") / bucket).alias("cuts")), "large-buckets")
+    own = F.pmod(F.xxhash64("bits"), F.col("cuts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1), lambda other: other != own)
+    parts = F.transform(others, lambda other: F.least(own, other) * F.col("cuts") + F.greatest(own, other))
+    return entries.join(large, ["table", "key"], "left").select(
+        "table", "key", F.explode(F.coalesce(parts, F.array(F.lit(0).cast("long")))).alias("parts"), "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, bucket: int = BUCKET) -> DataFrame:
     """Each document's fingerprint and component: `doc_id`, `bits`, `component_id`.
 
     Documents link when their fingerprints differ in at most `radius` bits; `component_id` is the
@@ -127,11 +149,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     kinds = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "fingerprint-kinds")
-    masks = [m - (1 << 64) if m >> 63 else m for m in covering_masks(radius)]
-    tables = F.array(*[F.struct(F.lit(i).alias("table"), F.col("bits").bitwiseAND(F.lit(m)).alias("key"))
-                       for i, m in enumerate(masks)])
-    links = (kinds.select("bits", F.explode(tables).alias("t")).select("t.table", "t.key", "bits")
-             .repartition("table", "key").sortWithinPartitions("table", "key")
+    links = (bucket_entries(kinds, radius, bucket)
+             .repartition("table", "key", "parts").sortWithinPartitions("table", "key", "parts")
              .mapInArrow(_link_buckets(radius), "a long, b long").distinct())
     node = lambda side: kinds.select(F.col("bits").alias(side), F.col("node").alias(f"node_{side}"))
     numbered = links.join(node("a"), "a").join(node("b"), "b").select("node_a", "node_b")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daylake.llm import repeats
 from daylake.llm.components import components
 from daylake.llm.repeats import SPAN, _anchors, remove_repeats
-from daylake.llm.simhash import covering_masks, fingerprint, near_duplicates
+from daylake.llm.simhash import BUCKET, covering_masks, fingerprint, near_duplicates
 
 
 def words(seed: int, count: int) -> str:
@@ -93,7 +93,8 @@ def test_fingerprint_counts_every_shingle():
     assert fingerprint(" \n") == 0 and fingerprint("Aa b") == xxhash.xxh64_intdigest("aa b", 42)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("bucket", [BUCKET, 7])
+def test_near_duplicates_match_brute_force(spark, bucket):
     base = words(7, 400).split()
     rng, rows = random.Random(3), [(i, t) for i, t, *_ in corpus()]
     for i in range(60):  # near copies of one text
@@ -101,7 +102,7 @@ def test_near_duplicates_match_brute_force(spark):
         for _ in range(rng.randint(0, 4)):
             copy[rng.randrange(len(copy))] = "edited"
         rows.append((1000 - i, " ".join(copy)))
-    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), bucket=bucket).collect()}
     prints = {i: fingerprint(t or "") for i, t in rows}
     label = {i: i for i in prints}
     while True:
