@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from daylake.catalog import discover_table, read_window, register_table
 from daylake.model import DayWindow, LakeTable
 from daylake.operators.arrivals import late_arrival_days
+from daylake.operators.audit import ledger_file_differences
 from daylake.operators.inventory import partition_inventory, stale_sub_partitions
 from daylake.operators.ledger import conflicting_outcomes, coverage_gaps, latest_status, open_failures, outdated_days
 from daylake.operators.steplogs import resume_points
@@ -57,6 +58,11 @@ def ledger_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage_gaps(_ledger(spark, sf_dir), COVERAGE_RANGE)
 
 
+def lake_ledger_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days that the ledger has as loaded but the lake doesn't hold, and the other way round."""
+    return ledger_file_differences(_ledger(spark, sf_dir), read_source(spark, sf_dir, "lake_objects"))
+
+
 def ledger_conflicting_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs (schema, table, run time) recorded both as succeeded and as failed."""
     return conflicting_outcomes(_ledger(spark, sf_dir))

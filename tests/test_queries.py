@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
-from daylake.plans import cuts, flagship, lakeops, marts, quality, raw, streams, upkeep
+from daylake.plans import cuts, described, flagship, lakeops, marts, quality, raw, settlement, streams, upkeep, visits
 from daylake.operators.steplogs import step_durations
 from daylake.plans.reference_sql import load_sql
 
@@ -64,6 +64,10 @@ CASES = {
     "member_totals": marts.dw_member_summary,
     "logs_without_withdrawn_members": upkeep.erase_withdrawn_members,
     "outdated_mart_days": lakeops.marts_to_republish,
+    "ledger_file_differences": lakeops.lake_ledger_audit,
+    "visits_by_business_day": visits.mart_visits_d,
+    "settlement_by_currency": settlement.mart_settlement_d,
+    "described_load_counts": described.load_all_extracts,
 }
 # Other jobs that share a reference result with one above.
 SAME_AS = {
