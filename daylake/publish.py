@@ -36,20 +36,19 @@ class Ledger:
     def under(cls, root: str) -> "Ledger":
         return cls(root.rstrip("/") + "/etl_status/")
 
-    def outcome_frame(self, spark: SparkSession, job: JobInfo, status: int,
+    def outcome_frame(self, spark: SparkSession, jobs: JobInfo | list[JobInfo], status: int,
                       clock: dt.datetime | None = None) -> DataFrame:
         clock = clock or utc_now()
-        table, _ = split_table_name(job.table_name)
-        row = (
-            job.schema_name, table, job.data_layer, clock.date(), clock,
+        rows = [(
+            job.schema_name, split_table_name(job.table_name)[0], job.data_layer, clock.date(), clock,
             job.window.start, job.window.end, int(status),
-        )
-        return spark.createDataFrame([row], LEDGER)
+        ) for job in (jobs if isinstance(jobs, list) else [jobs])]
+        return spark.createDataFrame(rows, LEDGER).coalesce(1)
 
-    def record(self, spark: SparkSession, job: JobInfo, status: int,
+    def record(self, spark: SparkSession, jobs: JobInfo | list[JobInfo], status: int,
                clock: dt.datetime | None = None) -> None:
-        """Append one outcome: 1 success, 0 failure."""
-        self.append(self.outcome_frame(spark, job, status, clock))
+        """Append the outcome of one load, or of several that succeed or fail together: 1 success, 0 failure."""
+        self.append(self.outcome_frame(spark, jobs, status, clock))
 
     def append(self, outcomes: DataFrame) -> None:
         """Append many outcome rows in one distributed write; earlier rows are never changed."""
@@ -100,22 +99,22 @@ def typed_outcomes(ledger_text: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def recorded(spark: SparkSession, table: LakeTable, window: DayWindow, ledger: Ledger,
+def recorded(spark: SparkSession, table: LakeTable, window: DayWindow | list[DayWindow], ledger: Ledger,
              clock: dt.datetime | None = None) -> Iterator[ExitStack]:
-    """Record the work done inside as one ledger row: a success, or a failure that is raised again.
+    """Record the work done inside as one ledger row a window: a success, or a failure that is raised again.
 
     Callbacks put on the yielded stack take the work back; they run if the work fails, or if its
     success can't be recorded.
     """
-    job = JobInfo(table.schema, table.layer, table.name, window)
+    jobs = [JobInfo(table.schema, table.layer, table.name, each) for each in (window if isinstance(window, list) else [window])]
     clock = clock or utc_now()
     undo = ExitStack()
     try:
         yield undo
-        ledger.record(spark, job, 1, clock)
+        ledger.record(spark, jobs, 1, clock)
     except BaseException as error:
         for step, what in ((undo.close, "the old rows could not be brought back"),
-                           (lambda: ledger.record(spark, job, 0, clock), "the failure could not be recorded either")):
+                           (lambda: ledger.record(spark, jobs, 0, clock), "the failure could not be recorded either")):
             try:
                 step()
             except Exception as second:
