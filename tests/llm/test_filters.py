@@ -12,7 +12,7 @@ import corpus_pipeline
 from daylake.llm.blocks import read_table
 from daylake.llm.classifier import fit_quality, quality_score, scored_documents
 from daylake.llm.neighbours import nearest
-from daylake.llm.perplexity import judge_documents, kneser_ney
+from daylake.llm.perplexity import judge_documents, kneser_ney, pair_gains
 from daylake.llm.personal import base_spans, default_field, find_personal_data, luhn, mask_personal_data
 from daylake.llm.urls import BLOCK_FROM, default_model, judge_addresses
 
@@ -58,6 +58,39 @@ def test_perplexity_rejects_text_unlike_its_language(spark, sf01):
     assert good.where("kept").count() >= 0.99 * good.count()
 
 
+def test_perplexity_rejects_known_words_in_random_order(spark):
+    # Made-up words, each followed by one of two others; one text has the words of another, shuffled.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 9))) for _ in range(400)]
+    after = {word: rng.sample(words, 2) for word in words}
+    texts = []
+    for _ in range(300):
+        text = [rng.choice(words)]
+        while len(text) < 80:
+            text.append(rng.choice(after[text[-1]]))
+        texts.append(" ".join(text))
+    texts.append(" ".join(rng.sample(texts[0].split(), 80)))
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in judge_documents(docs).where("not kept").collect()] == [300]
+
+
+def test_word_pairs_match_plain_counts():
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 9), rng.randint(1, 30) ** 2 // 40, rng.randint(0, 20), 3.0) for _ in range(600)]
+    first, word, document, spelled = (np.array(x) for x in zip(*rows))
+    gains = pair_gains(first, word, document, spelled, np.zeros(0, np.int64))
+    pairs = Counter((a, b) for a, b, _, _ in rows)
+    own, total = Counter(r[:3] for r in rows), Counter(r[0] for r in rows)
+    n = Counter(pairs.values())
+    n1, n2, n3, n4 = (max(1, n[i]) for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    taken = [0, *(min(max(x, 0.01), i + 0.99) for i, x in enumerate((1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)))]
+    for (a, b, d, cost), gain in zip(rows, gains):
+        others = pairs[a, b] - own[a, b, d]
+        left = sum(taken[min(c, 3)] for (x, _), c in pairs.items() if x == a) / total[a]
+        assert np.isclose(np.exp(gain - cost), (others - taken[min(others, 3)]) / total[a] + left * np.exp(-cost))
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     judged = scored_documents(spark, sf01).join(read_table(spark, sf01, "labels"), "doc_id").where("held_out and quality is not null")
     assert judged.where("predicted = quality").count() >= 0.97 * judged.count() > 50
