@@ -17,6 +17,7 @@ which grows with the calendar rather than with the data, and rows of any latenes
 from __future__ import annotations
 
 import zlib
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,22 @@ def _run(writer, checkpoint: str, available_now: bool):
     return query
 
 
+@contextmanager
+def _adaptive_as_in(spark: SparkSession, batch: DataFrame):
+    """Write a micro-batch with adaptive execution, if the session uses it.
+
+    Spark turns it off for streams with state, whose partitions must stay as they are. What is written
+    is dealt out after the state, and without it every partition of the state would write a file for every day.
+    """
+    conf, key = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(key)
+    conf.set(key, spark.conf.get(key))
+    try:
+        yield
+    finally:
+        conf.set(key, before)
+
+
 def _landing(spark: SparkSession, table: LakeTable, checkpoint: str):
     """Append each micro-batch to the table exactly once.
 
@@ -86,7 +103,8 @@ def _landing(spark: SparkSession, table: LakeTable, checkpoint: str):
         staged = f"{checkpoint.rstrip('/')}/landed/{batch_id}"
         fs = LakeFS(spark, staged)
         if not fs.exists(f"{staged}/_SUCCESS"):
-            stage_files(batch, table, staged)
+            with _adaptive_as_in(spark, batch):
+                stage_files(batch, table, staged)
         names = list(fs.data_files(staged))
         landed = fs.qualify(f"{table.path}{PUBLISHES}/{LANDED}/{zlib.crc32(checkpoint.encode())}-{batch_id}")
         folders = partition_folders(spark, table, {name.rpartition("/")[0] for name in names}, landed)

@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from daylake.model import LakeTable
 from daylake.sources.schemas import APP_LOGS, LEDGER
+from daylake.sinks.fs import LakeFS
 from daylake.streaming.jobs import (
+    land_once,
     land_stream,
     latest_window_state,
     read_latest_state,
@@ -43,6 +47,21 @@ def test_landing_restarts_without_loss_or_duplicates(spark, lake_root):
     assert dt.date(1970, 1, 1) in days and dt.date(2024, 2, 10) in days
 
 
+def test_landing_once_writes_few_files_a_day_and_remembers_keys_between_batches(spark, lake_root):
+    inbox, days, ids = lake_root + "inbox", 3, range(240)
+    table, late = (LakeTable(lake_root, "oncecheck", "dl", name) for name in ("app_logs", "late_copies"))
+    rows = spark.createDataFrame(log_rows(ids, [EPOCH_0301 + i % days * 86400 for i in ids]), APP_LOGS)
+    # Made-up deliveries: each row twice on time, in files that are read one by one, and once more two days late.
+    for hours in (0, 2, 48):
+        delivered = rows.withColumn("delivered_at", F.col("inserted_at") + 3600 * hours)
+        delivered.coalesce(1).write.mode("append").parquet(inbox)
+    land_once(spark, source_stream(spark, inbox, delivered.schema, max_files_per_trigger=1), "created_at", "log_id", table, late,
+              lake_root + "_checkpoints/once")
+    assert sorted(r["log_id"] for r in spark.table(table.catalog_name).collect()) == list(ids)
+    assert sorted(r["log_id"] for r in spark.table(late.catalog_name).collect()) == list(ids)
+    assert len(LakeFS(spark, table.path).data_files(table.path)) == days
+
+
 def test_running_totals_update_late_days_across_restarts(spark, lake_root):
     inbox = lake_root + "inbox"
     out = lake_root + "totals/"
